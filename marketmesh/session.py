@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with settings that suit the library. Any other session gives the same results."""
+    return SparkSession.builder.appName("marketmesh").config(
+        map={
+            # Recording the Python call site of every column expression triples planning time.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.session.timeZone": "UTC",
+        }
+    )
+
+
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
