@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from contextlib import AbstractContextManager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,17 @@ from pyspark.sql import functions as F
 from marketmesh.functions.events import sums
 from marketmesh.operators import skew
 from marketmesh.operators.graph import vertex_degrees
-from marketmesh.session import SHUFFLE_PARTITIONS, cached, fixed_width, settings
+from marketmesh.session import SHUFFLE_PARTITIONS, fixed_width, settings, spread
 from marketmesh.storage.scratch import Saved, save
 
+# The layout of a step is fixed and hubs are already split, so planning again between steps would
+# only add delay. Without stage numbers in their names, equal steps share one compiled class.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+_stepping = Lock()
+
 
 def is_own() -> Column:
     """Whether a message is the one that a vertex sent to itself."""
@@ -35,43 +44,37 @@ class Adjacency:
     The arcs are partitioned and sorted by sender. Those of a hub are cut into pieces that lie in
     different partitions. Every vertex also has an arc to itself, so a step reads the previous state
     only once and several steps can be chained in one plan. Results must be saved inside the block.
+
+    ``vertices`` has each id with its degrees and a unique ``number``.
     """
 
     def __init__(self, edges: DataFrame):
         """``edges`` has ``src`` and ``dst``, one row per edge, and should be cheap to read again."""
-        self._edges = edges
-        self._spark = edges.sparkSession
-        self._cleanup = ExitStack()
-        self._hubs: DataFrame | None = None
+        numbered = vertex_degrees(edges).withColumn("number", F.monotonically_increasing_id())
+        degrees = save(numbered, top=F.max("degree"), edge_ends=F.sum("degree"))
+        self.vertices, self.vertex_count = degrees.rows, degrees.count
+        self.edge_ends = degrees.measures["edge_ends"] or 0
         self._latest: Saved | None = None
 
-    def __enter__(self) -> Adjacency:
-        degrees = save(vertex_degrees(self._edges), top=F.max("degree"))
-        self.vertices, self.vertex_count = degrees.rows, degrees.count
-        arcs = self._single_arcs()
+        arcs, self._hubs, self._keys = self._single_arcs(edges), None, ["sender"]
         if degrees.count and degrees.measures["top"] > skew.PIECE_ROWS:
             self._hubs = save(skew.hot_keys(arcs, ["sender"], skew.PIECE_ROWS)).rows
+            self._keys.append("piece")
             arcs = skew.scatter(arcs, self._hubs, ["sender"], "piece", by=["id"])
-        self._keys = ["sender"] if self._hubs is None else ["sender", "piece"]
-
-        width = fixed_width(self._spark)
-        merged = (
-            arcs.repartition(width, *self._keys)
+        self._arcs = (
+            spread(arcs, *self._keys)
             .groupBy(*self._keys, "id")
             .agg(*sums("forward", "backward"))
             .sortWithinPartitions(*self._keys)
         )
-        # Equal steps then share one compiled class, and line up with the cached partitions.
-        steady = {"spark.sql.codegen.useIdInClassName": "false", SHUFFLE_PARTITIONS: str(width)}
-        with ExitStack() as stack:
-            stack.enter_context(settings(self._spark, steady))
-            self._arcs = stack.enter_context(cached(merged))
-            self._arcs.count()
-            self._cleanup = stack.pop_all()
+
+    def __enter__(self) -> Adjacency:
+        with _stepping, self._step_settings():
+            self._arcs.persist()
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._cleanup.close()
+        self._arcs.unpersist()
 
     def send(self, state: DataFrame, along: str | None = None) -> DataFrame:
         """Deliver each vertex's state row to its neighbours and to itself.
@@ -80,11 +83,11 @@ class Adjacency:
         of edges that run ``forward`` from the sender to the receiver and ``backward``. ``along``
         names one of the two to send only in that direction.
         """
-        arcs = self._arcs if along is None else self._arcs.where((F.col(along) > 0) | is_own())
+        arcs = self._arcs if along is None else self._arcs.where(f"{along} > 0 OR id = sender")
         outgoing = state.withColumnRenamed("id", "sender")
         if self._hubs is not None:
             outgoing = skew.replicate(outgoing, self._hubs, ["sender"], "piece")
-        return arcs.join(outgoing.hint("merge"), self._keys).drop("piece")
+        return arcs.join(outgoing.hint("merge"), self._keys)
 
     def gather(self, messages: DataFrame) -> DataFrame:
         """Prepare messages for several aggregates per receiver in a row.
@@ -100,12 +103,17 @@ class Adjacency:
 
     def advance(self, state: DataFrame, **measures: Column) -> Saved:
         """Save an iteration's state, and discard the one that it was computed from."""
-        previous, self._latest = self._latest, save(state, **measures)
+        with _stepping, self._step_settings():
+            previous, self._latest = self._latest, save(state, **measures)
         if previous is not None:
             previous.discard()
         return self._latest
 
-    def _single_arcs(self) -> DataFrame:
+    def _step_settings(self) -> AbstractContextManager:
+        spark = self.vertices.sparkSession
+        return settings(spark, _STEP_SETTINGS | {SHUFFLE_PARTITIONS: str(fixed_width(spark))})
+
+    def _single_arcs(self, edges: DataFrame) -> DataFrame:
         def arc(sender: str, receiver: str, forward: int, backward: int) -> Column:
             return F.struct(
                 F.col(sender).alias("sender"),
@@ -116,6 +124,6 @@ class Adjacency:
 
         both_ways = F.array(arc("src", "dst", 1, 0), arc("dst", "src", 0, 1))
         to_itself = F.array(arc("id", "id", 0, 0))
-        return self._edges.select(F.inline(both_ways)).union(
+        return edges.select(F.inline(both_ways)).union(
             self.vertices.select(F.inline(to_itself))
         )

@@ -12,18 +12,17 @@ from marketmesh.storage.scratch import save
 _GAIN_STEP = 0.25
 
 
-def _move(graph: Adjacency, state: DataFrame, edge_ends: int, products: bool) -> DataFrame:
+def _move(graph: Adjacency, state: DataFrame, products: bool) -> DataFrame:
     """Let one side of the graph join the neighbouring community that adds the most modularity."""
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     labelled = salted_join(state.select("id", "label"), volumes, ["label"])
     movers = state.where(F.col("is_product") == products)
-    options = (
-        graph.send(labelled, along="forward" if products else "backward")
-        .groupBy("id", "label", "volume")
-        .agg(F.sum(weight()).alias("links"), F.bool_or(is_own()).alias("is_current"))
+    offers = graph.gather(graph.send(labelled, along="forward" if products else "backward"))
+    options = offers.groupBy("id", "label", "volume").agg(
+        F.sum(weight()).alias("links"), F.bool_or(is_own()).alias("is_current")
     )
     others = F.col("volume") - F.when(F.col("is_current"), F.col("degree")).otherwise(0)
-    gain = F.col("links") - F.col("degree") / edge_ends * others
+    gain = F.col("links") - F.col("degree") / graph.edge_ends * others
     best = F.max(F.struct(F.ceil(gain / _GAIN_STEP), "volume", "label"))
     moved = (
         graph.attach(options, movers.select("id", "degree"))
@@ -40,7 +39,6 @@ def communities(edges: DataFrame, sweeps: int = 3) -> DataFrame:
     once would swap labels back and forth. Labels only travel along edges, so a community never
     spans two components, and every choice is deterministic.
     """
-    edge_ends = 2 * edges.count()
     with Adjacency(edges) as graph:
         state = graph.vertices.select(
             "id",
@@ -49,7 +47,7 @@ def communities(edges: DataFrame, sweeps: int = 3) -> DataFrame:
             F.col("id").alias("label"),
         )
         for products in (False, True) * sweeps:
-            state = graph.advance(_move(graph, state, edge_ends, products)).rows
+            state = graph.advance(_move(graph, state, products)).rows
     naming = [F.min("id").alias("community"), F.count("*").alias("community_size")]
     names = save(state.groupBy("label").agg(*naming)).rows
     return state.join(names, "label").select("id", "degree", "community", "community_size")

@@ -3,39 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmesh.algorithms.adjacency import Adjacency
+from marketmesh.algorithms.adjacency import Adjacency, is_own, own
+from marketmesh.operators.graph import undirected
 from marketmesh.storage.scratch import save
 from marketmesh.storage.tables import VersionedTable
 
-_STEPS_PER_CONTRACTION = 5
+_STEPS_PER_CONTRACTION = 12
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels. ``labels`` must cover every edge end.
 
-    Both inputs are read from files, so adaptive execution can split the joins on a hub.
+    The labels are read from files, so adaptive execution can split the joins on a hub.
     """
     for end in ("src", "dst"):
         edges = edges.join(labels.toDF(end, f"{end}_label"), end)
-    ends = ("src_label", "dst_label")
-    crossing = edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-    return crossing.where(F.col("src") != F.col("dst")).distinct()
+    return undirected(edges.select("src_label", "dst_label").toDF("src", "dst"))
 
 
 def _labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     """``(id, label)`` for every edge end, where connected ids share a label.
 
-    Each vertex draws a unique random ticket and takes the least ticket a few hops around it. The
-    vertices of one ticket are then contracted, and the much smaller graph is labelled in the same
-    way. Even a long chain shrinks by a constant factor each time.
+    Each vertex draws a unique random ticket and takes the least ticket some hops around it, which
+    settles a small-world graph. Otherwise the vertices of one ticket are contracted, and the much
+    smaller graph is labelled in the same way. Even a long chain shrinks tenfold each time.
     """
-    # Hashing a long is one-to-one, and saving the tickets makes them the same for a retried task.
-    ticket = F.xxhash64(F.lit(depth), F.monotonically_increasing_id()).alias("label")
+    # Hashing a long is one-to-one.
+    ticket = F.xxhash64(F.lit(depth), "number").alias("label")
+    is_news = F.col("has_changed") | is_own()
+    update = [F.min("label").alias("label"), (F.min("label") < own("label")).alias("has_changed")]
     with Adjacency(edges) as graph:
-        labels = graph.advance(graph.vertices.select("id", ticket)).rows
-        for _ in range(_STEPS_PER_CONTRACTION):
-            labels = graph.send(labels).groupBy("id").agg(F.min("label").alias("label"))
-        labels = graph.advance(labels).rows
+        state = graph.vertices.select("id", ticket, F.lit(True).alias("has_changed"))
+        for _ in range(min(_STEPS_PER_CONTRACTION, graph.vertex_count)):
+            state = graph.send(state).where(is_news).groupBy("id").agg(*update)
+        saved = graph.advance(state, changes=F.count_if("has_changed"))
+    labels = saved.rows.select("id", "label")
+    if saved.measures["changes"] == 0:
+        return labels
     contracted = save(_relabel(edges, labels))
     if contracted.count == 0:
         return labels
@@ -74,7 +78,7 @@ class ComponentTable(VersionedTable):
         """
         known = self.read().join(ids.select("id").distinct(), "id", "full")
         members = save(known.withColumn("component", F.coalesce("component", "id"))).rows
-        bridges = _relabel(save(edges.select("src", "dst")).rows, members.select("id", "component"))
+        bridges = _relabel(edges.select("src", "dst"), members.select("id", "component"))
         labels = _labels(save(bridges).rows)
         names = save(labels.groupBy("label").agg(F.min("id").alias("merged"))).rows
         renames = labels.join(names, "label").select(F.col("id").alias("component"), "merged")

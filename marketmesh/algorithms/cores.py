@@ -1,58 +1,84 @@
 """Exact core numbers of the undirected graph without loops or parallel edges."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmesh.algorithms.adjacency import Adjacency, is_own
+from marketmesh.algorithms.adjacency import Adjacency, is_own, own
+from marketmesh.operators.graph import undirected, vertex_degrees
 from marketmesh.storage.scratch import save
 
-_STEPS_PER_SAVE = 6
+_STEPS_PER_SAVE = 8
 
+# The graph is laid out anew when at most this share of it is open, unless it is small anyway.
+_SHRINK_AT_SHARE = 0.25
+_SMALL_GRAPH_VERTICES = 20_000
 
-def _tighten(graph: Adjacency, bounds: DataFrame, floor: int) -> DataFrame:
-    """Lower each bound to the greatest h such that h neighbours have a bound of at least h.
+# The greatest h such that h neighbours have a bound of at least h, from a histogram of the bounds.
+_H_INDEX = """
+    aggregate(
+        sort_array(collect_list(struct(core, votes)), false),
+        named_struct('support', 0L, 'h', 0L),
+        (best, bar) -> named_struct(
+            'support', best.support + bar.votes,
+            'h', greatest(best.h, least(bar.core, best.support + bar.votes))),
+        best -> best.h)
+"""
 
-    The window runs over a vertex's histogram of bounds, which is short even for a hub. Vertices
-    absent from ``bounds`` are settled at or below ``floor`` and cannot lift anyone above it.
+
+def _tighten(graph: Adjacency, bounds: DataFrame, floor: int, steps: int) -> DataFrame:
+    """Repeatedly lower each bound to the h-index of its neighbours' bounds.
+
+    A histogram is short even for a hub, as m edges allow about 2 * sqrt(m) different bounds.
+    Vertices absent from ``bounds`` are settled at or below ``floor`` and lift nobody above it.
     """
-    histogram = (
-        graph.gather(graph.send(bounds).select("id", is_own().alias("is_own"), "core"))
-        .groupBy("id", "core")
-        .agg(F.count_if(~F.col("is_own")).alias("votes"), F.bool_or("is_own").alias("is_own"))
-    )
-    support = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    return (
-        histogram.withColumn("supported", F.least("core", support))
-        .groupBy("id")
-        .agg(
-            F.greatest(F.max("supported"), F.lit(floor)).alias("core"),
-            F.max(F.when(F.col("is_own"), F.col("core"))).alias("previous"),
-        )
-        .where(F.col("previous").isNotNull())
-    )
+    tally = [F.count_if(~is_own()).alias("votes"), own("core").alias("previous")]
+    update = [
+        F.greatest(F.expr(_H_INDEX), F.lit(floor)).alias("core"),
+        F.max("previous").alias("previous"),
+    ]
+    for _ in range(steps):
+        messages = graph.gather(graph.send(bounds.select("id", "core")))
+        histograms = messages.groupBy("id", "core").agg(*tally)
+        bounds = histograms.groupBy("id").agg(*update).where("previous IS NOT NULL")
+    return bounds
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(id, neighbours, core)``: an id has core k if it is in a set where all have k neighbours.
+def _settle(edges: DataFrame, bounds: DataFrame, floor: int) -> DataFrame:
+    """Tighten ``(id, core)`` bounds until none moves.
 
-    Starting from the degrees, upper bounds are tightened until none moves (Lü et al., 2016). Once
-    every bound that still moves lands at or above some level, all vertices up to that level are
-    final and stop sending, so the long tail of the iteration runs on the densest part alone.
+    If every bound that still moves lands at or above some level, all vertices up to that level are
+    final. The long tail of the iteration therefore runs on the dense part of the graph alone.
     """
-    ends = ("src", "dst")
-    pairs = edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-    simple = save(pairs.where(F.col("src") != F.col("dst")).distinct()).rows
-    with Adjacency(simple) as graph:
-        neighbours = graph.vertices.select("id", F.col("degree").alias("neighbours"))
-        state, floor = neighbours.toDF("id", "core"), 1
-        while floor is not None:
+    with Adjacency(edges) as graph:
+        while True:
             is_open = F.col("core") > floor
-            bounds = state.where(is_open)
-            for _ in range(_STEPS_PER_SAVE):
-                bounds = _tighten(graph, bounds.select("id", "core"), floor)
+            tightened = _tighten(graph, bounds.where(is_open), floor, _STEPS_PER_SAVE)
             saved = graph.advance(
-                bounds.unionByName(state.where(~is_open), allowMissingColumns=True),
+                tightened.unionByName(bounds.where(~is_open), allowMissingColumns=True),
                 lowest_move=F.min(F.when(F.col("core") < F.col("previous"), F.col("core"))),
             )
-            state, floor = saved.rows.select("id", "core"), saved.measures["lowest_move"]
-    return neighbours.join(state, "id").withColumn("core", F.col("core").cast("int"))
+            bounds, floor = saved.rows.select("id", "core"), saved.measures["lowest_move"]
+            if floor is None:
+                return bounds
+            unsettled = bounds.where(F.col("core") > floor)
+            is_large = graph.vertex_count > _SMALL_GRAPH_VERTICES
+            if is_large and unsettled.count() <= _SHRINK_AT_SHARE * graph.vertex_count:
+                break
+
+    for end in ("src", "dst"):
+        edges = edges.join(unsettled.select(F.col("id").alias(end)), end, "left_semi")
+    deeper = _settle(save(edges).rows, unsettled, floor).toDF("id", "deeper")
+    core = F.coalesce("deeper", F.least("core", F.lit(floor))).alias("core")
+    return bounds.join(deeper, "id", "left").select("id", core)
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``(id, neighbours, core)``: an id has core k if it is in a set where all have k neighbours.
+
+    The degrees are upper bounds, which the h-index iteration of Lü et al. (2016) makes exact.
+    """
+    simple = save(undirected(edges)).rows
+    degrees = save(vertex_degrees(simple).select("id", "degree")).rows
+    cores = _settle(simple, degrees.toDF("id", "core"), floor=1)
+    result = degrees.toDF("id", "neighbours").join(cores, "id")
+    return result.withColumn("core", F.col("core").cast("int"))

@@ -40,25 +40,22 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.01
         if graph.vertex_count == 0:
             return graph.vertices.select("id", "degree", F.lit(0.0).alias("score"))
         teleport = (1 - damping) / graph.vertex_count
-        edge_share = F.col("degree") / (2 * edges.count())
-        state = graph.vertices.withColumn("score", teleport + damping * edge_share)
-        state = state.withColumn("previous", F.col("score"))
+        start = teleport + damping * F.col("degree") / graph.edge_ends
+        state = graph.vertices.withColumns({"score": start, "previous": start})
 
-        allowance = tolerance / (1 + tolerance) / 2
         target = teleport + _inflow(damping)
+        overshoot, previous = target - own("previous"), own("previous")
+        carried = [
+            own("degree").alias("degree"),
+            own("score").alias("previous"),
+            F.abs(target - own("score")).alias("residual"),
+        ]
+        allowance = tolerance / (1 + tolerance) / 2
         factors = _chebyshev_weights(damping)
         while True:
             for factor in islice(factors, _STEPS_PER_SAVE):
-                state = (
-                    graph.send(state)
-                    .groupBy("id")
-                    .agg(
-                        own("degree").alias("degree"),
-                        (factor * (target - own("previous")) + own("previous")).alias("score"),
-                        own("score").alias("previous"),
-                        F.abs(target - own("score")).alias("residual"),
-                    )
-                )
+                score = (previous + factor * overshoot).alias("score")
+                state = graph.send(state).groupBy("id").agg(score, *carried)
             saved = graph.advance(
                 state,
                 excess=F.max((F.col("residual") - allowance * teleport) / F.col("degree")),
@@ -75,12 +72,12 @@ def personalized_pagerank(
     """``(id, origin_id, score)`` of the ids that a walk restarting at ``origin`` has reached."""
     origin_id = F.lit(origin).cast("string")
     at_origin = F.col("id").eqNullSafe(origin_id).cast("double")
+    score = _inflow(damping) + (1 - damping) * at_origin
+    update = [own("degree").alias("degree"), score.alias("score")]
     with Adjacency(edges) as graph:
         state = graph.vertices.withColumn("score", at_origin)
         for step in range(1, steps + 1):
-            score = _inflow(damping) + (1 - damping) * at_origin
-            received = graph.send(state).groupBy("id")
-            state = received.agg(own("degree").alias("degree"), score.alias("score"))
+            state = graph.send(state).groupBy("id").agg(*update)
             if step % _STEPS_PER_SAVE == 0 or step == steps:
                 state = graph.advance(state).rows
     return state.where(F.col("score") > 0).select("id", origin_id.alias("origin_id"), "score")

@@ -60,7 +60,7 @@ def rebuild(events: DataFrame, path: str) -> GraphTable:
 
 def merge_events(events: DataFrame, stored: StoredGraph, additions: GraphTable) -> None:
     """Commit to ``additions``, as one further batch, what neither it nor the stored graph holds."""
-    known = stored.graph().unionByName(additions.read())
+    known = stored.rows().select(*GRAPH).unionByName(additions.read())
     batch_id = max(stored.next_batch_id(), additions.latest().batch_id + 1)
     additions.append(graph_difference(build_graph(events), known), batch_id)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present
 from marketmesh.operators.skew import tiled_join
+from marketmesh.session import spread
 from marketmesh.storage.scratch import save
 
 _SIGNATURE_LENGTH = 3
@@ -62,7 +63,8 @@ def _buckets(interests: DataFrame, bands: int) -> DataFrame:
     chunk = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / _CHUNK_PRODUCTS))
     rehashed = F.transform("hashes", lambda product: F.xxhash64("band", product))
     signed = (
-        interests.groupBy("user_id", "size", chunk)
+        spread(interests.withColumn("chunk", chunk), "user_id", "chunk")
+        .groupBy("user_id", "size", "chunk")
         .agg(F.collect_list(F.xxhash64("product_id")).alias("hashes"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .select("user_id", "size", "band", _smallest(rehashed).alias("signature"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketmesh.functions.events import all_present
 from marketmesh.operators.ordering import top_per_group
 from marketmesh.operators.skew import tiled_join
+from marketmesh.session import spread
 from marketmesh.storage.scratch import save
 
 MIN_SHARED = 2
@@ -74,7 +75,8 @@ def _casual_pairs(members: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("avid_users", "product_id", "audience")))
     later = F.slice("products", F.col("position") + 2, F.size("products"))
     return (
-        members.groupBy("user_id")
+        spread(members, "user_id")
+        .groupBy("user_id")
         .agg(listed.alias("products"))
         .select("products", F.posexplode("products").alias("position", "first"))
         .select("first", F.explode(later).alias("second"))

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from marketmesh.operators.elements import flat_elements
 from marketmesh.operators.graph import EDGE, as_graph, with_degrees
 from marketmesh.operators.ordering import top_per_group
+from marketmesh.storage.scratch import save
 
 _SAMPLE_SALTS = 256
 
 
 def top_subgraph(vertices: DataFrame, edges: DataFrame, per_type: int = 100) -> DataFrame:
     """Flat elements for the best-connected vertices of each type and the edges among them."""
-    chosen = top_per_group(
-        with_degrees(vertices, edges), ["type"], [F.desc("degree"), "id"], per_type
-    ).checkpoint()
+    ranked = top_per_group(with_degrees(vertices, edges), ["type"], [F.desc("degree"), "id"], per_type)
+    chosen = save(ranked).rows
     # At most ``per_type`` ids for each of the three types.
     ids = F.broadcast(chosen.select("id"))
     for end in ("src", "dst"):

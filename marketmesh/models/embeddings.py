@@ -9,8 +9,8 @@ _HASH_BITS = 64
 
 
 def _random_sign(axis: int, seed: int) -> Column:
-    bits = F.xxhash64(F.lit(seed), F.lit(axis // _HASH_BITS), "id")
-    return F.getbit(bits, F.lit(axis % _HASH_BITS)) * 2.0 - 1.0
+    word, bit = divmod(axis, _HASH_BITS)
+    return F.expr(f"getbit(xxhash64({seed:d}, {word}, id), {bit}) * 2D - 1")
 
 
 def _unit_length(vector: Column) -> Column:
@@ -38,7 +38,7 @@ def embed_vertices(
     with Adjacency(edges) as graph:
         start = (sign / F.sqrt("degree") for sign in axes.values())
         state = graph.vertices.select("id", *start).toDF("id", *axes)
-        means = [(F.sum(F.col("share") * F.col(name)) / F.sum("share")).alias(name) for name in axes]
+        means = [F.expr(f"sum(share * {name}) / sum(share) AS {name}") for name in axes]
         for _ in range(steps):
             state = graph.send(state).withColumn("share", share).groupBy("id").agg(*means)
         learned = graph.advance(state.select("id", F.array(*axes).alias("vector"))).rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present, tidy
 from marketmesh.operators.ordering import running, top_per_group
+from marketmesh.session import spread
 from marketmesh.storage.scratch import save
 
 _PAIR = ["user_id", "product_id"]
@@ -76,10 +77,9 @@ def _mixture_scores(interests: DataFrame, per_niche: int) -> DataFrame:
 
     picks_niche = F.col("weight") * F.col("visits") / (F.col("activity") + 1)
     picks_product = F.col("fans") / (F.col("niche_size") + _NICHE_PRIOR)
+    affinities = save(habits.select("user_id", "niche", picks_niche.alias("affinity"))).rows
     return (
-        habits.select("user_id", "niche", picks_niche.alias("affinity"))
-        .join(charts, "niche")
-        .repartition("user_id")
+        spread(affinities.join(charts, "niche"), "user_id")
         .select("user_id", "affinity", "niche_size", F.inline("chart"))
         .groupBy(*_PAIR)
         .agg(F.sum(F.col("affinity") * picks_product).alias("score"))

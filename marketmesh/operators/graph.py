@@ -19,6 +19,9 @@ GRAPH = ("kind", *VERTEX, *EDGE)
 GRAPH_SCHEMA = ", ".join(f"{name} string" for name in GRAPH)
 GRAPH_INPUT = (*ROLES.values(), "action_type")
 
+_INTERACTION = {"kind": "'edge'", "src": "user_id", "dst": "product_id", "action": "action_type"}
+_OFFER = {"kind": "'edge'", "src": "seller_id", "dst": "product_id", "action": f"'{OFFER}'"}
+
 
 def is_vertex() -> Column:
     return F.col("kind") == "vertex"
@@ -28,32 +31,19 @@ def is_edge() -> Column:
     return F.col("kind") == "edge"
 
 
-def _vertex(role: str) -> dict[str, Column]:
-    return {"kind": F.lit("vertex"), "id": F.col(ROLES[role]), "type": F.lit(role)}
-
-
-def _edge(src: str, action: Column) -> dict[str, Column]:
-    return {"kind": F.lit("edge"), "src": F.col(src), "dst": F.col("product_id"), "action": action}
-
-
-def _interaction() -> dict[str, Column]:
-    return _edge("user_id", F.col("action_type"))
-
-
-def _offer() -> dict[str, Column]:
-    return _edge("seller_id", F.lit(OFFER))
+def _vertex(role: str) -> dict[str, str]:
+    return {"kind": "'vertex'", "id": ROLES[role], "type": f"'{role}'"}
 
 
 def _unfold(
     events: DataFrame,
-    parts: Sequence[dict[str, Column]],
+    parts: Sequence[dict[str, str]],
     columns: Sequence[str],
     carry: Sequence[Column | str],
 ) -> DataFrame:
-    """One row per event and part, from a single scan of the events."""
-    missing = F.lit(None).cast("string")
-    rows = [F.struct(*(part.get(name, missing).alias(name) for name in columns)) for part in parts]
-    return events.select(*carry, F.inline(F.array(*rows)))
+    """One row per event and part, from a single scan. A part maps columns to SQL expressions."""
+    values = ", ".join(part.get(name, "NULL") for part in parts for name in columns)
+    return events.select(*carry, F.expr(f"stack({len(parts)}, {values})").alias(*columns))
 
 
 def vertex_mentions(
@@ -66,22 +56,22 @@ def vertex_mentions(
 
 def edge_mentions(events: DataFrame, *carry: Column | str) -> DataFrame:
     """The user's edge and the seller's edge of each event. An edge with a null is skipped."""
-    return _unfold(events, [_interaction(), _offer()], EDGE, carry).where(all_present(*EDGE))
+    return _unfold(events, [_INTERACTION, _OFFER], EDGE, carry).where(all_present(*EDGE))
 
 
 def interaction_edges(events: DataFrame) -> DataFrame:
     """One user-to-product edge per event, labelled with the event's action."""
-    return _unfold(events, [_interaction()], EDGE, ()).where(all_present(*EDGE))
+    return _unfold(events, [_INTERACTION], EDGE, ()).where(all_present(*EDGE))
 
 
 def offer_edges(events: DataFrame) -> DataFrame:
     """One seller-to-product edge per event, whatever the event's action."""
-    return _unfold(events, [_offer()], EDGE, ()).where(all_present(*EDGE))
+    return _unfold(events, [_OFFER], EDGE, ()).where(all_present(*EDGE))
 
 
 def graph_mentions(events: DataFrame, *carry: Column | str) -> DataFrame:
     """Vertex and edge mentions in one table. Labels are left out, since they repeat the ids."""
-    parts = [*(_vertex(role) for role in ROLES), _interaction(), _offer()]
+    parts = [*(_vertex(role) for role in ROLES), _INTERACTION, _OFFER]
     mentions = _unfold(events, parts, ("kind", "id", "type", *EDGE), carry)
     return mentions.where(all_present("id") | all_present(*EDGE))
 
@@ -124,9 +114,15 @@ def graph_union(graph: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def graph_difference(graph: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``graph`` that ``known`` lacks, compared on the columns of ``known``."""
-    same = [F.col(f"own.{name}").eqNullSafe(F.col(f"known.{name}")) for name in known.columns]
-    return graph.alias("own").join(known.alias("known"), same, "left_anti")
+    """The distinct rows of ``graph`` that ``known`` lacks. Either may hold repeats.
+
+    One aggregate does it, so copies are combined before the only shuffle.
+    """
+    flagged = graph.select(*GRAPH, F.lit(False).alias("is_known")).union(
+        known.select(*GRAPH, F.lit(True))
+    )
+    distinct = flagged.groupBy(*GRAPH).agg(F.bool_or("is_known").alias("is_known"))
+    return distinct.where(~F.col("is_known")).drop("is_known")
 
 
 def graph_size() -> dict[str, Column]:
@@ -138,6 +134,12 @@ def graph_counts(graph: DataFrame) -> DataFrame:
     return graph.agg(*(count.alias(name) for name, count in graph_size().items()))
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """Each pair of different, linked ids once, as ``src < dst``."""
+    pairs = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return pairs.where(F.col("src") != F.col("dst")).distinct()
+
+
 def edge_ends(edges: DataFrame, *carry: Column | str) -> DataFrame:
     """Two rows per edge: the ``id`` at each ``end``, 0 for the source and 1 for the target."""
     return edges.select(*carry, F.posexplode(F.array("src", "dst")).alias("end", "id"))

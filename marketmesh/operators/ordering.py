@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmesh.operators import skew
+
 Combiner = Callable[[str], Column]
 
 
@@ -17,17 +19,22 @@ def running(
 ) -> DataFrame:
     """Add running aggregates per key, each given as ``name=(F.sum or F.min or F.max, value)``.
 
-    ``block`` cuts a key's rows into stretches, for example by hour, and must not fall along
-    ``order``. Every block is scanned on its own, starting from one row that sums up all earlier
-    blocks. Only those summaries, one per block, ever meet in a single task.
+    ``block`` cuts the rows of a hot key, or all rows if there are no keys, into stretches, for
+    example by hour. It must not fall along ``order``. Every block is scanned on its own, starting
+    from one row that sums up all earlier blocks. Only those summaries ever meet in a single task.
     """
     values = {name: value for name, (_, value) in results.items()}
     combined = {name: combine(name) for name, (combine, _) in results.items()}
-    marked = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
+    if keys:
+        hot = skew.hot_keys(rows, keys, skew.PIECE_ROWS)
+        rows = rows.join(F.broadcast(hot), list(keys), "left")
+        block = F.when(F.isnotnull("_pieces"), block)
+    marked = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values}).drop("_pieces")
 
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        marked.groupBy(*keys, "_block")
+        marked.where(F.isnotnull("_block"))
+        .groupBy(*keys, "_block")
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier) for name, total in combined.items()})
         .withColumn("_is_row", F.lit(False))

@@ -10,22 +10,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmesh.session import spread
+
 PIECE_ROWS = 50_000
 TILE_ROWS = 1_000
 MAX_PIECES = 4_096
 MAX_HOT_KEYS = 10_000
 
+_SAMPLED_ROWS_PER_PIECE = 100
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
     """The heaviest keys with over ``piece_rows`` rows, and how many ``_pieces`` to cut each into.
 
-    There are at most ``MAX_HOT_KEYS``, which makes them safe to broadcast. A key that misses the
-    list is joined whole; it holds less than a ``MAX_HOT_KEYS``-th of the rows.
+    Sizes are estimated from a repeatable sample; they steer the layout and never the result. There
+    are at most ``MAX_HOT_KEYS``, which makes them safe to broadcast. A key that misses the list is
+    handled whole; it holds no more than about a ``MAX_HOT_KEYS``-th of the rows.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > piece_rows)
+    one_in = max(1, piece_rows // _SAMPLED_ROWS_PER_PIECE)
+    sample = rows.where(F.hash(*rows.columns) % one_in == 0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") * one_in).alias("_rows"))
+    heaviest = sizes.where(F.col("_rows") > piece_rows).orderBy(F.desc("_rows"), *keys)
     pieces = F.least(F.ceil(F.col("_rows") / piece_rows), F.lit(MAX_PIECES)).cast("int")
-    heaviest = sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    return heaviest.select(*keys, pieces.alias("_pieces"))
+    return heaviest.limit(MAX_HOT_KEYS).select(*keys, pieces.alias("_pieces"))
 
 
 def scatter(
@@ -61,4 +68,5 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     hot_left, hot_right = hot_keys(left, keys, TILE_ROWS), hot_keys(right, keys, TILE_ROWS)
     left = replicate(scatter(left, hot_left, keys, "_row"), hot_right, keys, "_column")
     right = replicate(scatter(right, hot_right, keys, "_column"), hot_left, keys, "_row")
-    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+    tile = [*keys, "_row", "_column"]
+    return spread(left, *tile).join(spread(right, *tile), tile).drop("_row", "_column")

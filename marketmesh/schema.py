@@ -1,7 +1,5 @@
 """The event format and the vocabulary of the graph."""
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
-
 # Action codes as senders write them. OFFER labels seller-to-product edges.
 LIKE = "AIME"
 INTENT = "VOUT"
@@ -12,19 +10,18 @@ USER_ACTIONS = (LIKE, INTENT, PURCHASE)
 # Vertex type and the event column that holds its id.
 ROLES = {"user": "user_id", "product": "product_id", "seller": "seller_id"}
 
-EVENT_SCHEMA = StructType(
-    [
-        StructField("event_time", TimestampType()),
-        StructField("user_id", StringType()),
-        StructField("user_city", StringType()),
-        StructField("product_id", StringType()),
-        StructField("product_cat", StringType()),
-        StructField("seller_id", StringType()),
-        StructField("action_type", StringType()),
-        StructField("price", DoubleType()),
-    ]
-)
-EVENT_FIELDS = tuple(EVENT_SCHEMA.fieldNames())
+EVENT_TYPES = {
+    "event_time": "timestamp",
+    "user_id": "string",
+    "user_city": "string",
+    "product_id": "string",
+    "product_cat": "string",
+    "seller_id": "string",
+    "action_type": "string",
+    "price": "double",
+}
+EVENT_FIELDS = tuple(EVENT_TYPES)
+EVENT_DDL = ", ".join(f"{name} {kind}" for name, kind in EVENT_TYPES.items())
 
 # Event column and its key in a landing file.
 JSON_KEYS = {name: name for name in EVENT_FIELDS} | {"event_time": "timestamp"}

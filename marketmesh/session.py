@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -15,7 +15,10 @@ def session_builder() -> SparkSession.Builder:
             # Recording the Python call site of every column expression triples planning time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Streaming queries and loops then reuse code that was compiled before.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.files.openCostInBytes": "1m",
             "spark.sql.session.timeZone": "UTC",
         }
     )
@@ -35,6 +38,20 @@ def fixed_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by key into the full width, ahead of a step that multiplies its rows.
+
+    Adaptive execution sizes tasks by their input, and would give such a step too few of them.
+    """
+    return rows.repartition(fixed_width(rows.sparkSession), *keys)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal the rows out if they come in fewer partitions than there are cores, else leave them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Apply settings for the length of the block, then put the previous ones back."""

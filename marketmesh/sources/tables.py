@@ -4,11 +4,22 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmesh.schema import EVENT_DDL
+
+TABLE_SCHEMAS = {
+    "interactions": f"{EVENT_DDL}, landed_at timestamp",
+    "landing_files": "file_name string, landed_at timestamp, body string",
+    "metric_files": "file_name string, written_at timestamp, body string",
+    "stored_vertices": "vertex_id string, vertex_label string, vertex_type string, batch_id bigint",
+    "stored_edges": "src string, dst string, edge_action string, batch_id bigint",
+    "graph_commits": "batch_id bigint, started_at timestamp, committed_at timestamp",
+}
+
 BYTES_PER_CORE_AND_BATCH = 512 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files come in no promised order, so this suits jobs that drop nothing as late.
     """
     batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # The file source rejects the path of a single file, but accepts a pattern that matches it.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     pattern = f"{literal_dir}/{{{name}.parquet}}"

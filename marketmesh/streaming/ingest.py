@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.functions.time import utc_date
-from marketmesh.schema import EVENT_FIELDS, EVENT_SCHEMA, JSON_KEYS
-from marketmesh.session import cached
+from marketmesh.schema import EVENT_DDL, EVENT_FIELDS, JSON_KEYS
+from marketmesh.session import cached, on_all_cores
 from marketmesh.sources.landing import decode_lines, split_lines
 from marketmesh.storage.tables import VersionedTable
 from marketmesh.streaming.job import StreamJob
@@ -36,19 +36,14 @@ class IngestJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         origin = "landed_at timestamp, file_name string, line_no int"
-        self.events = VersionedTable(
-            spark, self.folder.child("events"), f"{EVENT_SCHEMA.toDDL()}, {origin}"
-        )
+        self.events = VersionedTable(spark, self.folder.child("events"), f"{EVENT_DDL}, {origin}")
         self.quarantine = VersionedTable(
             spark, self.folder.child("quarantine"), f"{origin}, raw_text string, outcome string"
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return validate_files(stream)
-
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("outcome") == ACCEPTED
-        with cached(batch) as records:
+        with cached(validate_files(on_all_cores(batch))) as records:
             self.events.append(records.where(is_accepted), batch_id)
             self.quarantine.append(records.where(~is_accepted), batch_id)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present, sums
 from marketmesh.functions.time import HOUR, period_start
-from marketmesh.session import fixed_width
+from marketmesh.session import spread
 from marketmesh.storage.tables import VersionedTable
 from marketmesh.streaming.job import StreamJob
 
@@ -32,8 +32,7 @@ def known_probes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     probes = ids.select(_probe(F.col("type"), "id").alias("probe")).union(
         edges.select(_probe(F.lit("edge"), "src", "dst", "action"))
     )
-    spread = probes.select("probe.*").distinct().repartition(fixed_width(edges.sparkSession), *_PROBE)
-    return spread.sortWithinPartitions(*_PROBE)
+    return spread(probes.select("probe.*").distinct(), *_PROBE).sortWithinPartitions(*_PROBE)
 
 
 class NoveltyJob(StreamJob):

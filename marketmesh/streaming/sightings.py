@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.functions.time import utc_date
-from marketmesh.schema import EVENT_FIELDS, EVENT_SCHEMA
+from marketmesh.schema import EVENT_DDL, EVENT_FIELDS
 from marketmesh.storage.tables import VersionedTable
 from marketmesh.streaming.job import STATE_ON_DISK, StreamJob
 
@@ -49,7 +49,7 @@ class DropResendsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"{EVENT_SCHEMA.toDDL()}, delivery_date date"
+        schema = f"{EVENT_DDL}, delivery_date date"
         self.events = VersionedTable(spark, self.folder.child("events"), schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:

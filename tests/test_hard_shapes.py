@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from marketmesh.algorithms import cores
 from marketmesh.analytics import lookalikes
 from marketmesh.analytics.related import related_products
 from marketmesh.plans import algorithms, products, viewer
@@ -29,6 +30,13 @@ def test_cores_of_cliques_joined_by_a_slowly_peeling_tail(spark, tmp_path):
     check_query(spark, "core_numbers", write_tables(tmp_path, interactions=linking(pairs)))
 
 
+def test_cores_stay_exact_when_the_graph_is_cut_down_to_its_open_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cores, "_SMALL_GRAPH_VERTICES", 0)
+    band = [(n, n + step) for n in range(60) for step in (1, 2)]
+    pairs = [*band, *combinations(range(6), 2), *((f"leaf_{n}", n % 70) for n in range(400))]
+    check_query(spark, "core_numbers", write_tables(tmp_path, interactions=linking(pairs)))
+
+
 def test_pagerank_is_accurate_at_both_ends_of_a_star_with_a_tail(spark, tmp_path):
     pairs = [(f"fan_{n}", 0) for n in range(2000)] + [(n, n + 1) for n in range(20)]
     check_query(spark, "pagerank", write_tables(tmp_path, interactions=linking(pairs)))
