@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-from threading import Lock
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.functions.events import sums
 from marketmesh.operators import skew
-from marketmesh.operators.graph import vertex_degrees
-from marketmesh.session import SHUFFLE_PARTITIONS, fixed_width, settings, spread
+from marketmesh.session import SHUFFLE_PARTITIONS, fixed_width, settings
 from marketmesh.storage.scratch import Saved, save
 
+# The session's shuffle width is used while it keeps a partition between these numbers of arcs.
+MIN_PARTITION_ARCS = 25_000
+MAX_PARTITION_ARCS = 10_000_000
+
+# A vertex is a hub if its arcs alone would fill this share of a partition.
+HUB_SHARE = 0.3
+
 # The layout of a step is fixed and hubs are already split, so planning again between steps would
 # only add delay. Without stage numbers in their names, equal steps share one compiled class.
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
 }
-_stepping = Lock()
 
 
 def is_own() -> Column:
     """Whether a message is the one that a vertex sent to itself."""
-    return F.col("id") == F.col("sender")
+    return F.expr("vertex = sender")
 
 
 def own(name: str) -> Column:
     """Aggregate: the receiver's own value of a column, which carries it into the next step."""
-    return F.max(F.when(is_own(), F.col(name)))
+    return F.expr(f"max(if(vertex = sender, {name}, NULL))")
 
 
 def weight() -> Column:
     """The number of edge ends that a message travelled along, whatever their direction."""
-    return F.col("forward") + F.col("backward")
+    return F.expr("forward + backward")
 
 
 class Adjacency:
@@ -44,50 +49,51 @@ class Adjacency:
     The arcs are partitioned and sorted by sender. Those of a hub are cut into pieces that lie in
     different partitions. Every vertex also has an arc to itself, so a step reads the previous state
     only once and several steps can be chained in one plan. Results must be saved inside the block.
-
-    ``vertices`` has each id with its degrees and a unique ``number``.
     """
 
-    def __init__(self, edges: DataFrame):
-        """``edges`` has ``src`` and ``dst``, one row per edge, and should be cheap to read again."""
-        numbered = vertex_degrees(edges).withColumn("number", F.monotonically_increasing_id())
-        degrees = save(numbered, top=F.max("degree"), edge_ends=F.sum("degree"))
-        self.vertices, self.vertex_count = degrees.rows, degrees.count
-        self.edge_ends = degrees.measures["edge_ends"] or 0
+    def __init__(self, graph: NumberedGraph):
+        self._spark = graph.edges.sparkSession
+        arc_count = 2 * graph.edge_count
+        useful_width = min(fixed_width(self._spark), ceil(arc_count / MIN_PARTITION_ARCS))
+        width = max(1, useful_width, ceil(arc_count / MAX_PARTITION_ARCS))
+        self._settings = _STEP_SETTINGS | {SHUFFLE_PARTITIONS: str(width)}
         self._latest: Saved | None = None
 
-        arcs, self._hubs, self._keys = self._single_arcs(edges), None, ["sender"]
-        if degrees.count and degrees.measures["top"] > skew.PIECE_ROWS:
-            self._hubs = save(skew.hot_keys(arcs, ["sender"], skew.PIECE_ROWS)).rows
+        arcs = graph.edges.selectExpr(
+            "stack(2, src, dst, 1, 0, dst, src, 0, 1) AS (sender, vertex, forward, backward)"
+        ).union(graph.vertices.selectExpr("vertex AS sender", "vertex", "0", "0"))
+        self._hubs, self._keys = None, ["sender"]
+        piece_arcs = max(skew.PIECE_ROWS, int(HUB_SHARE * arc_count / width))
+        if graph.top_degree > piece_arcs:
+            sizes = graph.vertices.selectExpr("vertex AS sender", "degree AS size")
+            self._hubs = save(skew.heaviest(sizes, ["sender"], piece_arcs)).rows
             self._keys.append("piece")
-            arcs = skew.scatter(arcs, self._hubs, ["sender"], "piece", by=["id"])
+            arcs = skew.scatter(arcs, self._hubs, ["sender"], "piece", by=["vertex"])
         self._arcs = (
-            spread(arcs, *self._keys)
-            .groupBy(*self._keys, "id")
+            arcs.repartition(width, *self._keys)
+            .groupBy(*self._keys, "vertex")
             .agg(*sums("forward", "backward"))
             .sortWithinPartitions(*self._keys)
         )
 
     def __enter__(self) -> Adjacency:
-        with _stepping, self._step_settings():
+        with settings(self._spark, self._settings):
             self._arcs.persist()
         return self
 
     def __exit__(self, *failure: object) -> None:
         self._arcs.unpersist()
 
-    def send(self, state: DataFrame, along: str | None = None) -> DataFrame:
-        """Deliver each vertex's state row to its neighbours and to itself.
+    def send(self, state: DataFrame) -> DataFrame:
+        """Deliver the state row of each ``vertex`` to its neighbours and to itself.
 
-        A message has the receiver as ``id``, the ``sender`` and its state columns, and the number
-        of edges that run ``forward`` from the sender to the receiver and ``backward``. ``along``
-        names one of the two to send only in that direction.
+        A message has the receiving ``vertex``, the ``sender`` and its state columns, and the number
+        of edges that run ``forward`` from the sender to the receiver and ``backward``.
         """
-        arcs = self._arcs if along is None else self._arcs.where(f"{along} > 0 OR id = sender")
-        outgoing = state.withColumnRenamed("id", "sender")
+        outgoing = state.withColumnRenamed("vertex", "sender")
         if self._hubs is not None:
             outgoing = skew.replicate(outgoing, self._hubs, ["sender"], "piece")
-        return arcs.join(outgoing.hint("merge"), self._keys)
+        return self._arcs.join(outgoing.hint("merge"), self._keys)
 
     def gather(self, messages: DataFrame) -> DataFrame:
         """Prepare messages for several aggregates per receiver in a row.
@@ -95,35 +101,23 @@ class Adjacency:
         Without hubs, one shuffle by receiver serves them all. With hubs, each aggregate has to
         combine its input before a shuffle of its own.
         """
-        return messages.repartition("id") if self._hubs is None else messages
+        return messages.repartition("vertex") if self._hubs is None else messages
 
     def attach(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         """Join rows, of which a vertex has at most one per neighbour, with that vertex's state."""
-        return rows.join(state, "id") if self._hubs is None else skew.salted_join(rows, state, ["id"])
+        if self._hubs is None:
+            return rows.join(state.hint("merge"), "vertex")
+        hubs = self._hubs.withColumnRenamed("sender", "vertex")
+        return skew.salted_join(rows, state, ["vertex"], hot=hubs)
+
+    def keep(self, state: DataFrame, **measures: Column) -> Saved:
+        """Run the steps that lead to this state, and save it."""
+        with settings(self._spark, self._settings):
+            return save(state, **measures)
 
     def advance(self, state: DataFrame, **measures: Column) -> Saved:
-        """Save an iteration's state, and discard the one that it was computed from."""
-        with _stepping, self._step_settings():
-            previous, self._latest = self._latest, save(state, **measures)
+        """Save a state as ``keep`` does, and discard the one saved by the previous call."""
+        previous, self._latest = self._latest, self.keep(state, **measures)
         if previous is not None:
             previous.discard()
         return self._latest
-
-    def _step_settings(self) -> AbstractContextManager:
-        spark = self.vertices.sparkSession
-        return settings(spark, _STEP_SETTINGS | {SHUFFLE_PARTITIONS: str(fixed_width(spark))})
-
-    def _single_arcs(self, edges: DataFrame) -> DataFrame:
-        def arc(sender: str, receiver: str, forward: int, backward: int) -> Column:
-            return F.struct(
-                F.col(sender).alias("sender"),
-                F.col(receiver).alias("id"),
-                F.lit(forward).alias("forward"),
-                F.lit(backward).alias("backward"),
-            )
-
-        both_ways = F.array(arc("src", "dst", 1, 0), arc("dst", "src", 0, 1))
-        to_itself = F.array(arc("id", "id", 0, 0))
-        return edges.select(F.inline(both_ways)).union(
-            self.vertices.select(F.inline(to_itself))
-        )

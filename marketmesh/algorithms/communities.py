@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.algorithms.adjacency import Adjacency, is_own, weight
+from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.operators.skew import salted_join
 from marketmesh.storage.scratch import save
 
@@ -12,42 +13,40 @@ from marketmesh.storage.scratch import save
 _GAIN_STEP = 0.25
 
 
-def _move(graph: Adjacency, state: DataFrame, products: bool) -> DataFrame:
-    """Let one side of the graph join the neighbouring community that adds the most modularity."""
-    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    labelled = salted_join(state.select("id", "label"), volumes, ["label"])
-    movers = state.where(F.col("is_product") == products)
-    offers = graph.gather(graph.send(labelled, along="forward" if products else "backward"))
-    options = offers.groupBy("id", "label", "volume").agg(
-        F.sum(weight()).alias("links"), F.bool_or(is_own()).alias("is_current")
-    )
-    others = F.col("volume") - F.when(F.col("is_current"), F.col("degree")).otherwise(0)
-    gain = F.col("links") - F.col("degree") / graph.edge_ends * others
-    best = F.max(F.struct(F.ceil(gain / _GAIN_STEP), "volume", "label"))
-    moved = (
-        graph.attach(options, movers.select("id", "degree"))
-        .groupBy("id", "degree")
-        .agg(best["label"].alias("label"), F.lit(products).alias("is_product"))
-    )
-    return state.where(F.col("is_product") != products).unionByName(moved)
-
-
-def communities(edges: DataFrame, sweeps: int = 3) -> DataFrame:
+def communities(graph: NumberedGraph, sweeps: int = 3) -> DataFrame:
     """``(id, degree, community, community_size)``. A community is named by its smallest id.
 
     Users and sellers move while products stand still, and then the other way, since moving all at
     once would swap labels back and forth. Labels only travel along edges, so a community never
     spans two components, and every choice is deterministic.
     """
-    with Adjacency(edges) as graph:
-        state = graph.vertices.select(
-            "id",
-            "degree",
-            (F.col("in_degree") > 0).alias("is_product"),
-            F.col("id").alias("label"),
-        )
+    state = graph.vertices.selectExpr(
+        "vertex", "degree", "in_degree > 0 AS is_product", "vertex AS label"
+    )
+    with Adjacency(graph) as arcs:
         for products in (False, True) * sweeps:
-            state = graph.advance(_move(graph, state, products)).rows
-    naming = [F.min("id").alias("community"), F.count("*").alias("community_size")]
-    names = save(state.groupBy("label").agg(*naming)).rows
-    return state.join(names, "label").select("id", "degree", "community", "community_size")
+            state = arcs.advance(_move(arcs, state, products, graph.edge_count)).rows
+    naming = [F.min("vertex").alias("smallest"), F.count("*").alias("community_size")]
+    names = save(graph.with_ids(state.groupBy("label").agg(*naming), "smallest", "community")).rows
+    members = graph.with_ids(state).join(names, "label")
+    return members.select("id", "degree", "community", "community_size")
+
+
+def _move(arcs: Adjacency, state: DataFrame, products: bool, edge_count: int) -> DataFrame:
+    """Let one side of the graph join the neighbouring community that adds the most modularity."""
+    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+    labelled = salted_join(state.select("vertex", "label"), volumes, ["label"])
+    reaches_mover = F.col("forward" if products else "backward") > 0
+    offers = arcs.gather(arcs.send(labelled).where(reaches_mover | is_own()))
+    options = offers.groupBy("vertex", "label", "volume").agg(
+        F.sum(weight()).alias("links"), F.bool_or(is_own()).alias("is_current")
+    )
+    others = F.col("volume") - F.when(F.col("is_current"), F.col("degree")).otherwise(0)
+    gain = F.col("links") - F.col("degree") / (2 * edge_count) * others
+    best = F.max(F.struct(F.ceil(gain / _GAIN_STEP), "volume", "label"))
+    return (
+        arcs.attach(options, state.drop("label"))
+        .where((F.col("is_product") == products) | F.col("is_current"))
+        .groupBy("vertex", "degree", "is_product")
+        .agg(best["label"].alias("label"))
+    )

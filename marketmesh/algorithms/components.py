@@ -4,62 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.algorithms.adjacency import Adjacency, is_own, own
+from marketmesh.algorithms.numbering import NumberedGraph, replace_ends
 from marketmesh.operators.graph import undirected
 from marketmesh.storage.scratch import save
 from marketmesh.storage.tables import VersionedTable
 
-_STEPS_PER_CONTRACTION = 12
+_STEPS_PER_CONTRACTION = 8
 
 
-def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct edges between different labels. ``labels`` must cover every edge end.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(id, component, component_size)`` for both ends of the distinct ``(src, dst)`` links.
 
-    The labels are read from files, so adaptive execution can split the joins on a hub.
+    An id without edges takes part as a link to itself.
     """
-    for end in ("src", "dst"):
-        edges = edges.join(labels.toDF(end, f"{end}_label"), end)
-    return undirected(edges.select("src_label", "dst_label").toDF("src", "dst"))
+    graph = NumberedGraph.of(links)
+    members = save(graph.with_ids(_groups(graph))).rows
+    naming = [F.min("id").alias("component"), F.count("*").alias("component_size")]
+    # Saved, so that the join on the giant component is either broadcast or split.
+    names = save(members.groupBy("group").agg(*naming)).rows
+    return members.join(names, "group").drop("group")
 
 
-def _labels(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """``(id, label)`` for every edge end, where connected ids share a label.
+def _groups(graph: NumberedGraph, depth: int = 0) -> DataFrame:
+    """``(vertex, group)``, where two vertices share a group exactly if they are connected.
 
     Each vertex draws a unique random ticket and takes the least ticket some hops around it, which
-    settles a small-world graph. Otherwise the vertices of one ticket are contracted, and the much
-    smaller graph is labelled in the same way. Even a long chain shrinks tenfold each time.
+    settles most of a small-world graph. The vertices of one ticket are then contracted, and the
+    much smaller graph is grouped in the same way. Even a long chain shrinks eightfold each time.
     """
     # Hashing a long is one-to-one.
-    ticket = F.xxhash64(F.lit(depth), "number").alias("label")
-    is_news = F.col("has_changed") | is_own()
-    update = [F.min("label").alias("label"), (F.min("label") < own("label")).alias("has_changed")]
-    with Adjacency(edges) as graph:
-        state = graph.vertices.select("id", ticket, F.lit(True).alias("has_changed"))
+    ticket = F.xxhash64(F.lit(depth), "vertex").alias("ticket")
+    least, is_news = F.min("ticket"), F.col("has_changed") | is_own()
+    update = [least.alias("ticket"), (least < own("ticket")).alias("has_changed")]
+    state = graph.vertices.select("vertex", ticket, F.lit(True).alias("has_changed"))
+    with Adjacency(graph) as arcs:
         for _ in range(min(_STEPS_PER_CONTRACTION, graph.vertex_count)):
-            state = graph.send(state).where(is_news).groupBy("id").agg(*update)
-        saved = graph.advance(state, changes=F.count_if("has_changed"))
-    labels = saved.rows.select("id", "label")
-    if saved.measures["changes"] == 0:
-        return labels
-    contracted = save(_relabel(edges, labels))
-    if contracted.count == 0:
-        return labels
-    merged = _labels(contracted.rows, depth + 1).toDF("label", "merged")
-    label = F.coalesce("merged", "label").alias("label")
-    return save(labels.join(merged, "label", "left").select("id", label)).rows
-
-
-def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(id, component, component_size)`` for each of the ``ids`` and each edge end."""
-    labels = _labels(save(edges.select("src", "dst")).rows)
-    naming = [F.min("id").alias("component"), F.count("*").alias("component_size")]
-    # Saved, so that the join on the giant component's label is either broadcast or split.
-    names = save(labels.groupBy("label").agg(*naming)).rows
-    loners = ids.select("id").distinct().join(labels, "id", "left_anti").groupBy("id").agg(*naming)
-    return labels.join(names, "label").drop("label").unionByName(loners)
+            state = arcs.send(state).where(is_news).groupBy("vertex").agg(*update)
+        saved = arcs.keep(state, changes=F.count_if("has_changed"))
+
+    tickets = saved.rows.select("vertex", "ticket")
+    group = F.struct(F.lit(depth).alias("depth"), "ticket")
+    if saved.measures["changes"]:
+        contracted = NumberedGraph.of(undirected(replace_ends(graph.edges, tickets)))
+        if contracted.edge_count:
+            merged = _groups(contracted, depth + 1).toDF("ticket", "merged")
+            tickets, group = tickets.join(merged, "ticket", "left"), F.coalesce("merged", group)
+    return tickets.select("vertex", group.alias("group"))
 
 
 class ComponentTable(VersionedTable):
-    """Stored components that absorb new edges without looking at the old ones again.
+    """Stored components that absorb new links without looking at the old ones again.
 
     ``old_component`` is an id's component when the table was built, or null if it came later.
     """
@@ -67,23 +61,24 @@ class ComponentTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "id string, old_component string, component string")
 
-    def build(self, ids: DataFrame, edges: DataFrame) -> None:
-        components = connected_components(ids, edges)
-        self.replace(components.withColumn("old_component", F.col("component")))
+    def build(self, links: DataFrame) -> None:
+        self.replace(connected_components(links).withColumn("old_component", F.col("component")))
 
-    def update(self, ids: DataFrame, edges: DataFrame) -> None:
-        """Add ids, and edges between known or added ids. Doing it twice changes nothing.
+    def update(self, links: DataFrame) -> None:
+        """Add links between known or new ids. Doing it twice changes nothing.
 
-        Every stored component counts as a single vertex, so the search runs over the new edges.
+        Every stored component counts as a single vertex, so the search runs over the new links.
         """
-        known = self.read().join(ids.select("id").distinct(), "id", "full")
-        members = save(known.withColumn("component", F.coalesce("component", "id"))).rows
-        bridges = _relabel(edges.select("src", "dst"), members.select("id", "component"))
-        labels = _labels(save(bridges).rows)
-        names = save(labels.groupBy("label").agg(F.min("id").alias("merged"))).rows
-        renames = labels.join(names, "label").select(F.col("id").alias("component"), "merged")
-        renamed = members.join(renames, "component", "left")
-        self.replace(renamed.withColumn("component", F.coalesce("merged", "component")))
+        members = self.read()
+        for end in ("src", "dst"):
+            known = links.join(members.selectExpr(f"id AS {end}", "component"), end, "left")
+            links = known.withColumn(end, F.coalesce("component", end)).drop("component")
+        merged = save(connected_components(links.distinct()).select("id", "component")).rows
+
+        renamed = members.join(merged.toDF("component", "merged"), "component", "left")
+        old = renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+        new = merged.join(members, "id", "left_anti")
+        self.replace(old.unionByName(new, allowMissingColumns=True))
 
     def merges(self) -> DataFrame:
         """The table with ``merged_from``: how many old components lie in the id's component."""

@@ -1,11 +1,11 @@
 """Exact core numbers of the undirected graph without loops or parallel edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmesh.algorithms.adjacency import Adjacency, is_own, own
-from marketmesh.operators.graph import undirected, vertex_degrees
-from marketmesh.storage.scratch import save
+from marketmesh.algorithms.numbering import NumberedGraph
+from marketmesh.operators.graph import undirected
 
 _STEPS_PER_SAVE = 8
 
@@ -13,72 +13,70 @@ _STEPS_PER_SAVE = 8
 _SHRINK_AT_SHARE = 0.25
 _SMALL_GRAPH_VERTICES = 20_000
 
-# The greatest h such that h neighbours have a bound of at least h, from a histogram of the bounds.
-_H_INDEX = """
-    aggregate(
-        sort_array(collect_list(struct(core, votes)), false),
-        named_struct('support', 0L, 'h', 0L),
-        (best, bar) -> named_struct(
-            'support', best.support + bar.votes,
-            'h', greatest(best.h, least(bar.core, best.support + bar.votes))),
-        best -> best.h)
-"""
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``(id, neighbours, core)``: an id has core k if it is in a set where all have k neighbours.
 
-def _tighten(graph: Adjacency, bounds: DataFrame, floor: int, steps: int) -> DataFrame:
-    """Repeatedly lower each bound to the h-index of its neighbours' bounds.
-
-    A histogram is short even for a hub, as m edges allow about 2 * sqrt(m) different bounds.
-    Vertices absent from ``bounds`` are settled at or below ``floor`` and lift nobody above it.
+    The degrees are upper bounds, which the h-index iteration of Lü et al. (2016) makes exact.
     """
-    tally = [F.count_if(~is_own()).alias("votes"), own("core").alias("previous")]
-    update = [
-        F.greatest(F.expr(_H_INDEX), F.lit(floor)).alias("core"),
-        F.max("previous").alias("previous"),
-    ]
-    for _ in range(steps):
-        messages = graph.gather(graph.send(bounds.select("id", "core")))
-        histograms = messages.groupBy("id", "core").agg(*tally)
-        bounds = histograms.groupBy("id").agg(*update).where("previous IS NOT NULL")
-    return bounds
+    graph = NumberedGraph.of(undirected(edges))
+    cores = _settle(graph, graph.vertices.selectExpr("vertex", "degree AS core"), floor=1)
+    result = graph.vertices.join(cores, "vertex")
+    return result.selectExpr("id", "degree AS neighbours", "int(core) AS core")
 
 
-def _settle(edges: DataFrame, bounds: DataFrame, floor: int) -> DataFrame:
-    """Tighten ``(id, core)`` bounds until none moves.
+def _settle(graph: NumberedGraph, bounds: DataFrame, floor: int) -> DataFrame:
+    """Tighten ``(vertex, core)`` bounds until none moves.
 
     If every bound that still moves lands at or above some level, all vertices up to that level are
     final. The long tail of the iteration therefore runs on the dense part of the graph alone.
     """
-    with Adjacency(edges) as graph:
+    is_large = graph.vertex_count > _SMALL_GRAPH_VERTICES
+    with Adjacency(graph) as arcs:
         while True:
             is_open = F.col("core") > floor
-            tightened = _tighten(graph, bounds.where(is_open), floor, _STEPS_PER_SAVE)
-            saved = graph.advance(
+            tightened = _tighten(arcs, bounds.where(is_open), floor)
+            saved = arcs.advance(
                 tightened.unionByName(bounds.where(~is_open), allowMissingColumns=True),
                 lowest_move=F.min(F.when(F.col("core") < F.col("previous"), F.col("core"))),
             )
-            bounds, floor = saved.rows.select("id", "core"), saved.measures["lowest_move"]
+            bounds, floor = saved.rows.select("vertex", "core"), saved.measures["lowest_move"]
             if floor is None:
                 return bounds
             unsettled = bounds.where(F.col("core") > floor)
-            is_large = graph.vertex_count > _SMALL_GRAPH_VERTICES
             if is_large and unsettled.count() <= _SHRINK_AT_SHARE * graph.vertex_count:
                 break
 
+    edges = graph.edges
     for end in ("src", "dst"):
-        edges = edges.join(unsettled.select(F.col("id").alias(end)), end, "left_semi")
-    deeper = _settle(save(edges).rows, unsettled, floor).toDF("id", "deeper")
+        edges = edges.join(unsettled.selectExpr(f"vertex AS {end}"), end, "left_semi")
+    deeper = _settle(NumberedGraph.of(edges), unsettled, floor).toDF("vertex", "deeper")
     core = F.coalesce("deeper", F.least("core", F.lit(floor))).alias("core")
-    return bounds.join(deeper, "id", "left").select("id", core)
+    return bounds.join(deeper, "vertex", "left").select("vertex", core)
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(id, neighbours, core)``: an id has core k if it is in a set where all have k neighbours.
+def _tighten(arcs: Adjacency, bounds: DataFrame, floor: int) -> DataFrame:
+    """Repeatedly lower each bound to the greatest h such that h neighbours have a bound of h or more.
 
-    The degrees are upper bounds, which the h-index iteration of Lü et al. (2016) makes exact.
+    It is read from a histogram of the neighbours' bounds, which is short even for a hub, as m edges
+    allow about 2 * sqrt(m) different bounds. Vertices absent from ``bounds`` are settled at or
+    below ``floor`` and lift nobody above it.
     """
-    simple = save(undirected(edges)).rows
-    degrees = save(vertex_degrees(simple).select("id", "degree")).rows
-    cores = _settle(simple, degrees.toDF("id", "core"), floor=1)
-    result = degrees.toDF("id", "neighbours").join(cores, "id")
-    return result.withColumn("core", F.col("core").cast("int"))
+    tally = [F.count_if(~is_own()).alias("votes"), own("core").alias("previous")]
+    from_top = Window.partitionBy("vertex").orderBy(F.desc("core"))
+    support = F.sum("votes").over(from_top.rowsBetween(Window.unboundedPreceding, 0))
+    update = [
+        F.greatest(F.max(F.least("core", "support")), F.lit(floor)).alias("core"),
+        F.max("previous").alias("previous"),
+    ]
+    for _ in range(_STEPS_PER_SAVE):
+        bounds = (
+            arcs.gather(arcs.send(bounds.select("vertex", "core")))
+            .groupBy("vertex", "core")
+            .agg(*tally)
+            .withColumn("support", support)
+            .groupBy("vertex")
+            .agg(*update)
+            .where("previous IS NOT NULL")
+        )
+    return bounds

@@ -1,54 +1,94 @@
 """Distances in hops, ignoring edge direction."""
 
-from functools import reduce
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmesh.algorithms.adjacency import Adjacency
-from marketmesh.functions.sketches import distinct_sketch
+from marketmesh.algorithms.adjacency import Adjacency, is_own, own
+from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.operators.graph import EDGE
 from marketmesh.storage.scratch import save
 
+_STEPS_PER_SAVE = 8
 
-def shortest_paths(edges: DataFrame, origins: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """``(origin_id, id, hops, via)`` for all that each origin reaches, searching breadth first.
 
-    ``via`` is the smallest neighbour one hop nearer the origin. Every level is written once. In an
-    undirected graph a step can only lead back into the last two levels, so only those are checked.
-    ``edges`` should come from files, which lets adaptive execution split the join on a hub.
+def shortest_paths(graph: NumberedGraph, origins: Sequence[str]) -> DataFrame:
+    """``(origin_id, id, hops, via)`` for all that each of a few origins reaches, itself included.
+
+    ``via`` is the smallest neighbour one hop nearer the origin.
     """
+    one_row = graph.edges.sparkSession.range(1, numPartitions=1)
+    listed = one_row.select(F.explode(F.lit(list(origins)).cast("array<string>")).alias("id"))
+    starts = listed.selectExpr("id AS origin_id", "id", "0 AS hops", "string(NULL) AS via")
+    if not origins:
+        return starts
+    found = graph.with_ids(_search(graph, origins))
+    return starts.unionByName(graph.with_ids(found, "finder", "via"))
+
+
+def _search(graph: NumberedGraph, origins: Sequence[str]) -> DataFrame:
+    """``(origin_id, vertex, hops, finder)``, breadth first from all origins in the same steps.
 
-    def arc(start: str, end: str):
-        return F.struct(F.col(start).alias("via"), F.col(end).alias("id"))
+    Per origin, a vertex has an ``age``, the steps since it was found, and the ``finder``. In an
+    undirected graph a step can only lead back into the last two levels, so after every save the
+    search forgets the vertices that lie further behind.
+    """
+    ages = {f"age_{n}": origin for n, origin in enumerate(origins)}
+    youngest = F.least(*ages, F.lit(None))
+    is_news = is_own() | (youngest == 0)
+    update = [column for age in ages for column in _one_step_on(age)]
 
-    arcs = edges.select(F.inline(F.array(arc("src", "dst"), arc("dst", "src"))))
-    start = origins.select(
-        F.col("id").alias("origin_id"),
-        "id",
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("via"),
+    state = graph.vertices.where(F.col("id").isin(*origins)).select(
+        "vertex",
+        *(F.when(F.col("id") == origin, 0).alias(age) for age, origin in ages.items()),
+        *(F.lit(None).cast("long").alias(f"{age}_finder") for age in ages),
     )
-    levels = [save(start)]
-    for hops in count(1) if max_hops is None else range(1, max_hops + 1):
-        if levels[-1].count == 0:
-            break
-        frontier = levels[-1].rows.select("origin_id", F.col("id").alias("via"))
-        behind = reduce(DataFrame.union, (level.rows for level in levels[-2:]))
-        reached = (
-            arcs.join(frontier, "via")
-            .groupBy("origin_id", "id")
-            .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
-        )
-        levels.append(save(reached.join(behind, ["origin_id", "id"], "left_anti")))
-    reader = edges.sparkSession.read.schema(start.schema)
-    return reader.parquet(*(level.place.path for level in levels))
+    stretches = []
+    with Adjacency(graph) as arcs:
+        for steps in count(_STEPS_PER_SAVE, _STEPS_PER_SAVE):
+            for _ in range(_STEPS_PER_SAVE):
+                state = arcs.send(state).where(is_news).groupBy("vertex").agg(*update)
+            saved = arcs.keep(state.withColumn("steps", F.lit(steps)), youngest=F.min(youngest))
+            stretches.append(saved.place.path)
+            if saved.measures["youngest"] != 0:
+                break
+            state = saved.rows.where(youngest <= 1)
+
+    per_origin = (value for age in ages for value in (F.lit(ages[age]), age, f"{age}_finder"))
+    sightings = F.stack(F.lit(len(ages)), *per_origin).alias("origin_id", "age", "finder")
+    return (
+        state.sparkSession.read.schema(saved.rows.schema)
+        .parquet(*stretches)
+        .select("vertex", "steps", sightings)
+        .where(F.col("age") < _STEPS_PER_SAVE)
+        .selectExpr("origin_id", "vertex", "steps - age AS hops", "finder")
+    )
+
+
+def _one_step_on(age: str) -> list[Column]:
+    """Aggregates: a found vertex grows older, and another is found by its least fresh neighbour."""
+    finder = F.min(F.when(F.col(age) == 0, F.col("sender")))
+    return [
+        F.coalesce(own(age) + 1, F.when(finder.isNotNull(), 0)).alias(age),
+        F.when(own(age).isNull(), finder).otherwise(own(f"{age}_finder")).alias(f"{age}_finder"),
+    ]
 
 
 def neighbourhoods(edges: DataFrame, foci: DataFrame, radius: int = 2) -> DataFrame:
-    """Per focus, every edge whose ends both lie within ``radius`` hops, and the hops of each end."""
-    near = shortest_paths(edges, foci, radius).select("origin_id", "id", "hops")
+    """Per focus, every edge whose ends both lie within ``radius`` hops, and the hops of each end.
+
+    A few hops touch too little of the graph to repay laying it out. ``edges`` should come from
+    files, which lets adaptive execution split the joins on a hub.
+    """
+    arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, neighbour)")
+    near = save(foci.selectExpr("id AS focus_id", "id", "0 AS hops")).rows
+    for hops in range(radius):
+        frontier = near.where(F.col("hops") == hops)
+        reached = arcs.join(frontier, "id").selectExpr("focus_id", "neighbour", "hops + 1")
+        nearest = near.union(reached).groupBy("focus_id", "id").agg(F.min("hops").alias("hops"))
+        near = save(nearest).rows
     return (
         edges.join(near.toDF("focus_id", "dst", "dst_hops"), "dst")
         .join(near.toDF("focus_id", "src", "src_hops"), ["focus_id", "src"])
@@ -56,29 +96,21 @@ def neighbourhoods(edges: DataFrame, foci: DataFrame, radius: int = 2) -> DataFr
     )
 
 
-def hop_reach(edges: DataFrame, max_hops: int = 3, precision: int = 10) -> DataFrame:
+def hop_reach(graph: NumberedGraph, max_hops: int = 3, precision: int = 10) -> DataFrame:
     """How many ids lie within 1, 2, ... hops of each id, itself included. Only 1 hop is exact.
 
     As in HyperANF (Boldi, Rosa and Vigna, 2011), a vertex merges its neighbours' sketches, so the
     audience of a hub is never copied to each of its members.
     """
-    with Adjacency(edges) as graph:
-        closest = graph.send(graph.vertices.select("id")).select("id", "sender")
-        level = save(
-            graph.gather(closest)
-            .groupBy("id")
-            .agg(distinct_sketch("sender", precision).alias("sketch"), F.count("*").alias("reach"))
-        ).rows
-        reach = level.select("id", F.col("reach").alias("reach_1"))
+    first = [F.hll_sketch_agg("item", precision).alias("sketch"), F.count("*").alias("reach_1")]
+    merged, reaches = F.hll_union_agg("sketch"), ["reach_1"]
+    with Adjacency(graph) as arcs:
+        items = graph.vertices.select("vertex", F.xxhash64("id").alias("item"))
+        state = arcs.gather(arcs.send(items)).groupBy("vertex").agg(*first)
         for hops in range(2, max_hops + 1):
-            merged = (
-                graph.send(level.select("id", "sketch"))
-                .groupBy("id")
-                .agg(F.hll_union_agg("sketch").alias("sketch"))
-                .withColumn("reach", F.hll_sketch_estimate("sketch"))
-            )
-            level = save(merged.drop("sketch") if hops == max_hops else merged).rows
-            never_less = F.greatest("reach", f"reach_{hops - 1}")
-            reach = reach.join(level.select("id", "reach"), "id")
-            reach = reach.withColumn(f"reach_{hops}", never_less).drop("reach")
-    return reach
+            never_less = F.greatest(F.hll_sketch_estimate(merged), own(reaches[-1]))
+            known = [own(name).alias(name) for name in reaches]
+            reaches.append(f"reach_{hops}")
+            received = arcs.send(state).groupBy("vertex")
+            state = received.agg(merged.alias("sketch"), *known, never_less.alias(reaches[-1]))
+        return graph.with_ids(arcs.keep(state.drop("sketch")).rows)

@@ -1,4 +1,4 @@
-"""Influence scores. Each function takes distinct edges; several edges on one pair add up."""
+"""Influence scores. Several edges on one pair add up."""
 
 from collections.abc import Iterator
 from itertools import islice
@@ -6,10 +6,11 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmesh.algorithms.adjacency import Adjacency, own, weight
+from marketmesh.algorithms.adjacency import Adjacency, is_own, own, weight
+from marketmesh.algorithms.numbering import NumberedGraph
 
 DAMPING = 0.85
-_STEPS_PER_SAVE = 7
+_STEPS_PER_SAVE = 5
 
 
 def _inflow(damping: float) -> Column:
@@ -26,7 +27,7 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield factor
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
+def pagerank(graph: NumberedGraph, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
     """``(id, degree, score)``, walking edges both ways, with each score within ``tolerance``.
 
     An undirected walk has real eigenvalues, so Chebyshev acceleration applies and needs about a
@@ -36,69 +37,78 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.01
     puts every score off by at most that share. A further residual of ``r`` per degree puts each
     score per degree off by at most ``r / (1 - damping)``. Each part gets half the tolerance.
     """
-    with Adjacency(edges) as graph:
-        if graph.vertex_count == 0:
-            return graph.vertices.select("id", "degree", F.lit(0.0).alias("score"))
-        teleport = (1 - damping) / graph.vertex_count
-        start = teleport + damping * F.col("degree") / graph.edge_ends
-        state = graph.vertices.withColumns({"score": start, "previous": start})
-
-        target = teleport + _inflow(damping)
-        overshoot, previous = target - own("previous"), own("previous")
-        carried = [
-            own("degree").alias("degree"),
-            own("score").alias("previous"),
-            F.abs(target - own("score")).alias("residual"),
-        ]
-        allowance = tolerance / (1 + tolerance) / 2
-        factors = _chebyshev_weights(damping)
+    if graph.vertex_count == 0:
+        return graph.vertices.select("id", "degree", F.lit(0.0).alias("score"))
+    teleport = (1 - damping) / graph.vertex_count
+    start = teleport + damping * F.col("degree") / (2 * graph.edge_count)
+    state = graph.vertices.select("vertex", "degree", start.alias("score"), start.alias("previous"))
+
+    target = teleport + _inflow(damping)
+    # Both are read from an array, which Spark passes to compiled code instead of writing it there.
+    blend = F.col("factor")[0] * F.col("target") + F.col("factor")[1] * F.col("older")
+    received = [
+        target.alias("target"),
+        own("degree").alias("degree"),
+        own("score").alias("previous"),
+        own("previous").alias("older"),
+    ]
+    allowance = tolerance / (1 + tolerance) / 2
+    residual = F.abs(F.col("target") - F.col("previous"))
+    factors = _chebyshev_weights(damping)
+    with Adjacency(graph) as arcs:
         while True:
             for factor in islice(factors, _STEPS_PER_SAVE):
-                score = (previous + factor * overshoot).alias("score")
-                state = graph.send(state).groupBy("id").agg(score, *carried)
-            saved = graph.advance(
+                state = arcs.send(state).groupBy("vertex").agg(*received)
+                state = state.withColumn("factor", F.lit([factor, 1 - factor]))
+                state = state.select("vertex", "degree", "target", "previous", blend.alias("score"))
+            saved = arcs.advance(
                 state,
-                excess=F.max((F.col("residual") - allowance * teleport) / F.col("degree")),
+                excess=F.max((residual - allowance * teleport) / F.col("degree")),
                 lowest=F.min(F.col("previous") / F.col("degree")),
             )
             state = saved.rows
             if saved.measures["excess"] <= (1 - damping) * allowance * saved.measures["lowest"]:
-                return state.select("id", "degree", F.col("previous").alias("score"))
+                return graph.with_ids(state.selectExpr("vertex", "degree", "previous AS score"))
 
 
 def personalized_pagerank(
-    edges: DataFrame, origin: str | None, steps: int = 10, damping: float = DAMPING
+    graph: NumberedGraph, origin: str | None, steps: int = 10, damping: float = DAMPING
 ) -> DataFrame:
     """``(id, origin_id, score)`` of the ids that a walk restarting at ``origin`` has reached."""
-    origin_id = F.lit(origin).cast("string")
+    origin_id = F.lit(origin).cast("string").alias("origin_id")
     at_origin = F.col("id").eqNullSafe(origin_id).cast("double")
-    score = _inflow(damping) + (1 - damping) * at_origin
-    update = [own("degree").alias("degree"), score.alias("score")]
-    with Adjacency(edges) as graph:
-        state = graph.vertices.withColumn("score", at_origin)
+    score = _inflow(damping) + (1 - damping) * own("at_origin")
+    update = [own("degree").alias("degree"), own("at_origin").alias("at_origin")]
+    has_score = F.col("score") > 0
+    state = graph.vertices.withColumns({"score": at_origin, "at_origin": at_origin})
+    with Adjacency(graph) as arcs:
         for step in range(1, steps + 1):
-            state = graph.send(state).groupBy("id").agg(*update)
+            messages = arcs.send(state).where(has_score | is_own())
+            state = messages.groupBy("vertex").agg(score.alias("score"), *update)
             if step % _STEPS_PER_SAVE == 0 or step == steps:
-                state = graph.advance(state).rows
-    return state.where(F.col("score") > 0).select("id", origin_id.alias("origin_id"), "score")
+                state = arcs.advance(state).rows
+    return graph.with_ids(state.where(has_score).select("vertex", origin_id, "score"))
 
 
-def hubs_and_authorities(edges: DataFrame, steps: int = 10) -> DataFrame:
+def hubs_and_authorities(graph: NumberedGraph, steps: int = 10) -> DataFrame:
     """``(id, hub, authority)`` by Kleinberg's HITS on the directed edges. Each column sums to 1.
 
     The updates are linear, so scaling can wait until the state is saved and costs no extra job.
+    Until the last step, a vertex has a row only for the score that its edges give it.
     """
     authority = F.sum(F.col("forward") * F.col("hub")).alias("authority")
     hub = F.sum(F.col("backward") * F.col("authority")).alias("hub")
-    with Adjacency(edges) as graph:
-        state = graph.vertices.select("id", F.lit(1.0).alias("hub"), F.lit(0.0).alias("authority"))
+    state = graph.vertices.selectExpr("vertex", "1D AS hub", "0D AS authority")
+    with Adjacency(graph) as arcs:
         for step in range(1, steps + 1):
-            pointed_at = graph.send(state, along="forward").groupBy("id").agg(authority)
-            pointing = graph.send(pointed_at, along="backward").groupBy("id")
-            state = pointing.agg(hub, own("authority").alias("authority"))
-            if step % (_STEPS_PER_SAVE // 2 + 1) == 0 or step == steps:
-                saved = graph.advance(state, hub=F.sum("hub"), authority=F.sum("authority"))
-                state = saved.rows.withColumns(
-                    {name: F.col(name) / (saved.measures[name] or 1) for name in ("hub", "authority")}
-                )
-    return state
+            stays = is_own() if step == steps else F.lit(False)
+            pointed_at = arcs.send(state).where((F.col("forward") > 0) | stays)
+            state = pointed_at.groupBy("vertex").agg(authority)
+            pointing = arcs.send(state).where((F.col("backward") > 0) | stays)
+            state = pointing.groupBy("vertex").agg(hub, own("authority").alias("authority"))
+            if step % _STEPS_PER_SAVE == 0 or step == steps:
+                totals = {name: F.sum(name) for name in ("hub", "authority")}
+                saved = arcs.advance(state, **totals)
+                scaled = {name: F.col(name) / (saved.measures[name] or 1) for name in totals}
+                state = saved.rows.withColumns(scaled)
+    return graph.with_ids(state)

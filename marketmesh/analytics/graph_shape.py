@@ -7,13 +7,12 @@ from marketmesh.functions.events import all_present
 from marketmesh.functions.time import HOUR, period_number, period_start, utc_date
 from marketmesh.operators.graph import (
     EDGE,
+    MENTION,
     edge_mentions,
-    graph_edges,
+    event_degrees,
     graph_mentions,
-    graph_vertices,
+    graph_rows,
     is_edge,
-    vertex_mentions,
-    with_degrees,
 )
 from marketmesh.operators.ordering import top_per_group
 from marketmesh.schema import ROLES, WINDOW_SECONDS
@@ -38,7 +37,7 @@ def degree_distribution(events: DataFrame) -> DataFrame:
 
     The window runs over the histogram. A graph of m edges has at most about 2 * sqrt(m) degrees.
     """
-    vertices = with_degrees(graph_vertices(events), graph_edges(events))
+    vertices = event_degrees(events)
     histogram = vertices.groupBy("type", "degree").agg(F.count("*").alias("vertex_count"))
     of_type = Window.partitionBy("type")
     at_least = F.sum("vertex_count").over(of_type.orderBy(F.desc("degree")))
@@ -48,9 +47,9 @@ def degree_distribution(events: DataFrame) -> DataFrame:
 def daily_growth(events: DataFrame) -> DataFrame:
     """Per event date, the vertices and edges first seen that day and the graph's size so far."""
     dated = events.where(all_present("event_time")).withColumn("event_date", utc_date("event_time"))
-    births = (
+    births = graph_rows(
         graph_mentions(dated, "event_date")
-        .groupBy("kind", "id", "type", *EDGE)
+        .groupBy(*MENTION)
         .agg(F.min("event_date").alias("event_date"))
     )
     per_day = (
@@ -74,12 +73,8 @@ def daily_growth(events: DataFrame) -> DataFrame:
 
 def hourly_leaders(events: DataFrame, size: int = 10) -> DataFrame:
     """The vertices of highest degree per type in the graph of each hour's own events."""
-    hour = period_start("event_time", HOUR).alias("hour_start")
     dated = events.where(all_present("event_time"))
-    vertices = with_degrees(
-        vertex_mentions(dated, hour).distinct(),
-        edge_mentions(dated, hour).distinct(),
-        within=["hour_start"],
-    )
+    hourly = dated.withColumn("hour_start", period_start("event_time", HOUR))
+    vertices = event_degrees(hourly, within=["hour_start"])
     leaders = top_per_group(vertices, ["hour_start", "type"], [F.desc("degree"), "id"], size)
     return leaders.select("hour_start", "type", "rank", "id", "degree")

@@ -12,9 +12,8 @@ from marketmesh.operators.graph import (
     GRAPH,
     VERTEX,
     as_graph,
-    build_graph,
     edge_ends,
-    graph_difference,
+    graph_additions,
     graph_edges,
     graph_vertices,
     is_edge,
@@ -62,7 +61,7 @@ def merge_events(events: DataFrame, stored: StoredGraph, additions: GraphTable)
     """Commit to ``additions``, as one further batch, what neither it nor the stored graph holds."""
     known = stored.rows().select(*GRAPH).unionByName(additions.read())
     batch_id = max(stored.next_batch_id(), additions.latest().batch_id + 1)
-    additions.append(graph_difference(build_graph(events), known), batch_id)
+    additions.append(graph_additions(events, known), batch_id)
 
 
 def counts_by_version(stored: StoredGraph) -> DataFrame:

@@ -1,31 +1,27 @@
 """Vertex vectors by random projection of the graph's walk matrix (FastRP; Chen et al., 2019)."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.algorithms.adjacency import Adjacency, is_own, weight
+from marketmesh.algorithms.numbering import NumberedGraph
 
 _HASH_BITS = 64
 
 
-def _random_sign(axis: int, seed: int) -> Column:
+def _random_sign(axis: int, seed: int) -> str:
     word, bit = divmod(axis, _HASH_BITS)
-    return F.expr(f"getbit(xxhash64({seed:d}, {word}, id), {bit}) * 2D - 1")
+    return f"(getbit(xxhash64({seed:d}, {word}, id), {bit}) * 2D - 1)"
 
 
-def _unit_length(vector: Column) -> Column:
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, value: total + value * value,
-        lambda total: F.transform(
-            vector, lambda value: F.when(total > 0, value / F.sqrt(total)).otherwise(0.0)
-        ),
-    )
+def _vector(values: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'float({value})' for value in values)})")
 
 
 def embed_vertices(
-    vertices: DataFrame, edges: DataFrame, dimensions: int = 32, steps: int = 4, seed: int = 0
+    vertices: DataFrame, graph: NumberedGraph, dimensions: int = 32, steps: int = 4, seed: int = 0
 ) -> DataFrame:
     """``(id, type, embedding)``: unit vectors whose dot product is high for vertices close by.
 
@@ -33,17 +29,19 @@ def embed_vertices(
     not drown out the rest, and then repeatedly takes the mean over itself and its neighbours. A
     vertex without edges keeps its random direction. No model has to fit in one machine's memory.
     """
-    axes = {f"axis_{axis}": _random_sign(axis, seed) for axis in range(dimensions)}
+    signs = {f"axis_{axis}": _random_sign(axis, seed) for axis in range(dimensions)}
+    start = (f"{sign} / sqrt(degree) AS {name}" for name, sign in signs.items())
+    means = [F.expr(f"sum(share * {name}) / sum(share) AS {name}") for name in signs]
     share = weight() + is_own().cast("int")
-    with Adjacency(edges) as graph:
-        start = (sign / F.sqrt("degree") for sign in axes.values())
-        state = graph.vertices.select("id", *start).toDF("id", *axes)
-        means = [F.expr(f"sum(share * {name}) / sum(share) AS {name}") for name in axes]
+    state = graph.vertices.selectExpr("vertex", *start)
+    with Adjacency(graph) as arcs:
         for _ in range(steps):
-            state = graph.send(state).withColumn("share", share).groupBy("id").agg(*means)
-        learned = graph.advance(state.select("id", F.array(*axes).alias("vector"))).rows
-    return (
-        vertices.join(learned, "id", "left")
-        .withColumn("vector", F.coalesce("vector", F.array(*axes.values())))
-        .select("id", "type", _unit_length(F.col("vector")).cast("array<float>").alias("embedding"))
-    )
+            state = arcs.send(state).withColumn("share", share).groupBy("vertex").agg(*means)
+        state = arcs.keep(state).rows
+    length = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in signs)))
+    scaled = _vector(f"{name} / length" for name in signs).alias("embedding")
+    directed = state.withColumn("length", length).where("length > 0")
+    learned = graph.with_ids(directed.select("vertex", scaled))
+    at_random = _vector(f"{sign} / sqrt({dimensions:d})" for sign in signs.values())
+    embedding = F.coalesce("embedding", at_random).alias("embedding")
+    return vertices.join(learned, "id", "left").select("id", "type", embedding)

@@ -19,8 +19,11 @@ GRAPH = ("kind", *VERTEX, *EDGE)
 GRAPH_SCHEMA = ", ".join(f"{name} string" for name in GRAPH)
 GRAPH_INPUT = (*ROLES.values(), "action_type")
 
-_INTERACTION = {"kind": "'edge'", "src": "user_id", "dst": "product_id", "action": "action_type"}
-_OFFER = {"kind": "'edge'", "src": "seller_id", "dst": "product_id", "action": f"'{OFFER}'"}
+# A mention of either kind: an edge as it is, or a vertex as its id, null and its type.
+MENTION = ("first", "second", "tag")
+
+_INTERACTION = ("user_id", "product_id", "action_type")
+_OFFER = ("seller_id", "product_id", f"'{OFFER}'")
 
 
 def is_vertex() -> Column:
@@ -31,29 +34,17 @@ def is_edge() -> Column:
     return F.col("kind") == "edge"
 
 
-def _vertex(role: str) -> dict[str, str]:
-    return {"kind": "'vertex'", "id": ROLES[role], "type": f"'{role}'"}
-
-
 def _unfold(
     events: DataFrame,
-    parts: Sequence[dict[str, str]],
+    parts: Sequence[Sequence[str]],
     columns: Sequence[str],
     carry: Sequence[Column | str],
 ) -> DataFrame:
-    """One row per event and part, from a single scan. A part maps columns to SQL expressions."""
-    values = ", ".join(part.get(name, "NULL") for part in parts for name in columns)
+    """One row per event and part, from a single scan. A part has one SQL expression per column."""
+    values = ", ".join(value for part in parts for value in part)
     return events.select(*carry, F.expr(f"stack({len(parts)}, {values})").alias(*columns))
 
 
-def vertex_mentions(
-    events: DataFrame, *carry: Column | str, roles: Sequence[str] = tuple(ROLES)
-) -> DataFrame:
-    """``(id, type)`` for each non-null id of each event."""
-    mentions = _unfold(events, [_vertex(role) for role in roles], ("id", "type"), carry)
-    return mentions.where(all_present("id"))
-
-
 def edge_mentions(events: DataFrame, *carry: Column | str) -> DataFrame:
     """The user's edge and the seller's edge of each event. An edge with a null is skipped."""
     return _unfold(events, [_INTERACTION, _OFFER], EDGE, carry).where(all_present(*EDGE))
@@ -70,16 +61,28 @@ def offer_edges(events: DataFrame) -> DataFrame:
 
 
 def graph_mentions(events: DataFrame, *carry: Column | str) -> DataFrame:
-    """Vertex and edge mentions in one table. Labels are left out, since they repeat the ids."""
-    parts = [*(_vertex(role) for role in ROLES), _INTERACTION, _OFFER]
-    mentions = _unfold(events, parts, ("kind", "id", "type", *EDGE), carry)
-    return mentions.where(all_present("id") | all_present(*EDGE))
+    """Vertex and edge mentions in one table, kept narrow for shuffles and streaming state."""
+    vertices = [(column, "NULL", f"'{role}'") for role, column in ROLES.items()]
+    edges = [(src, dst, f"nvl2({dst}, {tag}, NULL)") for src, dst, tag in (_INTERACTION, _OFFER)]
+    return _unfold(events, vertices + edges, MENTION, carry).where(all_present("first", "tag"))
+
+
+def graph_rows(mentions: DataFrame) -> DataFrame:
+    """Mentions with the columns of a graph. Further columns are kept."""
+    vertex = zip(VERTEX, ("first", "first", "tag"))
+    return mentions.selectExpr(
+        "nvl2(second, 'edge', 'vertex') AS kind",
+        *(f"nvl2(second, NULL, {value}) AS {name}" for name, value in vertex),
+        *(f"nvl2(second, {value}, NULL) AS {name}" for name, value in zip(EDGE, MENTION)),
+        *(name for name in mentions.columns if name not in MENTION),
+    )
 
 
 def graph_vertices(events: DataFrame, roles: Sequence[str] = tuple(ROLES)) -> DataFrame:
     """Distinct vertices of the given types. An id that plays two roles is two vertices."""
-    distinct = vertex_mentions(events, roles=roles).distinct()
-    return distinct.withColumn("label", F.col("id")).select(*VERTEX)
+    parts = [(ROLES[role], f"'{role}'") for role in roles]
+    mentions = _unfold(events, parts, ("id", "type"), ()).where(all_present("id"))
+    return mentions.distinct().withColumn("label", F.col("id")).select(*VERTEX)
 
 
 def graph_edges(events: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def graph_edges(events: DataFrame) -> DataFrame:
 
 def build_graph(events: DataFrame) -> DataFrame:
     """The graph of the events, in one scan and one shuffle."""
-    return graph_mentions(events).distinct().withColumn("label", F.col("id")).select(*GRAPH)
+    return graph_rows(graph_mentions(events).distinct())
 
 
 def as_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -113,16 +116,18 @@ def graph_union(graph: DataFrame, other: DataFrame) -> DataFrame:
     return graph.unionByName(other).distinct()
 
 
-def graph_difference(graph: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows of ``graph`` that ``known`` lacks. Either may hold repeats.
+def graph_additions(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The part of the events' graph that a ``known`` graph, which may hold repeats, lacks.
 
     One aggregate does it, so copies are combined before the only shuffle.
     """
-    flagged = graph.select(*GRAPH, F.lit(False).alias("is_known")).union(
-        known.select(*GRAPH, F.lit(True))
+    # Events label a vertex with its id, so one with another label cannot match.
+    old = known.where("label <=> id").selectExpr(
+        "coalesce(src, id)", "dst", "coalesce(action, type)", "true"
     )
-    distinct = flagged.groupBy(*GRAPH).agg(F.bool_or("is_known").alias("is_known"))
-    return distinct.where(~F.col("is_known")).drop("is_known")
+    flagged = graph_mentions(events).withColumn("is_known", F.lit(False)).union(old)
+    distinct = flagged.groupBy(*MENTION).agg(F.bool_or("is_known").alias("is_known"))
+    return graph_rows(distinct.where("NOT is_known").drop("is_known"))
 
 
 def graph_size() -> dict[str, Column]:
@@ -134,6 +139,11 @@ def graph_counts(graph: DataFrame) -> DataFrame:
     return graph.agg(*(count.alias(name) for name, count in graph_size().items()))
 
 
+def graph_links(graph: DataFrame) -> DataFrame:
+    """Distinct ``(src, dst)`` of the edges, and every vertex as a link to itself."""
+    return graph.selectExpr("coalesce(src, id) AS src", "coalesce(dst, id) AS dst").distinct()
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Each pair of different, linked ids once, as ``src < dst``."""
     pairs = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -145,14 +155,14 @@ def edge_ends(edges: DataFrame, *carry: Column | str) -> DataFrame:
     return edges.select(*carry, F.posexplode(F.array("src", "dst")).alias("end", "id"))
 
 
-def vertex_degrees(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def vertex_degrees(edges: DataFrame) -> DataFrame:
     """``in_degree``, ``out_degree`` and ``degree`` of each id with an edge. A self-loop adds 2.
 
     Degrees are counted per task before the shuffle, so a hub costs no more than any other id.
     """
     return (
-        edge_ends(edges, *within)
-        .groupBy(*within, "id")
+        edge_ends(edges)
+        .groupBy("id")
         .agg(
             F.count_if(F.col("end") == 1).alias("in_degree"),
             F.count_if(F.col("end") == 0).alias("out_degree"),
@@ -161,13 +171,30 @@ def vertex_degrees(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_degrees(vertices: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Vertices with the degrees of their id, which are 0 for a vertex without edges."""
-    joined = vertices.join(vertex_degrees(edges, within), [*within, "id"], "left")
+    joined = vertices.join(vertex_degrees(edges), "id", "left")
     return joined.fillna(0, ["in_degree", "out_degree", "degree"])
 
 
-def leading_sellers(events: DataFrame, edges: DataFrame, count: int) -> DataFrame:
-    """``(id, degree)`` of the ``count`` sellers of highest degree. Ties go to the smaller id."""
-    sellers = with_degrees(graph_vertices(events, ["seller"]), edges)
-    return sellers.orderBy(F.desc("degree"), "id").limit(count).select("id", "degree")
+def event_degrees(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The vertices of the events with their ``degree``, from one scan and without a join.
+
+    ``within`` names columns whose every value has a graph of its own.
+    """
+    parts = [("first", "nvl2(second, NULL, tag)"), ("second", "NULL")]
+    ends = _unfold(graph_mentions(events, *within).distinct(), parts, ("id", "role"), within)
+    played = (F.when(F.bool_or(F.col("role") == role), role) for role in ROLES)
+    return (
+        ends.where(all_present("id"))
+        .groupBy(*within, "id")
+        .agg(F.array(*played).alias("roles"), F.count_if(F.isnull("role")).alias("degree"))
+        .selectExpr(*within, "id", "id AS label", "explode(roles) AS type", "degree")
+        .where(all_present("type"))
+    )
+
+
+def leading_sellers(events: DataFrame, degrees: DataFrame, count: int) -> DataFrame:
+    """The ``id`` of the ``count`` sellers of highest ``degree``. Ties go to the smaller id."""
+    sellers = graph_vertices(events, ["seller"]).join(degrees, "id", "left")
+    return sellers.orderBy(F.desc_nulls_last("degree"), "id").limit(count).select("id")

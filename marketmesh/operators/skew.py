@@ -20,19 +20,26 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_PIECE = 100
 
 
+def heaviest(sizes: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """The keys of the greatest ``size`` over ``piece_rows``, and how many ``_pieces`` each needs.
+
+    There are at most ``MAX_HOT_KEYS``, which makes them safe to broadcast. A key that misses the
+    list is handled whole; it holds no more than about a ``MAX_HOT_KEYS``-th of the rows.
+    """
+    ranked = sizes.where(F.col("size") > piece_rows).orderBy(F.desc("size"), *keys)
+    pieces = F.expr(f"int(least(ceil(size / {piece_rows}), {MAX_PIECES})) AS _pieces")
+    return ranked.limit(MAX_HOT_KEYS).select(*keys, pieces)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
-    """The heaviest keys with over ``piece_rows`` rows, and how many ``_pieces`` to cut each into.
+    """The ``heaviest`` keys of the rows.
 
-    Sizes are estimated from a repeatable sample; they steer the layout and never the result. There
-    are at most ``MAX_HOT_KEYS``, which makes them safe to broadcast. A key that misses the list is
-    handled whole; it holds no more than about a ``MAX_HOT_KEYS``-th of the rows.
+    Sizes are estimated from a repeatable sample; they steer the layout and never the result.
     """
     one_in = max(1, piece_rows // _SAMPLED_ROWS_PER_PIECE)
     sample = rows.where(F.hash(*rows.columns) % one_in == 0)
-    sizes = sample.groupBy(*keys).agg((F.count("*") * one_in).alias("_rows"))
-    heaviest = sizes.where(F.col("_rows") > piece_rows).orderBy(F.desc("_rows"), *keys)
-    pieces = F.least(F.ceil(F.col("_rows") / piece_rows), F.lit(MAX_PIECES)).cast("int")
-    return heaviest.limit(MAX_HOT_KEYS).select(*keys, pieces.alias("_pieces"))
+    sizes = sample.groupBy(*keys).agg((F.count("*") * one_in).alias("size"))
+    return heaviest(sizes, keys, piece_rows)
 
 
 def scatter(
@@ -55,10 +62,18 @@ def replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str], piece: str)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner, left, semi or anti join of skewed ``rows`` to a ``lookup`` with few rows per key."""
-    hot = hot_keys(rows, keys, PIECE_ROWS)
+    """Inner, left, semi or anti join of skewed ``rows`` to a ``lookup`` with few rows per key.
+
+    ``hot`` spares the search for hot keys where they are known.
+    """
+    if hot is None:
+        hot = hot_keys(rows, keys, PIECE_ROWS)
     left, right = scatter(rows, hot, keys, "_piece"), replicate(lookup, hot, keys, "_piece")
     return left.join(right, [*keys, "_piece"], how).drop("_piece")
 

@@ -3,57 +3,68 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmesh.algorithms import communities, components, cores, paths, ranking
-from marketmesh.operators.graph import edge_mentions, graph_edges, leading_sellers, vertex_mentions
+from marketmesh.algorithms.numbering import NumberedGraph
+from marketmesh.operators.graph import (
+    edge_mentions,
+    graph_edges,
+    graph_links,
+    graph_mentions,
+    graph_rows,
+    leading_sellers,
+)
 from marketmesh.sources.stored_graph import StoredGraph
 from marketmesh.sources.tables import read_events
-from marketmesh.storage.scratch import save, scratch_folder
+from marketmesh.storage.scratch import scratch_folder
 
 
-def _saved_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save(graph_edges(read_events(spark, data_dir)).select("src", "dst")).rows
+def _graph(spark: SparkSession, data_dir: str) -> NumberedGraph:
+    return NumberedGraph.of(graph_edges(read_events(spark, data_dir)))
+
+
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_links(graph_rows(graph_mentions(read_events(spark, data_dir))))
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the graph into its connected groups, separating the main market from its islands."""
-    events = read_events(spark, data_dir)
-    return components.connected_components(vertex_mentions(events), graph_edges(events))
+    return components.connected_components(_links(spark, data_dir))
 
 
 def incremental_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the groups of the stored graph, update them with the archive, and show which merged."""
-    stored, events = StoredGraph.load(spark, data_dir), read_events(spark, data_dir)
     table = components.ComponentTable(spark, scratch_folder(spark, "components"))
-    table.build(stored.vertex_rows(), stored.edges())
-    table.update(vertex_mentions(events), graph_edges(events))
+    table.build(graph_links(StoredGraph.load(spark, data_dir).rows()))
+    table.update(_links(spark, data_dir))
     return table.merges()
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank users, products and sellers by influence, each score within 1% of the exact one."""
-    return ranking.pagerank(_saved_edges(spark, data_dir))
+    return ranking.pagerank(_graph(spark, data_dir))
 
 
 def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how close everything is to the best-connected seller, to find its likely audience."""
-    edges = _saved_edges(spark, data_dir)
-    leader = leading_sellers(read_events(spark, data_dir), edges, 1).first()
-    return ranking.personalized_pagerank(edges, None if leader is None else leader["id"])
+    graph = _graph(spark, data_dir)
+    leader = leading_sellers(read_events(spark, data_dir), graph.vertices, 1).first()
+    return ranking.personalized_pagerank(graph, None if leader is None else leader["id"])
 
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score products by who points at them, and users and sellers by what they point at."""
-    return ranking.hubs_and_authorities(_saved_edges(spark, data_dir))
+    return ranking.hubs_and_authorities(_graph(spark, data_dir))
 
 
 def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the graph into communities whose members mostly interact with each other."""
-    return communities.communities(_saved_edges(spark, data_dir))
+    return communities.communities(_graph(spark, data_dir))
 
 
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find shortest paths from the three best-connected sellers to everything they can reach."""
-    edges = _saved_edges(spark, data_dir)
-    return paths.shortest_paths(edges, leading_sellers(read_events(spark, data_dir), edges, 3))
+    graph = _graph(spark, data_dir)
+    leaders = leading_sellers(read_events(spark, data_dir), graph.vertices, 3).collect()
+    return paths.shortest_paths(graph, [leader["id"] for leader in leaders])
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +74,4 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids within one hop of each id, and estimate those within two and three."""
-    return paths.hop_reach(_saved_edges(spark, data_dir))
+    return paths.hop_reach(_graph(spark, data_dir))

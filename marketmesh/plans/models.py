@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.models import propensity, segments
 from marketmesh.models.anomalies import score_accounts
 from marketmesh.models.categories import infer_categories
@@ -14,7 +15,6 @@ from marketmesh.models.pricing import estimate_prices
 from marketmesh.models.recommendations import recommend
 from marketmesh.operators.graph import graph_edges, graph_vertices
 from marketmesh.sources.tables import read_events
-from marketmesh.storage.scratch import save
 
 CUTOFF = datetime(2026, 10, 24, tzinfo=timezone.utc)
 FORECAST_DAY = date(2026, 10, 25)
@@ -55,7 +55,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def vertex_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user, product and seller a short unit vector, for similarity search and models."""
     events = read_events(spark, data_dir)
-    return embed_vertices(graph_vertices(events), save(graph_edges(events)).rows)
+    return embed_vertices(graph_vertices(events), NumberedGraph.of(graph_edges(events)))
 
 
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from marketmesh.analytics import graph_store, viewer
 from marketmesh.operators.elements import element_json, flat_elements, flatten, nest
 from marketmesh.operators.graph import (
     as_graph,
+    event_degrees,
     graph_edges,
     graph_vertices,
     leading_sellers,
-    with_degrees,
+    vertex_degrees,
 )
 from marketmesh.plans import sql
 from marketmesh.sources.stored_graph import StoredGraph
@@ -25,8 +26,7 @@ SNAPSHOT_HELD_SINCE = datetime(2026, 10, 17, tzinfo=timezone.utc)
 
 
 def _elements_as_json(events: DataFrame, kind: str) -> DataFrame:
-    edges = graph_edges(events)
-    elements = flat_elements(as_graph(with_degrees(graph_vertices(events), edges), edges))
+    elements = flat_elements(as_graph(event_degrees(events), graph_edges(events)))
     return nest(elements.where(F.col("kind") == kind)).select(element_json().alias("element"))
 
 
@@ -100,7 +100,7 @@ def viewer_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the edges within two hops of each of the five best-connected sellers."""
     events = read_events(spark, data_dir)
     edges = save(graph_edges(events)).rows
-    return neighbourhoods(edges, leading_sellers(events, edges, 5))
+    return neighbourhoods(edges, leading_sellers(events, vertex_degrees(edges), 5))
 
 
 VIEWER_NEIGHBOURHOOD_SQL = f"""

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_changing_settings = RLock()
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with settings that suit the library. Any other session gives the same results."""
@@ -54,18 +57,22 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of the block, then put the previous ones back."""
-    previous = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply settings for the length of the block, then put the previous ones back.
+
+    Threads take turns, so that none restores what another has just set.
+    """
+    with _changing_settings:
+        previous = {key: spark.conf.get(key, None) for key in values}
+        try:
+            for key, value in values.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:

@@ -5,7 +5,6 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import ExitStack
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +37,6 @@ _LOCAL_CHECKPOINTS = {
 }
 
 _POLL_SECONDS = 0.02
-_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -94,7 +92,7 @@ class StreamJob(ABC):
         else:
             writer = writer.trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
         # A query takes its own copy of the session's settings as it starts.
-        with _starting, settings(self.spark, chosen):
+        with settings(self.spark, chosen):
             return writer.start()
 
 

@@ -11,7 +11,7 @@ from marketmesh.storage.tables import VersionedTable
 from marketmesh.streaming.job import STATE_ON_DISK, StreamJob
 
 # Spark refuses to aggregate an update-mode aggregate, whose rows may be emitted again or be late
-# for the second step. First sightings are emitted once and have no watermark, so neither applies.
+# for the second step. A first sighting is emitted once and has no watermark, so neither applies.
 AGGREGATES_SIGHTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
@@ -24,23 +24,26 @@ def delivery_date() -> Column:
     return utc_date("landed_at").alias("delivery_date")
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Emit each key in the batch that first brings it, with the least value of its other columns.
+def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each batch's distinct keys, with ``is_first`` and the least value of their other columns.
 
     Needs update mode. Streaming ``dropDuplicates`` would ship every copy of a hot key to one task;
-    an aggregate combines the copies before the shuffle. A key is new if all its rows so far carry
-    the same batch mark. There is no watermark, so a key is remembered however late it recurs.
+    an aggregate combines the copies before the shuffle. A sighting is the first if all rows of the
+    key carry the same batch mark. There is no watermark, so a key is remembered for ever.
     """
     least = [F.min(name).alias(name) for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_mark", batch_mark())
         .groupBy(*keys)
-        .agg((F.min("_mark") == F.max("_mark")).alias("_is_new"), *least)
-        .where("_is_new")
-        .drop("_is_new")
+        .agg((F.min("_mark") == F.max("_mark")).alias("is_first"), *least)
     )
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Emit each key only in the batch that first brings it, however late it recurs."""
+    return sightings(stream, keys).where("is_first").drop("is_first")
+
+
 class DropResendsJob(StreamJob):
     """Appends each distinct event once, with the date of the delivery that first held it."""
 

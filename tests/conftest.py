@@ -3,10 +3,21 @@ from pathlib import Path
 
 import pytest
 
+from marketmesh.algorithms import adjacency
 from marketmesh.operators import skew
 from marketmesh.session import session_builder
 from tests import made_up
 
+# Short runs never earn back the cost of the optimising compiler or of a concurrent collector.
+JVM_OPTIONS = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Short runs never earn back the cost of the optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with a half-hour offset and summer time, so that any reliance on UTC shows.
@@ -53,3 +63,5 @@ def tiny_pieces(monkeypatch):
     """Make keys of a few rows count as hot, so that small tests run the splitting code."""
     monkeypatch.setattr(skew, "PIECE_ROWS", 4)
     monkeypatch.setattr(skew, "TILE_ROWS", 2)
+    monkeypatch.setattr(adjacency, "HUB_SHARE", 0)
+    monkeypatch.setattr(adjacency, "MIN_PARTITION_ARCS", 1)

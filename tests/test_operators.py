@@ -56,7 +56,8 @@ def test_merging_overlapping_graphs_equals_building_from_all_events(spark, first
     left, right = (graph.build_graph(frame(spark, part)) for part in (first, first[:2] + second))
     whole = rows(graph.build_graph(frame(spark, first + second)))
     assert Counter(rows(graph.graph_union(left, right))) == Counter(whole)
-    assert Counter(rows(right) + rows(graph.graph_difference(left, right))) == Counter(whole)
+    additions = graph.graph_additions(frame(spark, first), right)
+    assert Counter(rows(right) + rows(additions)) == Counter(whole)
 
 
 @a_few_examples
