@@ -3,6 +3,8 @@
 import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -39,12 +41,32 @@ _MODULES = (
 )
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
+_READERS = {datetime: _instant, date: date.fromisoformat, int: int, float: float}
+
+
 @dataclass(frozen=True)
 class Query:
     run: Callable[..., DataFrame]
     summary: str
     sql: str | None
 
+    def defaults(self) -> dict[str, Any]:
+        """The query's optional parameters with their default values."""
+        parameters = inspect.signature(self.run).parameters.values()
+        return {p.name: p.default for p in parameters if p.default is not p.empty}
+
+    def read_option(self, name: str, text: str) -> Any:
+        """Text as the value of an optional parameter. A time without a zone is UTC."""
+        defaults = self.defaults()
+        if name not in defaults:
+            raise ValueError(f"unknown parameter {name!r}; this query takes {sorted(defaults)}")
+        return _READERS.get(type(defaults[name]), str)(text)
+
 
 def catalogue() -> dict[str, Query]:
     """Every public function of the plan modules, with the SQL that states its result, if any."""

@@ -1,15 +1,17 @@
 """Command line: run the live service, one streaming job or one query."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from marketmesh.catalogue import catalogue
-from marketmesh.operators.windows import document_files
+from marketmesh.operators.windows import document_entries, document_files
 from marketmesh.schema import LATENESS_SECONDS, TRIGGER_SECONDS, WINDOW_SECONDS
 from marketmesh.session import session_builder
 from marketmesh.sources.landing import watch_landing, watch_landing_files
+from marketmesh.sources.tables import read_events
 from marketmesh.storage.graphs import ViewerDocument
 from marketmesh.storage.metrics import export_files
 from marketmesh.streaming import graph, windows
@@ -49,7 +51,12 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = catalogue()[args.name].run(_session(), args.data_dir)
+    query = catalogue()[args.name]
+    try:
+        options = {name: query.read_option(name, text) for name, text in args.set}
+    except ValueError as error:
+        raise SystemExit(f"marketmesh query {args.name}: {error}") from None
+    result = query.run(_session(), args.data_dir, **options)
     if args.output is None:
         result.show(truncate=60)
     else:
@@ -79,6 +86,11 @@ def _stream(args: argparse.Namespace) -> None:
     job.result().show(truncate=60)
 
 
+def _repair_windows(args: argparse.Namespace) -> None:
+    job = windows.WindowMetricsJob(_session(), args.windows_dir)
+    job.metrics.upsert(document_entries(read_events(job.spark, args.data_dir), args.window_seconds))
+
+
 def _export_snapshot(args: argparse.Namespace) -> None:
     document = ViewerDocument(_session(), args.output_dir)
     document.publish(graph.GraphSnapshotJob(document.spark, args.graph_dir).snapshots.read())
@@ -118,6 +130,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalogue(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result as Parquet; else show some rows")
+    query.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="a parameter of the query, such as cutoff or output_dir",
+    )
 
     live = command("live", _live, "keep graph snapshots and window documents current", pacing)
     for folder in ("landing_dir", "graph_dir", "windows_dir"):
@@ -130,6 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_dir")
     stream.add_argument("job_dir")
 
+    repair = command(
+        "repair-windows", _repair_windows, "recount a stopped job's windows from the event archive"
+    )
+    repair.add_argument("data_dir")
+    repair.add_argument("windows_dir")
+    repair.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
+
     snapshot = command("export-snapshot", _export_snapshot, "write the live graph as viewer JSON")
     snapshot.add_argument("graph_dir")
     snapshot.add_argument("output_dir")
@@ -142,4 +169,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("marketmesh").setLevel(logging.INFO)
     args.action(args)

@@ -1,6 +1,7 @@
 """Ready-to-run queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query wires the tables of a data folder to the library's jobs. Those that write do so in a scratch
-folder and return what they read back. Where plain SQL can state a query's result, a ``*_SQL``
-constant beside it does so for DuckDB, and the tests compare the two.
+A query wires the tables of a data folder to the library's jobs. One that writes returns what it
+reads back; it writes to its ``output_dir`` if given one, else to scratch space. Where plain SQL can
+state a query's result, a ``*_SQL`` constant beside it does so for DuckDB, and the tests compare the
+two.
 """

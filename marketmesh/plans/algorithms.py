@@ -30,10 +30,13 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(_links(spark, data_dir))
 
 
-def incremental_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the groups of the stored graph, update them with the archive, and show which merged."""
-    table = components.ComponentTable(spark, scratch_folder(spark, "components"))
-    table.build(graph_links(StoredGraph.load(spark, data_dir).rows()))
+    table = components.ComponentTable(spark, output_dir or scratch_folder(spark, "components"))
+    if not table.exists():
+        table.build(graph_links(StoredGraph.load(spark, data_dir).rows()))
     table.update(_links(spark, data_dir))
     return table.merges()
 

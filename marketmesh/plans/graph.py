@@ -9,9 +9,10 @@ from marketmesh.sources.tables import read_events
 from marketmesh.storage.scratch import scratch_folder
 
 
-def backfill_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the whole graph in one batch run: every vertex with its degree, and every edge."""
-    table = graph_store.rebuild(read_events(spark, data_dir), scratch_folder(spark, "graph"))
+    folder = output_dir or scratch_folder(spark, "graph")
+    table = graph_store.rebuild(read_events(spark, data_dir), folder)
     return table.read().select("kind", "id", "type", "label", "degree", *graph.EDGE)
 
 

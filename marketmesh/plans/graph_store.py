@@ -41,10 +41,10 @@ FROM kept_vertices
 """
 
 
-def merge_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Commit what the archive adds to the stored graph as one batch; list all, flagging the new."""
     stored = StoredGraph.load(spark, data_dir)
-    additions = GraphTable(spark, scratch_folder(spark, "additions"))
+    additions = GraphTable(spark, output_dir or scratch_folder(spark, "additions"))
     graph_store.merge_events(read_events(spark, data_dir), stored, additions)
     old = stored.graph().withColumn("is_new", F.lit(False))
     return old.unionByName(additions.read().withColumn("is_new", F.lit(True)))
@@ -76,10 +76,12 @@ FROM commits
 """
 
 
-def compact_graph_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_graph_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the store as one clean base, without repeats or the leftovers of failed batches."""
     stored = StoredGraph.load(spark, data_dir)
-    return graph_store.compact(stored, scratch_folder(spark, "compacted")).read()
+    return graph_store.compact(stored, output_dir or scratch_folder(spark, "compacted")).read()
 
 
 COMPACT_GRAPH_STORE_SQL = f"WITH {sql.STORE} SELECT {_COLUMNS}, first_batch, copies FROM store"

@@ -19,9 +19,9 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 DECODE_EVENTS_SQL = f"WITH {sql.LANDED_EVENTS} SELECT * EXCLUDE (landed_at, is_object) FROM ev"
 
 
-def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw files into a typed table and a quarantine, and report the load per day."""
-    job = IngestJob(spark, scratch_folder(spark, "ingest"))
+    job = IngestJob(spark, output_dir or scratch_folder(spark, "ingest"))
     return catch_up(job, stream_table(spark, data_dir, "landing_files"))
 
 
@@ -45,9 +45,11 @@ GROUP BY ALL
 """
 
 
-def land_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_events_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the archive as landing files that the live jobs can replay, and read them back."""
-    folder = scratch_folder(spark, "landing")
+    folder = output_dir or scratch_folder(spark, "landing")
     land_events(read_events(spark, data_dir), folder)
     return read_landing(spark, folder).select(*EVENT_FIELDS)
 

@@ -75,10 +75,12 @@ SELECT kind, 'resized', * EXCLUDE (kind) FROM ({sql.elements("resized_nodes")})
 """
 
 
-def viewer_top_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewer_top_subgraph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the 100 best-connected vertices of each type and their edges as one viewer document."""
     events = read_events(spark, data_dir)
-    document = ViewerDocument(spark, scratch_folder(spark, "subgraph"))
+    document = ViewerDocument(spark, output_dir or scratch_folder(spark, "subgraph"))
     edges = save(graph_edges(events))
     document.publish(nest(viewer.top_subgraph(graph_vertices(events), edges.rows)))
     edges.discard()

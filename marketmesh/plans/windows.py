@@ -68,10 +68,13 @@ FROM documents
 """
 
 
-def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recount every window, late events included, and upsert the files into a copy of the metrics."""
-    table = MetricFileTable(spark, scratch_folder(spark, "metrics"))
-    table.import_files(read_table(spark, data_dir, "metric_files"))
+def backfill_window_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recount every window, late events included, and upsert its file into a copy of the metrics."""
+    table = MetricFileTable(spark, output_dir or scratch_folder(spark, "metrics"))
+    if not table.exists():
+        table.import_files(read_table(spark, data_dir, "metric_files"))
     table.upsert(windows.document_files(windows.window_documents(read_events(spark, data_dir))))
     return table.read()
 
@@ -86,10 +89,12 @@ FROM files FULL JOIN metric_files USING (file_name)
 """
 
 
-def export_window_files(spark: SparkSession, data_dir: str, window_seconds: int = HOUR) -> DataFrame:
-    """Write each hour's document as an indented JSON file named after it, and read the files back."""
+def export_window_files(
+    spark: SparkSession, data_dir: str, window_seconds: int = HOUR, output_dir: str | None = None
+) -> DataFrame:
+    """Write each hour's document as an indented JSON file named after it, and read them back."""
     documents = windows.window_documents(read_events(spark, data_dir), window_seconds)
-    folder = scratch_folder(spark, "window-files")
+    folder = output_dir or scratch_folder(spark, "window-files")
     export_files(windows.document_files(documents), folder)
     return read_files(spark, folder).select("file_name", "body")
 

@@ -9,6 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from marketmesh.storage.folders import Folder, OwnPath
 from marketmesh.storage.scratch import measured
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -72,6 +75,10 @@ class VersionedTable:
         """Additive aggregates that are recorded in the manifest along with every write."""
         return {}
 
+    def exists(self) -> bool:
+        """Whether any version was published."""
+        return bool(self._manifests.names())
+
     def latest(self) -> Version:
         names = self._manifests.names()
         if not names:
@@ -181,6 +188,7 @@ class VersionedTable:
         manifest = self._manifests.publish_text(
             f"{version.number:012d}.json", json.dumps(summary | asdict(version), indent=2)
         )
+        logger.info("published version %d of %s %s", version.number, self.folder.path, summary or "")
         listed = {segment.folder.partition("/")[0] for segment in segments}
         for place in [manifest, *written, *(p for p in self._last_listed if p.name in listed)]:
             self._last_listed[place] = version.number

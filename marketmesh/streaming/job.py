@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they are started, run together and fed from an archive."""
 
+import logging
 import math
 import time
 from abc import ABC, abstractmethod
@@ -15,6 +16,8 @@ from marketmesh.session import SHUFFLE_PARTITIONS, fixed_width, settings, unless
 from marketmesh.sources.replay import Replay
 from marketmesh.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _STREAMING = "spark.sql.streaming"
 _EXECUTION = "org.apache.spark.sql.execution.streaming"
 
@@ -85,7 +88,7 @@ class StreamJob(ABC):
             self.transform(stream.select(*self.input_columns))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.folder.child("checkpoint"))
-            .foreachBatch(self.publish)
+            .foreachBatch(self._run_batch)
         )
         if trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
@@ -95,6 +98,12 @@ class StreamJob(ABC):
         with settings(self.spark, chosen):
             return writer.start()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        self.publish(batch, batch_id)
+        took = time.monotonic() - began
+        logger.info("%s finished batch %d in %.1f s", type(self).__name__, batch_id, took)
+
 
 def run_jobs(
     jobs: Sequence[StreamJob],

@@ -1,8 +1,13 @@
 import json
 
+import pytest
+
 from marketmesh.catalogue import catalogue
 from marketmesh.cli import main
-from tests.made_up import event, json_line
+from marketmesh.storage.graphs import GraphTable
+from marketmesh.streaming.windows import WindowMetricsJob
+from tests.compare import rows
+from tests.made_up import DAY, event, json_line, write_tables
 
 
 def test_every_query_is_listed_with_a_summary(capsys):
@@ -16,6 +21,33 @@ def test_a_query_result_is_written_as_parquet(spark, tmp_path, small_tables):
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["vertex_count", "edge_count"]
 
 
+def test_a_batch_job_keeps_its_tables_where_it_is_told_to(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", interactions=[event()])
+    main(["query", "backfill_graph", data_dir, "--set", "output_dir", str(tmp_path / "graph")])
+    assert GraphTable(spark, tmp_path / "graph").latest().total("edge_count") == 2
+
+
+def test_parameters_are_read_by_type_and_unknown_ones_are_refused():
+    query = catalogue()["price_estimate"]
+    assert query.read_option("cutoff", "2026-10-24") == query.defaults()["cutoff"]
+    with pytest.raises(SystemExit, match="takes .'cutoff'"):
+        main(["query", "price_estimate", "nowhere", "--set", "cut", "2026-10-24"])
+
+
+def test_a_recount_restores_events_that_the_live_job_dropped_as_late(spark, tmp_path):
+    landing, windows = tmp_path / "landing", tmp_path / "windows"
+    landing.mkdir()
+    for number, seconds in enumerate([DAY, 0]):
+        (landing / f"event_{number}.json").write_text(json_line(event(seconds)), encoding="utf-8")
+        main(["stream", "windows", str(landing), str(windows), "--once"])
+    job = WindowMetricsJob(spark, windows)
+    assert rows(job.result().select("total_actions")) == [(1,)]
+
+    data_dir = write_tables(tmp_path / "data", interactions=[event(0), event(1)])
+    main(["repair-windows", data_dir, str(windows)])
+    assert rows(job.result().orderBy("window_start").select("total_actions")) == [(2,), (1,)]
+
+
 def test_from_landing_files_to_viewer_and_window_files(spark, tmp_path):
     landing, graph, windows, viewer, files = (
         tmp_path / name for name in ("landing", "graph", "windows", "viewer", "files")

@@ -10,13 +10,15 @@ QUERIES = catalogue()
 every_query = pytest.mark.parametrize("name", QUERIES)
 
 
-def check_query(spark, name: str, data_dir: str) -> None:
-    query = QUERIES[name]
-    result = query.run(spark, data_dir)
-    if query.sql is None:
+def check_result(result, name: str, data_dir: str) -> None:
+    if QUERIES[name].sql is None:
         getattr(brute_force, name)(rows(result), data_dir)
     else:
-        assert_matches_sql(result, data_dir, query.sql)
+        assert_matches_sql(result, data_dir, QUERIES[name].sql)
+
+
+def check_query(spark, name: str, data_dir: str) -> None:
+    check_result(QUERIES[name].run(spark, data_dir), name, data_dir)
 
 
 @every_query
