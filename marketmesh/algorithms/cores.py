@@ -56,7 +56,7 @@ def _settle(graph: NumberedGraph, bounds: DataFrame, floor: int) -> DataFrame:
 
 
 def _tighten(arcs: Adjacency, bounds: DataFrame, floor: int) -> DataFrame:
-    """Repeatedly lower each bound to the greatest h such that h neighbours have a bound of h or more.
+    """Repeatedly lower each bound to the greatest h that h of the neighbours' bounds reach.
 
     It is read from a histogram of the neighbours' bounds, which is short even for a hub, as m edges
     allow about 2 * sqrt(m) different bounds. Vertices absent from ``bounds`` are settled at or

@@ -19,7 +19,9 @@ from marketmesh.storage.scratch import save
 _SET = ["stem", "item"]
 
 
-def bought_together(events: DataFrame, min_buyers: int = 3, min_confidence: float = 0.2) -> DataFrame:
+def bought_together(
+    events: DataFrame, min_buyers: int = 3, min_confidence: float = 0.2
+) -> DataFrame:
     """Rules from one or two products to another, with buyers, confidence and lift."""
     if min_buyers < 2:
         raise ValueError("min_buyers must be at least 2")
@@ -79,7 +81,9 @@ def _extend(holdings: DataFrame, frequent: DataFrame) -> DataFrame:
         .join(held, ["stem", "item", "buyer"], "left_semi")
         .join(held.toDF("stem", "next", "buyer"), ["stem", "next", "buyer"], "left_semi")
         .select(
-            F.array_append("stem", F.col("item")).alias("stem"), F.col("next").alias("item"), "buyer"
+            F.array_append("stem", F.col("item")).alias("stem"),
+            F.col("next").alias("item"),
+            "buyer",
         )
     )
 

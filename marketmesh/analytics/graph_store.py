@@ -69,7 +69,8 @@ def counts_by_version(stored: StoredGraph) -> DataFrame:
     added = (
         compacted(stored)
         .groupBy(F.col("first_batch").alias("batch_id"))
-        .agg(F.count_if(is_vertex()).alias("new_vertices"), F.count_if(is_edge()).alias("new_edges"))
+        .agg(F.count_if(is_vertex()), F.count_if(is_edge()))
+        .toDF("batch_id", "new_vertices", "new_edges")
     )
     versions = stored.commits().select("batch_id").join(added, "batch_id", "left").fillna(0)
     return running(

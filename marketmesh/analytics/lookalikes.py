@@ -59,7 +59,7 @@ def _smallest(hashes: Column) -> Column:
 
 
 def _buckets(interests: DataFrame, bands: int) -> DataFrame:
-    """``(user_id, size, bucket)`` per band. A large set is signed in chunks, which are then merged."""
+    """``(user_id, size, bucket)`` per band. A large set is signed in chunks and then merged."""
     chunk = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / _CHUNK_PRODUCTS))
     rehashed = F.transform("hashes", lambda product: F.xxhash64("band", product))
     signed = (

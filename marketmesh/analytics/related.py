@@ -18,7 +18,9 @@ MIN_SHARED = 2
 CASUAL_LIMIT = 200
 
 
-def related_products(events: DataFrame, size: int = 5, casual_limit: int = CASUAL_LIMIT) -> DataFrame:
+def related_products(
+    events: DataFrame, size: int = 5, casual_limit: int = CASUAL_LIMIT
+) -> DataFrame:
     """Each product's ``size`` most similar products among those sharing at least two users.
 
     Ties go to more shared users, then to the smaller id. ``casual_limit`` affects only the speed.
@@ -68,7 +70,7 @@ def _profile(events: DataFrame, casual_limit: int) -> tuple[DataFrame, DataFrame
 
 
 def _casual_pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` with their shared casual users, where ``a`` has no more avid users than ``b``.
+    """Pairs with their shared casual users, where ``a`` has no more avid users than ``b``.
 
     A pair with one casual user is kept only if avid users could make up the rest.
     """

@@ -12,7 +12,7 @@ GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
 def window_rollups(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Action counts per minute, hour and day, each with its busiest window, the earliest on ties."""
+    """Action counts per minute, hour and day, with the busiest window, the earliest on ties."""
     periods = (
         F.struct(
             F.lit(grain).alias("grain"), period_start("window_start", seconds).alias("period_start")

@@ -13,7 +13,8 @@ _SAMPLE_SALTS = 256
 
 def top_subgraph(vertices: DataFrame, edges: DataFrame, per_type: int = 100) -> DataFrame:
     """Flat elements for the best-connected vertices of each type and the edges among them."""
-    ranked = top_per_group(with_degrees(vertices, edges), ["type"], [F.desc("degree"), "id"], per_type)
+    order = [F.desc("degree"), "id"]
+    ranked = top_per_group(with_degrees(vertices, edges), ["type"], order, per_type)
     chosen = save(ranked).rows
     # At most ``per_type`` ids for each of the three types.
     ids = F.broadcast(chosen.select("id"))

@@ -14,6 +14,7 @@ from marketmesh.sources.landing import watch_landing, watch_landing_files
 from marketmesh.sources.tables import read_events
 from marketmesh.storage.graphs import ViewerDocument
 from marketmesh.storage.metrics import export_files
+from marketmesh.storage.tables import leftovers
 from marketmesh.streaming import graph, windows
 from marketmesh.streaming.ingest import IngestJob
 from marketmesh.streaming.intents import IntentOutcomeJob
@@ -73,6 +74,7 @@ def _live(args: argparse.Namespace) -> None:
         trigger_seconds=args.trigger_seconds,
         window_seconds=args.window_seconds,
         lateness_seconds=args.lateness_seconds,
+        max_lead_seconds=args.max_lead_seconds,
         max_files=args.max_files,
     )
     totals.show()
@@ -102,6 +104,11 @@ def _export_windows(args: argparse.Namespace) -> None:
     print(f"{export_files(document_files(documents), args.output_dir)} files written")
 
 
+def _leftovers(args: argparse.Namespace) -> None:
+    for path in leftovers(_session(), args.table_dir, args.kept_versions):
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketmesh", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -144,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
         live.add_argument(folder)
     live.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
     live.add_argument("--lateness-seconds", type=int, default=LATENESS_SECONDS)
+    live.add_argument(
+        "--max-lead-seconds",
+        type=int,
+        help="keep events dated further than this after their arrival out of the windows",
+    )
 
     stream = command("stream", _stream, "run one streaming job on a landing folder", pacing)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -164,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     files = command("export-windows", _export_windows, "write one JSON file per live window")
     files.add_argument("windows_dir")
     files.add_argument("output_dir")
+
+    unused = command("leftovers", _leftovers, "list what a stopped job's table no longer needs")
+    unused.add_argument("table_dir")
+    unused.add_argument("--kept-versions", type=int, default=1)
     return parser
 
 

@@ -33,6 +33,11 @@ def all_present(*columns: str) -> Column:
     return condition
 
 
+def first_known(name: str) -> Column:
+    """Aggregate: the value on the earliest event that has one, the smallest on ties."""
+    return F.min(F.when(all_present(name), F.struct("event_time", name)))[name]
+
+
 def action_counts() -> list[Column]:
     """Aggregates ``likes``, ``intents`` and ``purchases``."""
     return [

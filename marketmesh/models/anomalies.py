@@ -3,7 +3,7 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.functions.events import action_counts, all_present, sums
@@ -45,30 +45,24 @@ def score_accounts(events: DataFrame) -> DataFrame:
     and for sellers apart. The score is the Mahalanobis distance per trait: about 1 is typical.
     """
     traits = _traits()
-    accounts = save(_profiles(events).withColumn("traits", F.array(*traits.values()))).rows
-    values = [F.col("traits")[index] for index in range(len(traits))]
-    products = (F.covar_pop(*pair) for pair in combinations_with_replacement(values, 2))
+    facts = ["id", "type", "events", "products", "partners", "peak_events"]
+    accounts = save(_profiles(events).withColumns(traits).select(*facts, *traits)).rows
+    products = (F.covar_pop(*pair) for pair in combinations_with_replacement(traits, 2))
     norms = accounts.groupBy("type").agg(
-        F.array(*map(F.avg, values)).alias("means"), F.array(*products).alias("covariances")
+        F.array(*map(F.avg, traits)).alias("means"), F.array(*products).alias("covariances")
     )
-    verdict = F.lit(None).cast("struct<score: double, reason: string>")
+    scored = accounts.limit(0).selectExpr(*facts, "0D AS score", "'' AS reason")
     for norm in norms.collect():
-        scored = _verdict(dict(zip(traits, values)), norm)
-        verdict = F.when(F.col("type") == norm["type"], scored).otherwise(verdict)
-    facts = ["id", "type", "events", "products", "partners", "peak_events"]
-    return accounts.withColumn("verdict", verdict).select(*facts, "verdict.*")
+        offsets = {name: F.col(name) - mean for name, mean in zip(traits, norm["means"])}
+        of_type = accounts.where(F.col("type") == norm["type"]).withColumns(offsets)
+        scored = scored.union(of_type.select(*facts, *_verdict(list(traits), norm["covariances"])))
+    return scored
 
 
 def _profiles(events: DataFrame) -> DataFrame:
     """Counts per account. A user's partners are sellers, and a seller's partners are users."""
-
-    def side(role: str, partner: str) -> Column:
-        return F.struct(
-            F.lit(role).alias("type"), F.col(f"{role}_id").alias("id"), F.col(partner).alias("partner")
-        )
-
-    sides = F.inline(F.array(side("user", "seller_id"), side("seller", "user_id")))
-    acts = events.select("*", sides).where(all_present("id"))
+    sides = "stack(2, 'user', user_id, seller_id, 'seller', seller_id, user_id)"
+    acts = events.selectExpr("*", f"{sides} AS (type, id, partner)").where(all_present("id"))
     at_night = F.pmod(period_number("event_time", HOUR), F.lit(24)) < _NIGHT_ENDS_AT_HOUR
     timing = (
         acts.groupBy(*_ACCOUNT, period_number("event_time", WINDOW_SECONDS).alias("window"))
@@ -87,26 +81,29 @@ def _profiles(events: DataFrame) -> DataFrame:
         )
     )
     ties = acts.groupBy(*_ACCOUNT).agg(
-        F.count_distinct("product_id").alias("products"), F.count_distinct("partner").alias("partners")
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct("partner").alias("partners"),
     )
     return timing.join(ties, _ACCOUNT)
 
 
-def _verdict(traits: dict[str, Column], norm: Row) -> Column:
-    size = len(traits)
+def _verdict(offsets: list[str], covariances: list[float]) -> list[Column]:
+    """``score`` and ``reason`` from the columns that hold each trait's offset from its mean."""
+    size = len(offsets)
     covariance = np.zeros((size, size))
-    covariance[np.triu_indices(size)] = norm["covariances"]
+    covariance[np.triu_indices(size)] = covariances
     covariance += np.triu(covariance, 1).T + _RIDGE * np.eye(size)
     whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
+    spreads = np.sqrt(np.diag(covariance)).tolist()
 
-    offsets = [value - mean for value, mean in zip(traits.values(), norm["means"])]
     whitened = (
-        sum(weight * offset for weight, offset in zip(row[: index + 1], offsets))
+        " + ".join(f"{weight}D * {name}" for weight, name in zip(row[: index + 1], offsets))
         for index, row in enumerate(whitening)
     )
+    squares = " + ".join(f"pow({axis}, 2)" for axis in whitened)
     standouts = (
-        F.struct((F.abs(offset) / spread).alias("by"), F.lit(name).alias("trait"))
-        for name, offset, spread in zip(traits, offsets, np.sqrt(np.diag(covariance)).tolist())
+        F.struct((F.abs(name) / spread).alias("by"), F.lit(name).alias("trait"))
+        for name, spread in zip(offsets, spreads)
     )
-    score = F.sqrt(sum(axis**2 for axis in whitened) / size)
-    return F.struct(score.alias("score"), F.greatest(*standouts)["trait"].alias("reason"))
+    reason = F.greatest(*standouts)["trait"]
+    return [F.sqrt(F.expr(squares) / size).alias("score"), reason.alias("reason")]

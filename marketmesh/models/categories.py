@@ -19,7 +19,7 @@ def infer_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
 
     A product teaches if it has a category and an event before ``cutoff``. Its users, sellers and
     price bands are *clues*. The model is each clue's commonest categories among teaching products,
-    and a product's clues vote as in naive Bayes. Without any known clue the commonest category wins.
+    and a product's clues vote as in naive Bayes. Without a known clue the commonest category wins.
     """
     products = save(_known_categories(events, cutoff)).rows
     teachers = products.where("teaches").select("product_id", F.col("known_cat").alias("category"))

@@ -54,7 +54,8 @@ def forecast_day(events: DataFrame, day: date) -> DataFrame:
     level = F.try_divide(F.sum("weighted").over(Window.partitionBy("action_type")), total_say)
     of_hour, overall = Window.partitionBy("hour"), Window.partitionBy()
     profile = F.sum("past").over(of_hour) / F.sum("past").over(overall)
-    hour_start = F.timestamp_seconds(F.unix_date(F.lit(day)).cast("long") * DAY + F.col("hour") * HOUR)
+    midnight = F.unix_date(F.lit(day)).cast("long") * DAY
+    hour_start = F.timestamp_seconds(midnight + F.col("hour") * HOUR)
     return table.select(
         hour_start.alias("hour_start"),
         "action_type",

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmesh.functions.events import all_present, has_usable_price, tidy
+from marketmesh.functions.events import all_present, first_known, has_usable_price, tidy
 from marketmesh.storage.scratch import save
 
 # A seller's mark-up is blended with this many products at no mark-up, and one product can move it
@@ -21,10 +21,6 @@ def _clamp(value: Column, limit: float) -> Column:
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
 
 
-def _first_known(name: str) -> Column:
-    return F.min(F.when(all_present(name), F.struct("event_time", name)))[name]
-
-
 def _median_log_price() -> Column:
     """Exact to two decimals, which leaves the aggregate a bounded number of different values."""
     return F.median(F.floor(F.log("first_price") * 100 + 0.5)) / 100
@@ -43,13 +39,14 @@ def estimate_prices(events: DataFrame, cutoff: datetime) -> DataFrame:
         .agg(
             (opening["event_time"] >= F.lit(cutoff)).alias("is_new"),
             opening["price"].alias("first_price"),
-            tidy(_first_known("product_cat")).alias("category"),
-            _first_known("seller_id").alias("seller_id"),
+            tidy(first_known("product_cat")).alias("category"),
+            first_known("seller_id").alias("seller_id"),
         )
     ).rows
     is_old = ~F.col("is_new")
     market = products.where(is_old).agg(_median_log_price()).first()[0] or 0.0
-    categories = save(products.where(is_old).groupBy("category").agg(_median_log_price().alias("usual")))
+    usual = _median_log_price().alias("usual")
+    categories = save(products.where(is_old).groupBy("category").agg(usual))
     priced = products.join(categories.rows, "category", "left").fillna(market, ["usual"])
 
     excess = _clamp(F.log("first_price") - F.col("usual"), _MAX_MARKUP)

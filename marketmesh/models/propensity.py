@@ -19,7 +19,9 @@ _PAIR = ["user_id", "product_id"]
 _RATE_PRIORS = {"user_id": 5, "product_id": 20, "category": 50}
 
 
-def purchase_propensity(events: DataFrame, cutoff: datetime, horizon_seconds: int = DAY) -> DataFrame:
+def purchase_propensity(
+    events: DataFrame, cutoff: datetime, horizon_seconds: int = DAY
+) -> DataFrame:
     """For each first touch from ``cutoff`` on: whether it was ``bought`` and its ``probability``.
 
     A logistic regression on the touch's action and price and on past conversion rates. It learns
@@ -74,7 +76,8 @@ def _with_rates(touches: DataFrame, base_rate: float) -> DataFrame:
     teaching = touches.where(all_present("label"))
     for key, prior in _RATE_PRIORS.items():
         # Saved, so that Spark broadcasts the totals if they are small and else splits hot keys.
-        totals = save(teaching.groupBy(key).agg(F.sum("label").alias("hits"), F.count("*").alias("n")))
+        history = [F.sum("label").alias("hits"), F.count("*").alias("n")]
+        totals = save(teaching.groupBy(key).agg(*history))
         hits = F.coalesce("hits", F.lit(0.0)) - F.coalesce("label", F.lit(0.0))
         tries = F.coalesce("n", F.lit(0)) - F.isnotnull("label").cast("int")
         odds = (hits + prior * base_rate) / (tries - hits + prior * (1 - base_rate))

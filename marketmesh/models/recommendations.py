@@ -57,7 +57,9 @@ def _mixture_scores(interests: DataFrame, per_niche: int) -> DataFrame:
     def niche(kind: str) -> Column:
         columns, weight = _NICHES[kind]
         name = F.when(all_present(*columns), F.xxhash64(F.lit(kind), *columns))
-        return F.struct(F.lit(kind).alias("kind"), F.lit(weight).alias("weight"), name.alias("niche"))
+        return F.struct(
+            F.lit(kind).alias("kind"), F.lit(weight).alias("weight"), name.alias("niche")
+        )
 
     members = interests.select(*_PAIR, F.inline(F.array(*map(niche, _NICHES))))
     members = members.where(all_present("niche"))

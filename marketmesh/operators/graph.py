@@ -103,14 +103,6 @@ def as_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return graph.select(*GRAPH, *(name for name in graph.columns if name not in GRAPH))
 
 
-def vertices_of(graph: DataFrame) -> DataFrame:
-    return graph.where(is_vertex()).drop("kind", *EDGE)
-
-
-def edges_of(graph: DataFrame) -> DataFrame:
-    return graph.where(is_edge()).drop("kind", *VERTEX)
-
-
 def graph_union(graph: DataFrame, other: DataFrame) -> DataFrame:
     """Set union of two graphs. Neither order nor repetition matters."""
     return graph.unionByName(other).distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmesh.operators import skew
@@ -25,32 +25,31 @@ def running(
     """
     values = {name: value for name, (_, value) in results.items()}
     combined = {name: combine(name) for name, (combine, _) in results.items()}
-    if keys:
-        hot = skew.hot_keys(rows, keys, skew.PIECE_ROWS)
-        rows = rows.join(F.broadcast(hot), list(keys), "left")
-        block = F.when(F.isnotnull("_pieces"), block)
-    marked = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values}).drop("_pieces")
 
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
+    def accumulated(table: DataFrame, window: WindowSpec, last: int) -> DataFrame:
+        frame = window.rowsBetween(Window.unboundedPreceding, last)
+        return table.withColumns({name: total.over(frame) for name, total in combined.items()})
+
+    if keys:
+        is_hot = skew.hot_key_test(rows, keys)
+        if is_hot is None:
+            per_key = Window.partitionBy(*keys).orderBy(*order)
+            return accumulated(rows.withColumns(values), per_key, last=0)
+        block = F.when(is_hot, block)
+    marked = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
+    summaries = (
         marked.where(F.isnotnull("_block"))
         .groupBy(*keys, "_block")
         .agg(*(total.alias(name) for name, total in combined.items()))
-        .withColumns({name: total.over(earlier) for name, total in combined.items()})
+    )
+    openings = (
+        accumulated(summaries, Window.partitionBy(*keys).orderBy("_block"), last=-1)
         .withColumn("_is_row", F.lit(False))
         .dropna(how="all", subset=list(results))
     )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy("_is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        marked.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: total.over(so_far) for name, total in combined.items()})
-        .where("_is_row")
-        .drop("_block", "_is_row")
-    )
+    per_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)
+    opened = marked.unionByName(openings, allowMissingColumns=True)
+    return accumulated(opened, per_block, last=0).where("_is_row").drop("_block", "_is_row")
 
 
 def top_per_group(

@@ -7,7 +7,7 @@ They expect rows to be distinct or pre-aggregated, since copies of a row share a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.session import spread
@@ -42,6 +42,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame
     return heaviest(sizes, keys, piece_rows)
 
 
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Look for hot keys now. Return a condition that holds for them, or None if there are none."""
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    found = hot_keys(rows, keys, PIECE_ROWS).selectExpr(f"string({fingerprint})").collect()
+    return F.expr(f"{fingerprint} IN ({', '.join(row[0] for row in found)})") if found else None
+
+
 def scatter(
     rows: DataFrame, hot: DataFrame, keys: Sequence[str], piece: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -178,7 +178,8 @@ hour_vertices AS (
     SELECT DISTINCT date_trunc('hour', event_time) AS hour_start, id, type
     FROM vertex_mentions WHERE event_time IS NOT NULL
 ), hour_edges AS (
-    SELECT DISTINCT date_trunc('hour', event_time) AS hour_start, src, dst, action FROM edge_mentions
+    SELECT DISTINCT date_trunc('hour', event_time) AS hour_start, src, dst, action
+    FROM edge_mentions
 ), hour_degrees AS (
     SELECT hour_start, id, count(*) AS edge_ends
     FROM (SELECT hour_start, unnest([src, dst]) AS id FROM hour_edges) GROUP BY ALL

@@ -88,7 +88,7 @@ COMPACT_GRAPH_STORE_SQL = f"WITH {sql.STORE} SELECT {_COLUMNS}, first_batch, cop
 
 
 def audit_graph_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dangling edge ends, isolated or ambiguous ids, self-loops and edges into non-products."""
+    """Find dangling edges, isolated or ambiguous ids, self-loops and edges into non-products."""
     stored = StoredGraph.load(spark, data_dir)
     return graph_store.audit(stored.vertices(), stored.edges())
 

@@ -1,4 +1,4 @@
-"""Models. Those that predict learn from the events before a cutoff and answer for the time after."""
+"""Models. Those that predict learn from events before a cutoff and answer for the time after."""
 
 from datetime import date, datetime, timezone
 

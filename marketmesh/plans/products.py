@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmesh.analytics import baskets, market, related
+from marketmesh.analytics import baskets, listings, market, related
 from marketmesh.plans import sql
 from marketmesh.sources.tables import read_events
 
@@ -20,7 +20,8 @@ WITH interests AS (
 ), pairs AS (
     SELECT a.product_id, b.product_id AS related_id, count(*) AS shared_users,
            count(*) / (a.audience + b.audience - count(*)) AS similarity
-    FROM interests AS a JOIN interests AS b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+    FROM interests AS a JOIN interests AS b
+        ON a.user_id = b.user_id AND a.product_id <> b.product_id
     GROUP BY a.product_id, b.product_id, a.audience, b.audience HAVING count(*) >= 2
 )
 SELECT product_id,
@@ -33,7 +34,7 @@ FROM pairs QUALIFY rank <= 5
 
 
 def bought_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine "who bought these also bought that" rules with three buyers and a fifth in confidence."""
+    """Mine "who bought these also bought that" rules with three buyers and 20% confidence."""
     return baskets.bought_together(read_events(spark, data_dir))
 
 
@@ -75,7 +76,8 @@ observations AS (
     GROUP BY 1, 2, 3
 ), changes AS (
     SELECT *,
-           lag(price) OVER (PARTITION BY product_id, seller_id ORDER BY valid_from) AS previous_price
+           lag(price) OVER (
+               PARTITION BY product_id, seller_id ORDER BY valid_from) AS previous_price
     FROM observations QUALIFY price IS DISTINCT FROM previous_price
 )
 SELECT product_id, seller_id, valid_from,
@@ -85,6 +87,59 @@ FROM changes
 """
 
 
+def price_drop_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.1) -> DataFrame:
+    """List the users to tell that an offer they liked or wanted has become a tenth cheaper."""
+    return listings.price_drop_alerts(read_events(spark, data_dir), min_drop)
+
+
+PRICE_DROP_ALERTS_SQL = f"""
+WITH {sql.EVENTS},
+watched AS (
+    SELECT user_id, product_id, seller_id, event_time AS seen_at, ev.price AS seen_price,
+           first(ev.price) OVER (
+               PARTITION BY product_id, seller_id ORDER BY event_time DESC, ev.price) AS price
+    FROM ev WHERE action_type IN ('AIME', 'VOUT') AND {sql.USABLE_PRICE}
+        AND user_id || product_id || seller_id IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, product_id, seller_id ORDER BY event_time DESC, ev.price) = 1
+)
+SELECT * FROM watched
+ANTI JOIN (SELECT * FROM ev WHERE action_type = 'ACHAT') USING (user_id, product_id)
+WHERE price <= seen_price * 0.9
+"""
+
+
+def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per category the share of listings still unsold at each age in hours."""
+    return listings.time_to_sale(read_events(spark, data_dir))
+
+
+TIME_TO_SALE_SQL = f"""
+WITH {sql.EVENTS},
+listings AS (
+    SELECT first(product_cat ORDER BY event_time, product_cat)
+               FILTER (product_cat IS NOT NULL) AS category,
+           min(event_time) AS listed_at, min(event_time) FILTER (action_type = 'ACHAT') AS sold_at,
+           (SELECT max(event_time) FROM ev) AS archive_end
+    FROM ev WHERE product_id IS NOT NULL AND event_time IS NOT NULL GROUP BY product_id
+), aged AS (
+    SELECT nullif(lower(trim(category, ' ')), '') AS product_cat, sold_at,
+           date_sub('hour', listed_at, coalesce(sold_at, archive_end)) AS age_hours
+    FROM listings
+), ages AS (
+    SELECT product_cat, age_hours,
+           (sum(count(*)) OVER (
+               PARTITION BY product_cat ORDER BY age_hours DESC))::BIGINT AS on_sale,
+           count(sold_at) AS sold
+    FROM aged GROUP BY 1, 2
+)
+SELECT *,
+       product(1 - sold / on_sale) OVER (
+           PARTITION BY product_cat ORDER BY age_hours) AS unsold_share
+FROM ages
+"""
+
+
 def city_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report events, users, purchases and revenue by town and category, with all subtotals."""
     return market.city_category_totals(read_events(spark, data_dir))

@@ -8,7 +8,7 @@ from marketmesh.sources.tables import read_events, read_table
 
 
 def event_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track, per landing date and field, how many values are missing or outside what is expected."""
+    """Track, per landing date and field, how many values are missing or unexpected."""
     return quality.field_profile(read_events(spark, data_dir))
 
 

@@ -66,7 +66,7 @@ GROUP BY ALL
 def approx_seller_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each seller's daily, three-day and cumulative audience from stored daily sketches."""
+    """Estimate each seller's daily, three-day and cumulative audience from stored sketches."""
     events = read_events(spark, data_dir)
     table = sellers.store_daily_audiences(events, output_dir or scratch_folder(spark, "audiences"))
     return sellers.audience_reach(table.read())

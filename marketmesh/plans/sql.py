@@ -34,7 +34,8 @@ GRAPH = """vertex_mentions AS (
     WHERE id IS NOT NULL
 ), edge_mentions AS (
     SELECT * FROM (
-        SELECT user_id AS src, product_id AS dst, action_type AS action, event_time, landed_at FROM ev
+        SELECT user_id AS src, product_id AS dst, action_type AS action, event_time, landed_at
+        FROM ev
         UNION ALL SELECT seller_id, product_id, 'PROPOSE', event_time, landed_at FROM ev)
     WHERE src IS NOT NULL AND dst IS NOT NULL AND action IS NOT NULL
 ), vertices AS (SELECT DISTINCT id, id AS label, type FROM vertex_mentions

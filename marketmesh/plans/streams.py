@@ -41,7 +41,9 @@ def _day_by_day(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -
     return replay_by_day(job, read_events(spark, data_dir))
 
 
-def _in_place(job_type: type[StreamJob], spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def _in_place(
+    job_type: type[StreamJob], spark: SparkSession, data_dir: str, **options
+) -> DataFrame:
     job = job_type(spark, scratch_folder(spark, "stream"), **options)
     return catch_up(job, stream_table(spark, data_dir, "interactions"))
 
@@ -110,7 +112,8 @@ def stream_degree_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DEGREE_CHANGELOG_SQL = f"""
 WITH {sql.ARCHIVE_GRAPH},
 new_edges AS (
-    SELECT src, dst, min(landed_at)::DATE AS delivery_date FROM edge_mentions GROUP BY src, dst, action
+    SELECT src, dst, min(landed_at)::DATE AS delivery_date
+    FROM edge_mentions GROUP BY src, dst, action
 )
 SELECT delivery_date, id,
        (sum(count(*)) OVER (PARTITION BY id ORDER BY delivery_date))::BIGINT AS degree
@@ -142,7 +145,7 @@ SELECT * EXCLUDE (landed_at), min(landed_at)::DATE AS delivery_date FROM ev GROU
 
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each product's latest seller, category and price from events that are out of order."""
+    """Maintain each product's latest seller, category and price from out-of-order events."""
     return _day_by_day(ListingJob, spark, data_dir)
 
 

@@ -49,7 +49,8 @@ def edge_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EDGE_ELEMENTS_SQL = f"""
 WITH {sql.ARCHIVE_GRAPH}
-SELECT to_json({{data: {{source: src, target: dst, action: action}}}})::VARCHAR AS element FROM edges
+SELECT to_json({{data: {{source: src, target: dst, action: action}}}})::VARCHAR AS element
+FROM edges
 """
 
 
@@ -90,7 +91,8 @@ def viewer_top_subgraph(
 VIEWER_TOP_SUBGRAPH_SQL = f"""
 WITH {sql.ARCHIVE_GRAPH},
 chosen AS (
-    SELECT * FROM nodes QUALIFY row_number() OVER (PARTITION BY type ORDER BY degree DESC, id) <= 100
+    SELECT * FROM nodes
+    QUALIFY row_number() OVER (PARTITION BY type ORDER BY degree DESC, id) <= 100
 ), among AS (
     SELECT * FROM edges WHERE src IN (SELECT id FROM chosen) AND dst IN (SELECT id FROM chosen)
 )

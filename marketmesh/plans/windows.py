@@ -13,7 +13,8 @@ from marketmesh.storage.metrics import MetricFileTable, export_files, read_files
 from marketmesh.storage.scratch import scratch_folder
 
 _COUNTS = f"""counts AS (
-    SELECT {sql.WINDOW_START} AS window_start, {sql.WINDOW_START} + INTERVAL 10 SECOND AS window_end,
+    SELECT {sql.WINDOW_START} AS window_start,
+           {sql.WINDOW_START} + INTERVAL 10 SECOND AS window_end,
            action_type, count(*) AS count
     FROM ev WHERE event_time IS NOT NULL GROUP BY ALL
 )"""
@@ -71,7 +72,7 @@ FROM documents
 def backfill_window_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recount every window, late events included, and upsert its file into a copy of the metrics."""
+    """Recount every window, late events included, and upsert it into a copy of the metric files."""
     table = MetricFileTable(spark, output_dir or scratch_folder(spark, "metrics"))
     if not table.exists():
         table.import_files(read_table(spark, data_dir, "metric_files"))
@@ -146,7 +147,7 @@ FROM filled
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find minutes in which a product has five or more events and over five times its recent mean."""
+    """Find minutes in which a product has five or more events, over five times its recent mean."""
     return traffic.traffic_spikes(read_events(spark, data_dir))
 
 

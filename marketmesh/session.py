@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# An aggregate first tries a small hash map, which only costs time where most keys are different.
+MANY_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+
 _changing_settings = RLock()
 
 
 def session_builder() -> SparkSession.Builder:
-    """A builder with settings that suit the library. Any other session gives the same results."""
+    """A builder with settings that suit the library. Other sessions give the same results."""
     return SparkSession.builder.appName("marketmesh").config(
         map={
             # Recording the Python call site of every column expression triples planning time.
@@ -22,7 +25,10 @@ def session_builder() -> SparkSession.Builder:
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.files.openCostInBytes": "1m",
+            # Unlike the default type, this one lets filters on time skip files.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.sql.session.timeZone": "UTC",
+            **MANY_KEYS,
         }
     )
 

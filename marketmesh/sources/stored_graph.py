@@ -59,5 +59,5 @@ class StoredGraph:
         return as_graph(self.vertices(), self.edges())
 
     def _visible(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        # No hint: Spark broadcasts the log while its files are small, and else splits large batches.
+        # No hint: Spark broadcasts the log while it is small, and else splits large batches.
         return rows.where(all_present(*columns)).join(self.commits(), "batch_id")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from marketmesh.session import runs_locally
 from marketmesh.storage.folders import Folder, OwnPath
 
+# Scratch tables are mostly ids and are soon read and dropped, so dictionaries would not pay off.
+WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -63,6 +66,6 @@ def save(rows: DataFrame, **measures: Column) -> Saved:
     spark = rows.sparkSession
     place = _shared_folder(spark).fresh("saved")
     observed, observation = measured(rows, measures)
-    observed.write.parquet(place.path)
+    observed.write.options(**WRITE_OPTIONS).parquet(place.path)
     place.discard_on_exit()
     return Saved(spark.read.schema(rows.schema).parquet(place.path), observation.get, place)

@@ -23,6 +23,9 @@ from marketmesh.storage.scratch import measured
 
 logger = logging.getLogger(__name__)
 
+_MANIFESTS = "_versions"
+_SEGMENT = "segment"
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -48,6 +51,11 @@ class Version:
         """The newest batch that left rows in the table, or -1."""
         return max((s.batch_id for s in self.segments if s.batch_id is not None), default=-1)
 
+    @property
+    def folders(self) -> set[str]:
+        """Names of the table's sub-folders that this version reads from."""
+        return {segment.folder.partition("/")[0] for segment in self.segments}
+
     def total(self, name: str) -> int:
         """``count``, or one of the table's own totals, over everything written so far."""
         return sum(segment.totals.get(name, 0) for segment in self.segments)
@@ -57,6 +65,29 @@ class Version:
         return newest if self.clock is None else max(self.clock, newest)
 
 
+def _read_version(manifests: Folder, name: str) -> Version:
+    manifest = json.loads(manifests.read_text(name))
+    segments = tuple(Segment(**segment) for segment in manifest["segments"])
+    return Version(manifest["number"], segments, manifest["clock"])
+
+
+def leftovers(spark: SparkSession, path: str, kept_versions: int = 1) -> list[str]:
+    """Paths in a table that its newest versions do not need. Deleting them is up to the caller.
+
+    Ask only while nothing writes to the table, since a write under way is not listed yet either.
+    """
+    folder = Folder(spark, path)
+    manifests = Folder(spark, folder.child(_MANIFESTS))
+    names = manifests.names()
+    if not names or kept_versions < 1:
+        raise ValueError(f"no published version of {folder.path} would be kept")
+    kept = (_read_version(manifests, name) for name in names[-kept_versions:])
+    needed = {name for version in kept for name in version.folders}
+    segments = [name for name in folder.names() if name.startswith(f"{_SEGMENT}-")]
+    unlisted = [folder.child(name) for name in segments if name not in needed]
+    return unlisted + [manifests.child(name) for name in names[:-kept_versions]]
+
+
 class VersionedTable:
     """A folder of data files with atomic, repeatable appends and replacements."""
 
@@ -68,7 +99,7 @@ class VersionedTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.folder = Folder(spark, path)
-        self._manifests = Folder(spark, self.folder.child("_versions"))
+        self._manifests = Folder(spark, self.folder.child(_MANIFESTS))
         self._last_listed: dict[OwnPath, int] = {}
 
     def totals(self) -> dict[str, Column]:
@@ -81,11 +112,7 @@ class VersionedTable:
 
     def latest(self) -> Version:
         names = self._manifests.names()
-        if not names:
-            return Version()
-        manifest = json.loads(self._manifests.read_text(names[-1]))
-        segments = tuple(Segment(**segment) for segment in manifest["segments"])
-        return Version(manifest["number"], segments, manifest["clock"])
+        return _read_version(self._manifests, names[-1]) if names else Version()
 
     def read(self) -> DataFrame:
         """The rows of the newest complete version, or no rows if nothing was published yet."""
@@ -156,7 +183,7 @@ class VersionedTable:
     def _write(
         self, rows: DataFrame, totals: dict[str, Column], split_by: Sequence[str] = ()
     ) -> tuple[OwnPath, dict[str, int]]:
-        place = self.folder.fresh("segment")
+        place = self.folder.fresh(_SEGMENT)
         observed, observation = measured(rows, totals)
         stored = observed.select(*dict.fromkeys([*self.schema.fieldNames(), *split_by]))
         stored.write.format(self.file_format).partitionBy(*split_by).save(place.path)
@@ -188,8 +215,8 @@ class VersionedTable:
         manifest = self._manifests.publish_text(
             f"{version.number:012d}.json", json.dumps(summary | asdict(version), indent=2)
         )
-        logger.info("published version %d of %s %s", version.number, self.folder.path, summary or "")
-        listed = {segment.folder.partition("/")[0] for segment in segments}
+        logger.info("%s is at version %d %s", self.folder.path, version.number, summary or "")
+        listed = version.folders
         for place in [manifest, *written, *(p for p in self._last_listed if p.name in listed)]:
             self._last_listed[place] = version.number
         self._retire(version.number - self.kept_versions)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmesh.functions.time import utc_date
 from marketmesh.schema import TRIGGER_SECONDS
-from marketmesh.session import SHUFFLE_PARTITIONS, fixed_width, settings, unless_set
+from marketmesh.session import MANY_KEYS, SHUFFLE_PARTITIONS, fixed_width, settings, unless_set
 from marketmesh.sources.replay import Replay
 from marketmesh.storage.folders import Folder
 
@@ -26,6 +26,7 @@ STATE_ON_DISK = {
     f"{_STREAMING}.stateStore.providerClass": f"{_EXECUTION}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **MANY_KEYS,
 }
 
 # By default Spark decides lateness by the watermark of one batch earlier, so whether a row counts
@@ -58,6 +59,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def admit(self, stream: DataFrame) -> DataFrame:
+        """What the job takes from its source. Spark cannot prune columns through ``publish``."""
+        return stream.select(*self.input_columns)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally, with its state store."""
         return stream
@@ -78,14 +83,14 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start in the background. Without a trigger interval, work off what is waiting and end.
 
-        ``idle_batches`` lets Spark run a batch without input to release the state of closed windows.
+        ``idle_batches`` lets Spark run a batch without input, to release closed windows' state.
         """
         defaults = self.default_settings | (_LOCAL_CHECKPOINTS if self.folder.is_local else {})
         chosen = unless_set(self.spark, defaults) | self.required_settings
         chosen[SHUFFLE_PARTITIONS] = str(fixed_width(self.spark))
         chosen[f"{_STREAMING}.noDataMicroBatches.enabled"] = str(idle_batches).lower()
         writer = (
-            self.transform(stream.select(*self.input_columns))
+            self.transform(self.admit(stream))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.folder.child("checkpoint"))
             .foreachBatch(self._run_batch)

@@ -262,8 +262,9 @@ def approx_seller_reach(result, data_dir):
 
 
 def approx_lookalike_users(result, data_dir):
-    statement = "SELECT DISTINCT user_id, product_id FROM ev WHERE user_id || product_id IS NOT NULL"
-    sets = {u: items for u, items in _grouped(_select(data_dir, statement)).items() if len(items) >= 5}
+    statement = "SELECT user_id, product_id FROM ev WHERE user_id || product_id IS NOT NULL"
+    all_sets = _grouped(_select(data_dir, statement))
+    sets = {user: items for user, items in all_sets.items() if len(items) >= 5}
     fans = _grouped((item, user) for user, items in sets.items() for item in items)
     exact = set()
     for user, items in sets.items():
@@ -328,7 +329,8 @@ def purchase_propensity(result, data_dir):
     if len(result) >= 1000:
         bought, chance = (np.array([row[column] for row in result]) for column in (3, 4))
         others = np.sort(chance[~bought])
-        beaten = sum(np.searchsorted(others, chance[bought], side) for side in ("left", "right")) / 2
+        places = [np.searchsorted(others, chance[bought], side) for side in ("left", "right")]
+        beaten = sum(places) / 2
         assert beaten.mean() / len(others) >= 0.7
         assert abs(chance.mean() - bought.mean()) <= 0.03
 
@@ -400,7 +402,8 @@ def infer_product_category(result, data_dir):
 
 
 def vertex_embeddings(result, data_dir):
-    assert_same_rows([row[:2] for row in result], _select(data_dir, "SELECT id, type FROM vertices"))
+    vertices = _select(data_dir, "SELECT id, type FROM vertices")
+    assert_same_rows([row[:2] for row in result], vertices)
     assert all(abs(np.linalg.norm(vector) - 1) < 1e-5 for _, _, vector in result)
     category = dict(_select(data_dir, "SELECT product_id, mode(product_cat) FROM ev GROUP BY 1"))
     products = sorted((id, vector) for id, type, vector in result if type == "product")

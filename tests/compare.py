@@ -29,6 +29,10 @@ def rows(result) -> list[tuple]:
     ]
 
 
+def plan(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return rows(run_sql(data_dir, statement))
 
@@ -42,7 +46,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, with doubles equal to nine digits."""
 
     def loosely(value):
-        return pytest.approx(value, rel=1e-9, abs=0, nan_ok=True) if isinstance(value, float) else value
+        if isinstance(value, float):
+            return pytest.approx(value, rel=1e-9, abs=0, nan_ok=True)
+        return value
 
     wanted = [tuple(map(loosely, row)) for row in sorted(expected, key=_order)]
     assert sorted(actual, key=_order) == wanted

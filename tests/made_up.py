@@ -28,7 +28,9 @@ SCHEMAS = {
     "stored_edges": pa.schema(
         {"src": _TEXT, "dst": _TEXT, "edge_action": _TEXT, "batch_id": pa.int64()}
     ),
-    "graph_commits": pa.schema({"batch_id": pa.int64(), "started_at": _TIME, "committed_at": _TIME}),
+    "graph_commits": pa.schema(
+        {"batch_id": pa.int64(), "started_at": _TIME, "committed_at": _TIME}
+    ),
     "metric_files": pa.schema({"file_name": _TEXT, "written_at": _TIME, "body": _TEXT}),
 }
 

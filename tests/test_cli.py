@@ -61,6 +61,7 @@ def test_from_landing_files_to_viewer_and_window_files(spark, tmp_path):
     main(["export-windows", str(windows), str(files)])
 
     (snapshot,) = (json.loads(path.read_text(encoding="utf-8")) for path in viewer.rglob("part-*"))
-    assert (snapshot["vertex_count"], snapshot["edge_count"], len(snapshot["elements"])) == (4, 3, 7)
+    assert (snapshot["vertex_count"], snapshot["edge_count"]) == (4, 3)
+    assert len(snapshot["elements"]) == 7
     (document,) = (json.loads(path.read_text(encoding="utf-8")) for path in files.iterdir())
     assert document["actions"] == {"AIME": 1}

@@ -45,7 +45,8 @@ def test_pagerank_is_accurate_at_both_ends_of_a_star_with_a_tail(spark, tmp_path
 def crawled_market(seed: int, action: str, catalogue: int) -> list[dict]:
     rng = random.Random(seed)
     sizes = [catalogue, catalogue - 5, catalogue // 2, catalogue // 3] + [2, 3, 4] * 15
-    pairs = [(user, p) for user, size in enumerate(sizes) for p in rng.sample(range(catalogue), size)]
+    on_sale = range(catalogue)
+    pairs = [(user, item) for user, size in enumerate(sizes) for item in rng.sample(on_sale, size)]
     return linking(pairs, action)
 
 
@@ -69,7 +70,8 @@ def test_lookalikes_are_found_across_chunks_and_at_the_threshold(spark, tmp_path
         for side, size in (("a", 6), ("b", 10))
         for item in range(size)
     ]
-    check_query(spark, "approx_lookalike_users", write_tables(tmp_path, interactions=linking(pairs)))
+    data_dir = write_tables(tmp_path, interactions=linking(pairs))
+    check_query(spark, "approx_lookalike_users", data_dir)
 
 
 def test_price_runs_cross_hours_and_return(spark, tmp_path):

@@ -46,7 +46,9 @@ def test_price_estimates_ignore_later_prices(assert_unmoved, events):
 
 def test_inferred_categories_ignore_the_products_own(assert_unmoved, events):
     old = {row["product_id"] for row in events if row["event_time"] < CUTOFF}
-    altered = [row if row["product_id"] in old else row | {"product_cat": "Autre"} for row in events]
+    altered = [
+        row if row["product_id"] in old else row | {"product_cat": "Autre"} for row in events
+    ]
     assert_unmoved(models.infer_product_category, altered, "known_cat")
 
 

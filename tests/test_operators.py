@@ -1,8 +1,9 @@
 from collections import Counter
 from itertools import accumulate
+from unittest import mock
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -45,9 +46,11 @@ def test_windows_are_half_open_sparse_and_listed_in_order(spark):
 
 
 def test_the_series_is_sorted_by_window_then_action_with_null_first(spark):
-    events = [event(7200, action="a"), event(1, action="a"), event(2, action="B"), event(action=None)]
+    actions = {7200: "a", 1: "a", 2: "B", 0: None}
+    events = [event(seconds, action=action) for seconds, action in actions.items()]
     series = windows.in_series_order(windows.window_action_counts(frame(spark, events)))
-    assert rows(series.select("action_type", "position")) == [(None, 1), ("B", 2), ("a", 3), ("a", 4)]
+    positions = rows(series.select("action_type", "position"))
+    assert positions == [(None, 1), ("B", 2), ("a", 3), ("a", 4)]
 
 
 @a_few_examples
@@ -67,9 +70,11 @@ def test_degrees_sum_to_twice_the_edges(spark, events):
     assert sum(row[-1] for row in rows(graph.vertex_degrees(edges))) == 2 * edges.count()
 
 
+@pytest.mark.parametrize("hot_from", [3, skew.PIECE_ROWS])
 @a_few_examples
-@given(st.dictionaries(some_id, st.lists(st.integers(-9, 9), max_size=12)))
-def test_running_aggregates_carry_across_blocks(spark, series):
+@given(series=st.dictionaries(some_id, st.lists(st.integers(-9, 9), max_size=12)))
+@example(series={None: [3, -1, 4, 1, -5, 9, 2, -6], "a": [1, 2]})
+def test_running_aggregates_carry_across_blocks(spark, hot_from, series):
     expected = [
         (key, step, *results)
         for key, values in series.items()
@@ -77,7 +82,8 @@ def test_running_aggregates_carry_across_blocks(spark, series):
     ]
     table = spark.createDataFrame([row[:3] for row in expected], "key string, step int, value int")
     value, block = F.col("value"), F.floor(F.col("step") / 3)
-    result = running(table, ["key"], block, ["step"], total=(F.sum, value), peak=(F.max, value))
+    with mock.patch.object(skew, "PIECE_ROWS", hot_from):
+        result = running(table, ["key"], block, ["step"], total=(F.sum, value), peak=(F.max, value))
     assert_same_rows(rows(result), expected)
 
 

@@ -1,16 +1,19 @@
 """Every query against its SQL statement or, where it has none, its brute-force check."""
 
+import re
+
 import pytest
 
 from marketmesh.catalogue import catalogue
 from tests import brute_force
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, plan, rows
 
 QUERIES = catalogue()
 every_query = pytest.mark.parametrize("name", QUERIES)
 
 
 def check_result(result, name: str, data_dir: str) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
     if QUERIES[name].sql is None:
         getattr(brute_force, name)(rows(result), data_dir)
     else:

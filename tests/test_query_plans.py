@@ -3,10 +3,7 @@
 import re
 
 from marketmesh.plans import graph, landing, quality, shoppers, windows
-
-
-def plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.compare import plan
 
 
 def test_the_graph_takes_one_pruned_scan_and_one_shuffle(spark, small_tables):
@@ -37,4 +34,5 @@ def test_the_quality_profile_reads_the_archive_once(spark, small_tables):
 
 
 def test_attribution_never_pairs_purchases_with_touches(spark, small_tables):
-    assert not re.search(r"Join.*(Inner|Outer)", plan(shoppers.purchase_attribution(spark, small_tables)))
+    text = plan(shoppers.purchase_attribution(spark, small_tables))
+    assert not re.search(r"Join.*(Inner|Outer)", text)

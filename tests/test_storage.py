@@ -15,7 +15,7 @@ from marketmesh.sources.tables import read_events, read_table
 from marketmesh.storage import scratch
 from marketmesh.storage.graphs import GraphTable, ViewerDocument
 from marketmesh.storage.metrics import MetricFileTable, export_files
-from marketmesh.storage.tables import KeyedTable, VersionedTable
+from marketmesh.storage.tables import KeyedTable, VersionedTable, leftovers
 from tests.compare import assert_same_rows, rows
 from tests.made_up import event, frame
 
@@ -77,6 +77,23 @@ def test_a_writer_never_removes_what_it_did_not_make(spark, tmp_path):
     assert len(list(tmp_path.glob("segment-*"))) == 2
 
 
+def test_leftovers_are_listed_but_left_in_place(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, "id bigint")
+    with pytest.raises(ValueError, match="no published version"):
+        leftovers(spark, tmp_path)
+    table.replace(spark.range(1))
+    (superseded,) = table.latest().folders
+    table.replace(spark.range(2))
+    (tmp_path / "notes.txt").write_text("keep me")
+    (tmp_path / "_versions" / "_draft-of-a-crashed-run").touch()
+
+    listed = [Path(urlparse(path).path) for path in leftovers(spark, tmp_path)]
+    assert listed == [tmp_path / superseded, tmp_path / "_versions" / "000000000001.json"]
+    assert all(path.exists() for path in listed)
+    assert leftovers(spark, tmp_path, kept_versions=2) == []
+    assert ids(table) == [0, 1]
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     saved = scratch.save(spark.range(4), top=F.max("id"))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -127,7 +144,10 @@ def test_the_viewer_document_is_json_with_nodes_before_edges(spark, tmp_path, fi
         "vertex_count": 2,
         "edge_count": 1,
         "elements": [
-            {"data": {"id": "prod_1", "label": "prod_1 (Deg: 1)", "size": 48}, "classes": "product"},
+            {
+                "data": {"id": "prod_1", "label": "prod_1 (Deg: 1)", "size": 48},
+                "classes": "product",
+            },
             {"data": {"id": "é,", "label": "é, (Deg: 1)", "size": 48}, "classes": "user"},
             {"data": {"source": "é,", "target": "prod_1", "action": "AIME"}},
         ],

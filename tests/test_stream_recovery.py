@@ -81,7 +81,7 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, odd_table
         assert_same_rows(rows(result.select(*expected.column_names)), rows(expected))
 
 
-def test_replay_stops_between_deliveries_where_renames_are_not_atomic(spark, odd_tables, monkeypatch):
+def test_replay_stops_between_deliveries_without_atomic_renames(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(Replay, "releases_atomically", False)
     result = streams.stream_window_changelog(spark, odd_tables)
     assert_matches_sql(result, odd_tables, streams.STREAM_WINDOW_CHANGELOG_SQL)
