@@ -20,10 +20,12 @@ MAX_PARTITION_ARCS = 10_000_000
 # A vertex is a hub if its arcs alone would fill this share of a partition.
 HUB_SHARE = 0.3
 
-# The layout of a step is fixed and hubs are already split, so planning again between steps would
-# only add delay. Without stage numbers in their names, equal steps share one compiled class.
 _STEP_SETTINGS = {
+    # The layout is fixed and hubs are already split, so planning between steps only adds delay.
     "spark.sql.adaptive.enabled": "false",
+    # Once a state is saved its shuffles are of no use, and a long loop would fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Without stage numbers in their names, equal steps share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 

@@ -11,7 +11,7 @@ from marketmesh.functions.events import (
     sums,
     tidy,
 )
-from marketmesh.functions.time import HOUR, period_number
+from marketmesh.functions.time import MINUTE, period_number
 from marketmesh.schema import INTENT, LIKE, PURCHASE
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,6 +19,8 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Subtotal levels, in the order of Spark's grouping id for a cube over town and category.
 _LEVELS = ("city_category", "city", "category", "all")
 
+_STRETCH_SECONDS = 5 * MINUTE
+
 
 def city_category_totals(events: DataFrame) -> DataFrame:
     """Events, users, purchases and revenue by tidied town and category, with all subtotals."""
@@ -54,8 +56,8 @@ def price_quantiles(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def price_history(events: DataFrame) -> DataFrame:
     """The periods during which each offer had each asking price.
 
-    Runs of equal prices are first found hour by hour. Only the first and last run of each hour then
-    meet per offer, where a run that merely continues the hour before is folded into it.
+    Runs of equal prices are first found within short stretches of time. Only the first and last run
+    of each stretch then meet per offer, where a run that continues the one before joins it.
     """
     offer = ["product_id", "seller_id"]
     observations = (
@@ -63,24 +65,24 @@ def price_history(events: DataFrame) -> DataFrame:
         .where(has_usable_price())
         .groupBy(*offer, F.col("event_time").alias("valid_from"))
         .agg(F.min("price").alias("price"))
-        .withColumn("hour", period_number("valid_from", HOUR))
+        .withColumn("stretch", period_number("valid_from", _STRETCH_SECONDS))
     )
     starts_run = ~F.col("price").eqNullSafe(F.col("previous_price"))
-    in_hour = Window.partitionBy(*offer, "hour").orderBy("valid_from")
-    hourly_runs = (
-        observations.withColumn("previous_price", F.lag("price").over(in_hour))
+    in_stretch = Window.partitionBy(*offer, "stretch").orderBy("valid_from")
+    runs = (
+        observations.withColumn("previous_price", F.lag("price").over(in_stretch))
         .where(starts_run)
-        .withColumn("valid_to", F.lead("valid_from").over(in_hour))
+        .withColumn("valid_to", F.lead("valid_from").over(in_stretch))
     )
 
-    # Runs inside an hour are complete; they stay with their hour and pass through unchanged.
+    # Runs inside a stretch are complete; they stay with their stretch and pass through unchanged.
     is_inner = all_present("previous_price", "valid_to")
-    across = Window.partitionBy(*offer, "inner_hour").orderBy("valid_from")
+    across = Window.partitionBy(*offer, "inner_stretch").orderBy("valid_from")
     previous_price = F.coalesce("previous_price", F.lag("price").over(across))
     next_change = F.when(starts_run, F.col("valid_from")).otherwise(F.col("valid_to"))
     later = across.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        hourly_runs.withColumn("inner_hour", F.when(is_inner, F.col("hour")))
+        runs.withColumn("inner_stretch", F.when(is_inner, F.col("stretch")))
         .withColumn("previous_price", previous_price)
         .withColumn("valid_to", F.coalesce("valid_to", F.min(next_change).over(later)))
         .where(starts_run)

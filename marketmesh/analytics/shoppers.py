@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketmesh.functions.events import all_present, is_action
 from marketmesh.functions.time import (
     DAY,
-    HOUR,
+    MINUTE,
     period_number,
     period_start,
     plus_seconds,
@@ -113,7 +113,7 @@ def purchase_attribution(events: DataFrame, lookback_seconds: int = DAY) -> Data
     walked = running(
         timeline,
         PAIR,
-        block=period_number("at", HOUR),
+        block=period_number("at", MINUTE),
         order=["at", F.desc("step")],
         touches=(F.sum, F.col("step")),
         last_like=(F.max, F.when(is_action(LIKE), F.col("event_time"))),

@@ -47,9 +47,15 @@ def score_accounts(events: DataFrame) -> DataFrame:
     traits = _traits()
     facts = ["id", "type", "events", "products", "partners", "peak_events"]
     accounts = save(_profiles(events).withColumns(traits).select(*facts, *traits)).rows
-    products = (F.covar_pop(*pair) for pair in combinations_with_replacement(traits, 2))
+    means = {name: f"sum({name}) / count(*)" for name in traits}
+    # Built from shared sums, since ``covar_pop`` would keep four running values for every pair.
+    covariances = (
+        f"sum({a} * {b}) / count(*) - ({means[a]}) * ({means[b]})"
+        for a, b in combinations_with_replacement(traits, 2)
+    )
     norms = accounts.groupBy("type").agg(
-        F.array(*map(F.avg, traits)).alias("means"), F.array(*products).alias("covariances")
+        F.expr(f"array({', '.join(means.values())}) AS means"),
+        F.expr(f"array({', '.join(covariances)}) AS covariances"),
     )
     scored = accounts.limit(0).selectExpr(*facts, "0D AS score", "'' AS reason")
     for norm in norms.collect():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present, tidy
 from marketmesh.operators.ordering import running, top_per_group
+from marketmesh.operators.skew import hot_key_test
 from marketmesh.session import spread
 from marketmesh.storage.scratch import save
 
@@ -37,8 +38,7 @@ def recommend(history: DataFrame, size: int = 10) -> DataFrame:
         )
     ).rows
     seen = interests.select(*_PAIR)
-    scores = _mixture_scores(interests, per_niche=2 * size).join(seen, _PAIR, "left_anti")
-    best = save(_best(scores, size))
+    best = save(_best(_unseen_scores(_usual_charts(interests, per_niche=2 * size), seen), size))
 
     users = seen.select("user_id").distinct()
     if best.count == size * users.count():
@@ -53,7 +53,9 @@ def _best(scores: DataFrame, size: int) -> DataFrame:
     return ranked.select("user_id", "rank", "product_id", "score")
 
 
-def _mixture_scores(interests: DataFrame, per_niche: int) -> DataFrame:
+def _usual_charts(interests: DataFrame, per_niche: int) -> DataFrame:
+    """Per user and usual niche, the ``chart`` of its products and what one fan of them is worth."""
+
     def niche(kind: str) -> Column:
         columns, weight = _NICHES[kind]
         name = F.when(all_present(*columns), F.xxhash64(F.lit(kind), *columns))
@@ -78,13 +80,28 @@ def _mixture_scores(interests: DataFrame, per_niche: int) -> DataFrame:
     ).join(interests.groupBy("user_id").agg(F.count("*").alias("activity")), "user_id")
 
     picks_niche = F.col("weight") * F.col("visits") / (F.col("activity") + 1)
-    picks_product = F.col("fans") / (F.col("niche_size") + _NICHE_PRIOR)
     affinities = save(habits.select("user_id", "niche", picks_niche.alias("affinity"))).rows
+    per_fan = (F.col("affinity") / (F.col("niche_size") + _NICHE_PRIOR)).alias("per_fan")
+    return affinities.join(charts, "niche").select("user_id", "chart", per_fan)
+
+
+def _unseen_scores(charts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add up the scores in each user's charts, without the products that the user has seen.
+
+    What a user has seen travels with their charts as vetoes, so the many scores are never shuffled.
+    A very active user's list is first cut down to the products that their charts hold.
+    """
+    is_hot = hot_key_test(seen, ["user_id"])
+    if is_hot is not None:
+        charted = charts.where(is_hot).select("user_id", F.inline("chart"))
+        seen = seen.where(~is_hot).union(seen.where(is_hot).join(charted, _PAIR, "left_semi"))
+    vetoes = seen.selectExpr("user_id", "array(struct(product_id, 0L AS fans)) AS chart")
     return (
-        spread(affinities.join(charts, "niche"), "user_id")
-        .select("user_id", "affinity", "niche_size", F.inline("chart"))
+        spread(charts.unionByName(vetoes, allowMissingColumns=True), "user_id")
+        .select("user_id", "per_fan", F.inline("chart"))
         .groupBy(*_PAIR)
-        .agg(F.sum(F.col("affinity") * picks_product).alias("score"))
+        .agg(F.expr("sum(per_fan * fans) AS score"), F.expr("bool_or(per_fan IS NULL) AS is_seen"))
+        .where("NOT is_seen")
     )
 
 

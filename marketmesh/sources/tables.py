@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketmesh.schema import EVENT_DDL
 
@@ -19,7 +20,9 @@ BYTES_PER_CORE_AND_BATCH = 512 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table's declared columns, however its folder is partitioned."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").to(schema)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +36,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files come in no promised order, so this suits jobs that drop nothing as late.
     """
     batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source rejects the path of a single file, but accepts a pattern that matches it.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     pattern = f"{literal_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(pattern, recursiveFileLookup=True)

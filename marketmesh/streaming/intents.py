@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present, is_action
-from marketmesh.functions.time import HOUR, period_number, plus_seconds
+from marketmesh.functions.time import HOUR, MINUTE, period_number, plus_seconds
 from marketmesh.operators.ordering import running
 from marketmesh.operators.skew import salted_join
 from marketmesh.schema import INTENT, PURCHASE
@@ -87,7 +87,7 @@ class IntentOutcomeJob(StreamJob):
         walked = running(
             timeline,
             _PAIR,
-            block=-period_number("event_time", HOUR),
+            block=-period_number("event_time", MINUTE),
             order=[F.desc("event_time"), "is_intent"],
             next_purchase=(F.min, F.when(~F.col("is_intent"), F.col("event_time"))),
         )

@@ -33,11 +33,13 @@ STATE_ON_DISK = {
 # depends on whether an idle batch ran in between. This decides it by all earlier input.
 CURRENT_WATERMARK = {f"{_STREAMING}.statefulOperator.allowMultiple": "false"}
 
-# On a local disk the default manager starts a shell process for every rename.
+# On a local disk Hadoop already checksums every file, and the default manager would start a shell
+# process for every rename.
 _LOCAL_CHECKPOINTS = {
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
     f"{_STREAMING}.checkpointFileManagerClass": (
         f"{_EXECUTION}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
 }
 
 _POLL_SECONDS = 0.02

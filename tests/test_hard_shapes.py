@@ -24,6 +24,13 @@ def test_a_long_chain_is_one_component(spark, tmp_path):
     check_query(spark, "connected_components", write_tables(tmp_path, interactions=chain))
 
 
+def test_paths_run_down_a_long_ladder_from_origins_far_apart(spark, tmp_path):
+    rungs = [(f"{a}{n}", f"{b}{n + 1}") for n in range(20) for a in "xy" for b in "xy"]
+    offers = [event(0, None, product, seller=f"sel_{product}") for product in ("x0", "y11", None)]
+    data_dir = write_tables(tmp_path, interactions=linking(rungs) + offers)
+    check_query(spark, "hop_distances", data_dir)
+
+
 def test_cores_of_cliques_joined_by_a_slowly_peeling_tail(spark, tmp_path):
     pairs = [*combinations(range(8), 2), *combinations(range(7, 11), 2)]
     pairs += [(n, n + 1) for n in range(10, 30)]
@@ -74,10 +81,12 @@ def test_lookalikes_are_found_across_chunks_and_at_the_threshold(spark, tmp_path
     check_query(spark, "approx_lookalike_users", data_dir)
 
 
-def test_price_runs_cross_hours_and_return(spark, tmp_path):
+@pytest.mark.parametrize("hours", [1, 12])
+def test_price_runs_cross_stretches_and_return(spark, tmp_path, hours):
     rng = random.Random(3)
+    prices = [5.0] * 4 + [6.0]
     events = [
-        event(rng.randrange(12 * HOUR), seller=f"sel_{n % 8}", price=rng.choice([5.0] * 4 + [6.0]))
+        event(rng.randrange(hours * HOUR), seller=f"sel_{n % 8}", price=rng.choice(prices))
         for n in range(400)
     ]
     check_query(spark, "price_history", write_tables(tmp_path, interactions=events))

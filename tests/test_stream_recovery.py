@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketmesh.operators.windows import document_listing
 from marketmesh.plans import sql, streams
+from marketmesh.sources import tables
 from marketmesh.sources.replay import Replay
 from marketmesh.sources.stored_graph import StoredGraph
 from marketmesh.sources.tables import read_events
@@ -85,3 +86,16 @@ def test_replay_stops_between_deliveries_without_atomic_renames(spark, odd_table
     monkeypatch.setattr(Replay, "releases_atomically", False)
     result = streams.stream_window_changelog(spark, odd_tables)
     assert_matches_sql(result, odd_tables, streams.STREAM_WINDOW_CHANGELOG_SQL)
+
+
+def test_a_partitioned_archive_is_streamed_file_by_file(spark, tmp_path, odd_tables, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_PER_CORE_AND_BATCH", 1)
+    events = read_events(spark, odd_tables)
+    in_parts = events.selectExpr("*", "pmod(hash(*), 3) AS part")
+    in_parts.write.partitionBy("part").parquet(str(tmp_path / "interactions.parquet"))
+    assert read_events(spark, str(tmp_path)).columns == events.columns
+
+    job = SessionJob(spark, tmp_path / "job")
+    result = catch_up(job, tables.stream_table(spark, str(tmp_path), "interactions"))
+    assert job.sessions.latest().batch_id == 2
+    assert_matches_sql(result, odd_tables, streams.STREAM_SESSIONS_SQL)
