@@ -44,6 +44,8 @@ def _order(row: tuple) -> tuple:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, with doubles equal to nine digits."""
+    if sorted(map(repr, actual)) == sorted(map(repr, expected)):
+        return
 
     def loosely(value):
         if isinstance(value, float):

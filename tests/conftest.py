@@ -23,7 +23,7 @@ JVM_OPTIONS = [
 def spark(tmp_path_factory):
     session = (
         session_builder()
-        .master("local[4]")
+        .master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -58,10 +58,14 @@ def empty_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def tiny_pieces(monkeypatch):
+def shrink_pieces(monkeypatch) -> None:
     """Make keys of a few rows count as hot, so that small tests run the splitting code."""
     monkeypatch.setattr(skew, "PIECE_ROWS", 4)
     monkeypatch.setattr(skew, "TILE_ROWS", 2)
     monkeypatch.setattr(adjacency, "HUB_SHARE", 0)
     monkeypatch.setattr(adjacency, "MIN_PARTITION_ARCS", 1)
+
+
+@pytest.fixture
+def tiny_pieces(monkeypatch):
+    shrink_pieces(monkeypatch)

@@ -1,14 +1,17 @@
 """Every query against its SQL statement or, where it has none, its brute-force check."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from marketmesh.catalogue import catalogue
 from tests import brute_force
 from tests.compare import assert_matches_sql, plan, rows
+from tests.conftest import shrink_pieces
 
 QUERIES = catalogue()
+SIDE_BY_SIDE = 4
 every_query = pytest.mark.parametrize("name", QUERIES)
 
 
@@ -21,25 +24,59 @@ def check_result(result, name: str, data_dir: str) -> None:
 
 
 def check_query(spark, name: str, data_dir: str) -> None:
+    settings = spark.conf.getAll
     check_result(QUERIES[name].run(spark, data_dir), name, data_dir)
+    assert spark.conf.getAll == settings
+    assert not spark.streams.active
 
 
-@every_query
-def test_on_the_sample_tables(spark, name, small_tables, medium_tables):
+def check_selected(request, spark, data_dir_of) -> dict[str, Future]:
+    """The outcome for each query whose test asks for the calling fixture.
+
+    Small queries mostly wait, so several run at a time, each in a session of its own.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    # The first use of ``foreachBatch`` sets up callbacks into Python, which is not thread-safe.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        outcomes = {
+            name: pool.submit(check_query, spark.newSession(), name, data_dir_of(name))
+            for name in names
+        }
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    return outcomes
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, small_tables, medium_tables):
     # Held-out accuracy needs more rows to mean anything.
-    is_model = QUERIES[name].run.__module__.endswith(".models")
-    check_query(spark, name, medium_tables if is_model else small_tables)
+    models = {name for name, query in QUERIES.items() if query.run.__module__.endswith(".models")}
+    return check_selected(request, spark, lambda n: medium_tables if n in models else small_tables)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_tables):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        shrink_pieces(monkeypatch)
+        return check_selected(request, spark, lambda _: odd_tables)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, empty_tables):
+    return check_selected(request, spark, lambda _: empty_tables)
 
 
 @every_query
-def test_on_odd_rows_with_hot_keys_split(spark, name, odd_tables, tiny_pieces):
-    check_query(spark, name, odd_tables)
+def test_on_the_sample_tables(name, on_samples):
+    on_samples[name].result()
 
 
 @every_query
-def test_on_empty_tables_and_leaves_the_session_as_it_was(spark, name, empty_tables):
-    settings = spark.conf.getAll
-    check_query(spark, name, empty_tables)
-    assert spark.conf.getAll == settings
-    assert not spark.streams.active
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+def test_on_odd_rows_with_hot_keys_split(name, on_odd_rows):
+    on_odd_rows[name].result()
+
+
+@every_query
+def test_on_empty_tables(name, on_nothing):
+    on_nothing[name].result()
