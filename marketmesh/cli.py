@@ -33,6 +33,7 @@ STREAM_JOBS = {
     "degree-estimates": graph.DegreeEstimateJob,
     "recent-graph": graph.RecentGraphJob,
     "windows": windows.WindowMetricsJob,
+    "window-files": windows.WindowFilesJob,
     "window-changelog": windows.WindowChangelogJob,
     "sliding-activity": windows.SlidingActivityJob,
     "active-ids": windows.ActiveIdsJob,

@@ -81,6 +81,7 @@ class OwnPath:
 
     def discard(self) -> None:
         self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
 
     def discard_on_exit(self) -> None:
         """Remove the path, which must exist by now, when the application ends."""

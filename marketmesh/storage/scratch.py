@@ -1,6 +1,9 @@
 """Intermediate results that outlive executors, kept under ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +16,8 @@ from marketmesh.storage.folders import Folder, OwnPath
 # Scratch tables are mostly ids and are soon read and dropped, so dictionaries would not pay off.
 WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -25,11 +30,28 @@ def _shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends, not when the application does.
+
+    A job's result may read from that space, so write it out or collect it inside the block.
+    """
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
+def _discard_later(place: OwnPath) -> None:
+    place.discard_on_exit()
+    if (made := _scope.get()) is not None:
+        made.callback(place.discard)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Path of a new, empty folder on shared storage that lasts until the application ends."""
+    """Path of a new, empty folder on shared storage that lasts as long as its scope."""
     place = _shared_folder(spark).fresh(purpose)
     Folder(spark, place.path).create()
-    place.discard_on_exit()
+    _discard_later(place)
     return place.path
 
 
@@ -67,5 +89,5 @@ def save(rows: DataFrame, **measures: Column) -> Saved:
     place = _shared_folder(spark).fresh("saved")
     observed, observation = measured(rows, measures)
     observed.write.options(**WRITE_OPTIONS).parquet(place.path)
-    place.discard_on_exit()
+    _discard_later(place)
     return Saved(spark.read.schema(rows.schema).parquet(place.path), observation.get, place)

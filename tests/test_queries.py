@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +16,14 @@ SIDE_BY_SIDE = 4
 every_query = pytest.mark.parametrize("name", QUERIES)
 
 
+def documented_columns(name: str) -> list[str]:
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    (columns,) = re.findall(rf"### {name}\n[^#]*?Columns: ([^.]*)", guide)
+    return re.findall(r"\w+", columns)
+
+
 def check_result(result, name: str, data_dir: str) -> None:
+    assert result.columns == documented_columns(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
     if QUERIES[name].sql is None:
         getattr(brute_force, name)(rows(result), data_dir)

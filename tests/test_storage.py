@@ -101,6 +101,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert saved.measures == {"count": 4, "top": 3}
 
 
+def test_a_scope_frees_only_the_scratch_space_taken_inside_it(spark):
+    outside = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope():
+        inside = [scratch.scratch_folder(spark, "test"), scratch.save(spark.range(1)).place.path]
+    left = [Path(urlparse(path).path).exists() for path in (outside, *inside)]
+    assert left == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "runs_locally", lambda _: False)
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)

@@ -31,6 +31,12 @@ EXPECTED = {
     graph.DegreeEstimateJob: brute_force.approx_stream_degrees,
     graph.RecentGraphJob: streams.STREAM_RECENT_GRAPH_SQL,
     windows.WindowMetricsJob: streams.STREAM_WATERMARK_DOCUMENTS_SQL,
+    windows.WindowFilesJob: f"""
+        SELECT replace('window_' || window_start || '__' || window_end || '.json', ':', '-')
+            AS file_name
+        FROM ({streams.STREAM_WATERMARK_DOCUMENTS_SQL})
+        WHERE window_end::TIMESTAMPTZ + INTERVAL 30 SECOND <= (
+            SELECT max(event_time) FROM interactions)""",
     windows.WindowChangelogJob: streams.STREAM_WINDOW_CHANGELOG_SQL,
     windows.SlidingActivityJob: streams.STREAM_SLIDING_ACTIVITY_SQL,
     windows.ActiveIdsJob: brute_force.approx_active_users,
