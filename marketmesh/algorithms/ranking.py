@@ -1,8 +1,5 @@
 """Influence scores. Several edges on one pair add up."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +15,13 @@ def _inflow(damping: float) -> Column:
     return damping * F.sum(weight() * F.col("score") / F.col("degree"))
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """Over-relaxation factors of the Chebyshev semi-iterative method (Golub and Varga, 1961)."""
-    yield 1.0
-    factor = 2.0
-    while True:
-        factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
+def _next_factor(damping: float) -> Column:
+    """Aggregate: the next over-relaxation factor of the Chebyshev method (Golub and Varga, 1961).
+
+    It is the same for all vertices. As a column, not a literal, it lets steps share compiled code.
+    """
+    last = own("factor")
+    return 1 / (1 - damping**2 * F.when(last == 1, 2.0).otherwise(last) / 4)
 
 
 def pagerank(graph: NumberedGraph, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
@@ -41,29 +38,24 @@ def pagerank(graph: NumberedGraph, damping: float = DAMPING, tolerance: float =
         return graph.vertices.select("id", "degree", F.lit(0.0).alias("score"))
     teleport = (1 - damping) / graph.vertex_count
     start = teleport + damping * F.col("degree") / (2 * graph.edge_count)
-    state = graph.vertices.select("vertex", "degree", start.alias("score"), start.alias("previous"))
+    state = graph.vertices.withColumns({"score": start, "previous": start, "factor": F.lit(0.0)})
 
-    target = teleport + _inflow(damping)
-    # Both are read from an array, which Spark passes to compiled code instead of writing it there.
-    blend = F.col("factor")[0] * F.col("target") + F.col("factor")[1] * F.col("older")
-    received = [
-        target.alias("target"),
-        own("degree").alias("degree"),
+    target, factor = teleport + _inflow(damping), _next_factor(damping)
+    update = [
+        (own("previous") + factor * (target - own("previous"))).alias("score"),
         own("score").alias("previous"),
-        own("previous").alias("older"),
+        F.abs(target - own("score")).alias("residual"),
+        own("degree").alias("degree"),
+        factor.alias("factor"),
     ]
     allowance = tolerance / (1 + tolerance) / 2
-    residual = F.abs(F.col("target") - F.col("previous"))
-    factors = _chebyshev_weights(damping)
     with Adjacency(graph) as arcs:
         while True:
-            for factor in islice(factors, _STEPS_PER_SAVE):
-                state = arcs.send(state).groupBy("vertex").agg(*received)
-                state = state.withColumn("factor", F.lit([factor, 1 - factor]))
-                state = state.select("vertex", "degree", "target", "previous", blend.alias("score"))
+            for _ in range(_STEPS_PER_SAVE):
+                state = arcs.send(state).groupBy("vertex").agg(*update)
             saved = arcs.advance(
                 state,
-                excess=F.max((residual - allowance * teleport) / F.col("degree")),
+                excess=F.max((F.col("residual") - allowance * teleport) / F.col("degree")),
                 lowest=F.min(F.col("previous") / F.col("degree")),
             )
             state = saved.rows

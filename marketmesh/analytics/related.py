@@ -5,7 +5,7 @@ whose number of products is bounded, are expanded into pairs. *Avid* users are n
 part in a pair is looked up, and the pairs that they alone make are found from a short list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present
@@ -55,7 +55,7 @@ def _profile(events: DataFrame, casual_limit: int) -> tuple[DataFrame, DataFrame
     interests = distinct.join(activity, "user_id")
     interests = interests.withColumn("is_avid", F.col("activity") > casual_limit)
 
-    def of_avid(value):
+    def of_avid(value: Column) -> Column:
         return F.when(F.col("is_avid"), value)
 
     # 128 bits that stand for the set of a product's avid users.
@@ -88,7 +88,7 @@ def _casual_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _pair_columns():
+def _pair_columns() -> list[Column]:
     return [
         F.col("first.product_id").alias("a"),
         F.col("second.product_id").alias("b"),

@@ -77,10 +77,14 @@ def salted_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of skewed ``rows`` to a ``lookup`` with few rows per key.
 
-    ``hot`` spares the search for hot keys where they are known.
+    Unless the ``hot`` keys are given, they are looked for now. Without any, this is a plain join,
+    which can share its shuffles with the steps around it.
     """
     if hot is None:
-        hot = hot_keys(rows, keys, PIECE_ROWS)
+        found = hot_keys(rows, keys, PIECE_ROWS).toArrow()
+        if found.num_rows == 0:
+            return rows.join(lookup, list(keys), how)
+        hot = rows.sparkSession.createDataFrame(found)
     left, right = scatter(rows, hot, keys, "_piece"), replicate(lookup, hot, keys, "_piece")
     return left.join(right, [*keys, "_piece"], how).drop("_piece")
 

@@ -20,6 +20,8 @@ def session_builder() -> SparkSession.Builder:
         map={
             # Recording the Python call site of every column expression triples planning time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A large graph batch then does not hold up the window job's small ones.
+            "spark.scheduler.mode": "FAIR",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # Streaming queries and loops then reuse code that was compiled before.
             "spark.sql.artifact.isolation.enabled": "false",
@@ -81,6 +83,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Put what the block starts in a fair-scheduler pool, unless the caller has chosen one."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    chosen = context.getLocalProperty(key)
+    context.setLocalProperty(key, chosen or name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, chosen)
+
+
 def unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
     """Those of the defaults for which the caller has not chosen a value."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

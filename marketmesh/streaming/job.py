@@ -12,7 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmesh.functions.time import utc_date
 from marketmesh.schema import TRIGGER_SECONDS
-from marketmesh.session import MANY_KEYS, SHUFFLE_PARTITIONS, fixed_width, settings, unless_set
+from marketmesh.session import (
+    MANY_KEYS,
+    SHUFFLE_PARTITIONS,
+    fixed_width,
+    scheduler_pool,
+    settings,
+    unless_set,
+)
 from marketmesh.sources.replay import Replay
 from marketmesh.storage.folders import Folder
 
@@ -101,8 +108,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
-        # A query takes its own copy of the session's settings as it starts.
-        with settings(self.spark, chosen):
+        # A query takes its own copy of the settings and the pool as it starts.
+        with settings(self.spark, chosen), scheduler_pool(self.spark, type(self).__name__):
             return writer.start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
