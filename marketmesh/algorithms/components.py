@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.algorithms.adjacency import Adjacency, is_own, own
-from marketmesh.algorithms.numbering import NumberedGraph, replace_ends
-from marketmesh.operators.graph import undirected
+from marketmesh.algorithms.numbering import NumberedGraph
+from marketmesh.operators.graph import replace_ends, undirected
 from marketmesh.storage.scratch import save
 from marketmesh.storage.tables import VersionedTable
 

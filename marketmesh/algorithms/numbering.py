@@ -8,20 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from marketmesh.operators.graph import vertex_degrees
+from marketmesh.operators.graph import replace_ends, vertex_degrees
 from marketmesh.storage.scratch import save
 
 
-def replace_ends(edges: DataFrame, replacements: DataFrame) -> DataFrame:
-    """``(src, dst)`` with both ends looked up in a two-column table that covers them all.
-
-    Both inputs should be read from files, so that adaptive execution can split the joins on a hub.
-    """
-    for end in ("src", "dst"):
-        edges = edges.join(replacements.toDF(end, f"new_{end}"), end)
-    return edges.selectExpr("new_src AS src", "new_dst AS dst")
-
-
 @dataclass(frozen=True)
 class NumberedGraph:
     """Two tables in scratch space that any number of algorithms can share.

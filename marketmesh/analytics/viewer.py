@@ -1,10 +1,10 @@
-"""Parts of a large graph that are small or focused enough to draw."""
+"""Views of a large graph that are small or focused enough to draw."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.operators.elements import flat_elements
-from marketmesh.operators.graph import EDGE, as_graph, with_degrees
+from marketmesh.operators.graph import EDGE, as_graph, replace_ends, with_degrees
 from marketmesh.operators.ordering import top_per_group
 from marketmesh.storage.scratch import save
 
@@ -23,6 +23,28 @@ def top_subgraph(vertices: DataFrame, edges: DataFrame, per_type: int = 100) ->
     return flat_elements(as_graph(chosen, edges))
 
 
+def overview(members: DataFrame, edges: DataFrame, shown: int = 50) -> DataFrame:
+    """The whole graph with each of the largest communities as one node, and the rest as one more.
+
+    ``members`` has the ``id``, ``degree`` and ``community`` of every edge end. A node names its
+    best-connected member as its ``hub``; the node for the rest has a null id. ``weight`` counts the
+    ids or the edges that a row stands for, so nothing is left out.
+    """
+    sizes = members.groupBy("community").count()
+    largest = sizes.orderBy(F.desc("count"), "community").limit(shown)
+    names = F.broadcast(largest.selectExpr("community", "community AS node"))
+    placed = save(members.join(names, "community", "left").select("id", "degree", "node")).rows
+
+    weight = F.count("*").alias("weight")
+    hub = F.min(F.struct(-F.col("degree"), "id"))["id"].alias("hub")
+    nodes = placed.groupBy("node").agg(hub, weight)
+    links = replace_ends(edges, placed.select("id", "node")).groupBy(*EDGE).agg(weight)
+    return nodes.selectExpr("'node' AS kind", "weight", "node AS id", "hub").unionByName(
+        links.selectExpr("'edge' AS kind", "weight", "src AS source", "dst AS target", "action"),
+        allowMissingColumns=True,
+    )
+
+
 def sample_edges(edges: DataFrame, per_action: int = 1_000, seed: int = 0) -> DataFrame:
     """A uniform sample of each action's distinct edges, each with the ``weight`` it stands for.
 

@@ -1,8 +1,6 @@
 """Vertex vectors by random projection of the graph's walk matrix (FastRP; Chen et al., 2019)."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.algorithms.adjacency import Adjacency, is_own, weight
@@ -11,13 +9,10 @@ from marketmesh.algorithms.numbering import NumberedGraph
 _HASH_BITS = 64
 
 
-def _random_sign(axis: int, seed: int) -> str:
-    word, bit = divmod(axis, _HASH_BITS)
-    return f"(getbit(xxhash64({seed:d}, {word}, id), {bit}) * 2D - 1)"
-
-
-def _vector(values: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(f'float({value})' for value in values)})")
+def _random_sign(axis: int | str, seed: int) -> str:
+    """SQL for -1 or 1, fixed by the ``id`` and by an axis number or an expression for one."""
+    word = f"xxhash64({seed:d}, {axis} div {_HASH_BITS}, id)"
+    return f"(getbit({word}, {axis} % {_HASH_BITS}) * 2D - 1)"
 
 
 def embed_vertices(
@@ -39,9 +34,10 @@ def embed_vertices(
             state = arcs.send(state).withColumn("share", share).groupBy("vertex").agg(*means)
         state = arcs.keep(state).rows
     length = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in signs)))
-    scaled = _vector(f"{name} / length" for name in signs).alias("embedding")
+    scaled = F.expr(f"array({', '.join(f'{name} / length' for name in signs)}) AS vector")
     directed = state.withColumn("length", length).where("length > 0")
     learned = graph.with_ids(directed.select("vertex", scaled))
-    at_random = _vector(f"{sign} / sqrt({dimensions:d})" for sign in signs.values())
-    embedding = F.coalesce("embedding", at_random).alias("embedding")
+    unit_sign = f"{_random_sign('axis', seed)} / sqrt({dimensions:d})"
+    at_random = F.expr(f"transform(sequence(0, {dimensions - 1}), axis -> {unit_sign})")
+    embedding = F.coalesce("vector", at_random).cast("array<float>").alias("embedding")
     return vertices.join(learned, "id", "left").select("id", "type", embedding)

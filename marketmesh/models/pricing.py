@@ -30,17 +30,23 @@ def estimate_prices(events: DataFrame, cutoff: datetime) -> DataFrame:
     """``(product_id, first_price, estimate)`` of the products first priced from ``cutoff`` on.
 
     The estimate is the median first price of the category, or else of the market, times the
-    seller's usual mark-up. Both are learned from the products first priced before the cutoff.
+    seller's usual mark-up. Both are learned only from events before the cutoff.
     """
     opening = F.min(F.struct("event_time", "price"))
+    is_new = opening["event_time"] >= F.lit(cutoff)
+
+    def known_in_time(name: str) -> Column:
+        since = F.min(F.when(all_present(name), F.col("event_time")))
+        return F.when(is_new | (since < F.lit(cutoff)), first_known(name))
+
     products = save(
         events.where(all_present("product_id", "event_time") & has_usable_price())
         .groupBy("product_id")
         .agg(
-            (opening["event_time"] >= F.lit(cutoff)).alias("is_new"),
+            is_new.alias("is_new"),
             opening["price"].alias("first_price"),
-            tidy(first_known("product_cat")).alias("category"),
-            first_known("seller_id").alias("seller_id"),
+            tidy(known_in_time("product_cat")).alias("category"),
+            known_in_time("seller_id").alias("seller_id"),
         )
     ).rows
     is_old = ~F.col("is_new")

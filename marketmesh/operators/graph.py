@@ -142,6 +142,17 @@ def undirected(edges: DataFrame) -> DataFrame:
     return pairs.where(F.col("src") != F.col("dst")).distinct()
 
 
+def replace_ends(edges: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The edges with both ends looked up in a two-column table that covers them all.
+
+    Both inputs should be read from files, so that adaptive execution can split the joins on a hub.
+    """
+    columns = [f"new_{name}" if name in ("src", "dst") else name for name in edges.columns]
+    joined = edges.join(replacements.toDF("src", "new_src"), "src")
+    joined = joined.join(replacements.toDF("dst", "new_dst"), "dst")
+    return joined.select(*columns).toDF(*edges.columns)
+
+
 def edge_ends(edges: DataFrame, *carry: Column | str) -> DataFrame:
     """Two rows per edge: the ``id`` at each ``end``, 0 for the source and 1 for the target."""
     return edges.select(*carry, F.posexplode(F.array("src", "dst")).alias("end", "id"))

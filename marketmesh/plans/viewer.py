@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmesh.algorithms.communities import communities
+from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.algorithms.paths import neighbourhoods
 from marketmesh.analytics import graph_store, viewer
 from marketmesh.operators.elements import element_json, flat_elements, flatten, nest
@@ -120,6 +122,12 @@ FROM edges JOIN near AS tail ON tail.id = src
 """
 
 
+def viewer_overview(spark: SparkSession, data_dir: str, shown: int = 50) -> DataFrame:
+    """Shrink the whole graph to its 50 largest communities and the traffic between them."""
+    edges = save(graph_edges(read_events(spark, data_dir))).rows
+    return viewer.overview(communities(NumberedGraph.of(edges)), edges, shown)
+
+
 def sample_viewer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a fair, repeatable sample of up to 1,000 edges per action, each with its weight."""
     return viewer.sample_edges(graph_edges(read_events(spark, data_dir)))

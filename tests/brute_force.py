@@ -291,6 +291,20 @@ def sample_viewer_edges(result, data_dir):
             assert abs(in_sample[product] / len(drawn) - count / len(all_edges)) <= 0.07
 
 
+def viewer_overview(result, data_dir):
+    edges = _select(data_dir, "FROM edges")
+    ids = _ends(edge[:2] for edge in edges).keys()
+    nodes = {id: (weight, hub) for kind, weight, id, hub, *_ in result if kind == "node"}
+    assert len(nodes.keys() - {None}) <= 50 and {hub for _, hub in nodes.values()} <= ids
+    assert sum(weight for weight, _ in nodes.values()) == len(ids)
+    traffic = Counter()
+    for kind, weight, _, _, source, target, action in result:
+        if kind == "edge":
+            assert {source, target} <= nodes.keys()
+            traffic[action] += weight
+    assert traffic == Counter(action for _, _, action in edges)
+
+
 def recommend_products(result, data_dir):
     pairs = f"SELECT DISTINCT user_id, product_id FROM ev WHERE {_DATED_PAIRS} AND event_time"
     seen = _grouped(_select(data_dir, f"{pairs} < {_CUTOFF}"))

@@ -49,6 +49,21 @@ def test_pagerank_is_accurate_at_both_ends_of_a_star_with_a_tail(spark, tmp_path
     check_query(spark, "pagerank", write_tables(tmp_path, interactions=linking(pairs)))
 
 
+def test_the_overview_shows_planted_markets_and_the_bridge_between_them(spark, tmp_path):
+    users = {"a": 5, "b": 4, "c": 1, "d": 1}
+    pairs = [(f"{m}{n}", f"{m}_{p}") for m in users for n in range(users[m]) for p in range(3)]
+    data_dir = write_tables(tmp_path, interactions=linking([*pairs, ("a0", "b_2")]))
+    assert set(rows(viewer.viewer_overview(spark, data_dir, shown=2))) == {
+        ("node", 8, "a0", "a_0", None, None, None),
+        ("node", 7, "b0", "b_2", None, None, None),
+        ("node", 8, None, "c0", None, None, None),
+        ("edge", 15, None, None, "a0", "a0", "AIME"),
+        ("edge", 1, None, None, "a0", "b0", "AIME"),
+        ("edge", 12, None, None, "b0", "b0", "AIME"),
+        ("edge", 6, None, None, None, None, "AIME"),
+    }
+
+
 def crawled_market(seed: int, action: str, catalogue: int) -> list[dict]:
     rng = random.Random(seed)
     sizes = [catalogue, catalogue - 5, catalogue // 2, catalogue // 3] + [2, 3, 4] * 15

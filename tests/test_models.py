@@ -9,7 +9,7 @@ import pytest
 from marketmesh.plans import models
 from marketmesh.plans.models import CUTOFF, FORECAST_DAY
 from tests.compare import assert_same_rows, rows
-from tests.made_up import HOUR, event, write_tables
+from tests.made_up import DAY, HOUR, event, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,17 @@ def test_price_estimates_ignore_later_prices(assert_unmoved, events):
     assert_unmoved(models.price_estimate, altered, "first_price")
 
 
+def test_price_estimates_do_not_learn_from_a_category_named_after_the_cutoff(spark, tmp_path):
+    events = [
+        event(0, product="usual", seller=None),
+        event(0, product="dear", seller=None, product_cat=None, price=1000.0),
+        event(4 * DAY, product="dear", seller=None),
+        event(4 * DAY, product="new", seller=None),
+    ]
+    result = models.price_estimate(spark, write_tables(tmp_path, interactions=events))
+    assert rows(result) == [("new", 10.0, pytest.approx(10.0, rel=0.01))]
+
+
 def test_inferred_categories_ignore_the_products_own(assert_unmoved, events):
     old = {row["product_id"] for row in events if row["event_time"] < CUTOFF}
     altered = [
