@@ -88,3 +88,20 @@ def test_on_odd_rows_with_hot_keys_split(name, on_odd_rows):
 @every_query
 def test_on_empty_tables(name, on_nothing):
     on_nothing[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_events",
+        "merge_graph",
+        "backfill_window_metrics",
+        "approx_seller_reach",
+        "incremental_components",
+    ],
+)
+def test_running_again_on_the_same_output_folder_changes_nothing(spark, tmp_path, odd_tables, name):
+    for _ in range(2):
+        result = QUERIES[name].run(spark, odd_tables, output_dir=str(tmp_path))
+    assert any(tmp_path.rglob("_versions"))
+    check_result(result, name, odd_tables)
