@@ -52,11 +52,14 @@ class Folder:
             raise OSError(f"cannot move {source} to {self.child(name)}")
 
     def publish_text(self, name: str, text: str) -> OwnPath:
+        return self.publish_bytes(name, text.encode("utf-8"))
+
+    def publish_bytes(self, name: str, content: bytes) -> OwnPath:
         """Create a small file that becomes visible only when complete."""
         draft = self.child(f"_draft-{uuid4().hex}")
         stream = self._fs.create(self._to_path(draft), False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.take(draft, name)
@@ -70,7 +73,7 @@ class Folder:
 class OwnPath:
     """A file or folder made by this process: the only kind of path the library ever removes.
 
-    Instances come from ``Folder.fresh`` and ``Folder.publish_text``.
+    Instances come from ``Folder.fresh`` and ``Folder.publish_bytes``.
     """
 
     def __init__(self, parent: Folder, name: str):

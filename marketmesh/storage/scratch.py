@@ -1,10 +1,12 @@
 """Intermediate results that outlive executors, kept under ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,15 +21,17 @@ WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if path is None:
-        if not runs_locally(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketmesh-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="marketmesh-")).as_uri()
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only a session on a single machine may go without one."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path is None and not runs_locally(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Folder(spark, path or _single_machine_folder())
 
 
 @contextmanager
@@ -49,7 +53,7 @@ def _discard_later(place: OwnPath) -> None:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Path of a new, empty folder on shared storage that lasts as long as its scope."""
-    place = _shared_folder(spark).fresh(purpose)
+    place = shared_folder(spark).fresh(purpose)
     Folder(spark, place.path).create()
     _discard_later(place)
     return place.path
@@ -78,7 +82,9 @@ class Saved:
         self.place.discard()
 
 
-def save(rows: DataFrame, **measures: Column) -> Saved:
+def save(
+    rows: DataFrame, options: Mapping[str, str] = WRITE_OPTIONS, /, **measures: Column
+) -> Saved:
     """Cut the lineage of ``rows`` by writing them to scratch space as Parquet.
 
     Unlike a checkpointed RDD, the table can be pruned by column, gives the planner its true size
@@ -86,8 +92,8 @@ def save(rows: DataFrame, **measures: Column) -> Saved:
     loop needs no second pass to decide whether to go on.
     """
     spark = rows.sparkSession
-    place = _shared_folder(spark).fresh("saved")
+    place = shared_folder(spark).fresh("saved")
     observed, observation = measured(rows, measures)
-    observed.write.options(**WRITE_OPTIONS).parquet(place.path)
+    observed.write.options(**options).parquet(place.path)
     _discard_later(place)
     return Saved(spark.read.schema(rows.schema).parquet(place.path), observation.get, place)
