@@ -1,7 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, and their positions in the whole corpus."""
 
 import os
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,14 @@ from marketmesh.llm.words import SpacedWords, WordMemo
 
 MEMO_BYTES = 48 * 2**20
 
+# A word that is a single token in common vocabularies, and never part of a word of letters.
+_SEPARATOR = " ~"
+
 # Made-up text on which a tokenizer that looks beyond one word differs from one that does not.
-_PROBE = "It's one of the  best, in the U.S. : 12 345 ways\n\n to be\t or not . . . é ΟΔΟΣ 'll a \n"
+_PROBE = (
+    "It's one of the  best, in the U.S. : 12 345 ways\n\n to be\t or not . . . é ΟΔΟΣ 'll a \n"
+    "end.\nNext, e.g. www.example.com etc.\n\nMr. X \n"
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -45,18 +51,34 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._ids, pa.int32(), MEMO_BYTES)
-        self._is_wordwise = self._by_words(pa.array([_PROBE])).to_pylist() == self._ids([_PROBE])
+        self._memo = WordMemo(self._word_ids, pa.int32(), MEMO_BYTES)
+        ways = [partial(self._by_words, finely=True), partial(self._by_words, finely=False)]
+        probe = pa.array([_PROBE])
+        self._encode = next((way for way in ways if way(probe) == self._whole(probe)), self._whole)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._is_wordwise:
-            return self._by_words(texts)
+        return self._encode(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
         return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
 
-    def _by_words(self, texts: pa.Array) -> pa.ListArray:
-        words = SpacedWords(texts)
+    def _by_words(self, texts: pa.Array, finely: bool) -> pa.ListArray:
+        words = SpacedWords(texts, finely)
         return words.expand(self._memo(words.distinct))
 
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """Encode the words of letters as one text, which costs much less than a text for each."""
+        plain = [word for word in words if word[0] == " " and word[1:].isalpha()]
+        joined, separator = self._ids([_SEPARATOR.join([*plain, ""]), _SEPARATOR])
+        ids, start = {}, 0
+        if len(separator) == 1 and joined.count(separator[0]) == len(plain):
+            for word in plain:
+                stop = joined.index(separator[0], start)
+                ids[word], start = joined[start:stop], stop + 1
+        others = [word for word in words if word not in ids]
+        ids.update(zip(others, self._ids(others)))
+        return [ids[word] for word in words]
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]

@@ -1,6 +1,7 @@
 """Do costly work once per distinct word instead of once per occurrence."""
 
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +13,28 @@ from marketmesh.llm.arrays import binary_column, flat_bytes, list_column
 _STARTS_WORD = np.arange(256) > 0x20
 _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-_CALL_WORDS = 8_192
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+
+_CALL_WORDS = 2_048
 
 
 class SpacedWords:
     """Texts cut before every space that leads a word. The parts add up to the texts again.
 
-    Byte-level tokenizers attach that space to the word after it and never merge across it.
+    Byte-level tokenizers attach that space to the word after it and never merge across it. Many
+    also stop before a line feed that leads a word, and between a letter and a comma or full stop.
+    Cutting ``finely``, at those places too, leaves far fewer distinct words.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, finely: bool = True):
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+        for space in b" \n" if finely else b" ":
+            at = np.flatnonzero(data[:-1] == space)
+            is_cut[at] = _STARTS_WORD[data[at + 1]]
+        for mark in b".," if finely else b"":
+            at = np.flatnonzero(data == mark)
+            is_cut[at] = _IS_LETTER[data[at - 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = binary_column(data, cuts).dictionary_encode()

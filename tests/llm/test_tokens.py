@@ -19,7 +19,7 @@ from marketmesh.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpus import documents, odd_corpus
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-AWKWARD = st.text("   \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aAsté\u0301Σ漢😀1.,'<|>", max_size=40)
+AWKWARD = st.text("   \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aAsté\u0301Σ漢😀1.,~'<|>", max_size=40)
 
 
 def plain_ids(name: str, texts, *end_id) -> list[list[int]]:
