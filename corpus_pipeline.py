@@ -8,7 +8,7 @@ texts are read whole, however long they are.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmesh.llm import line_dedup, packing, queries, simhash
+from marketmesh.llm import line_dedup, queries, simhash
 from marketmesh.llm.tasks import dropping_shuffles
 from marketmesh.storage.scratch import scratch_folder, scratch_scope
 
@@ -50,8 +50,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The result has a row per piece of a document: its place in its sequence, its token ``ids`` as
     little-endian unsigned 32-bit integers, and their checksum.
     """
-    pieces = packing.document_pieces(queries.training_sequences(docs))
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return queries.training_pieces(docs)
 
 
 STAGES = [

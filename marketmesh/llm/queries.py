@@ -36,20 +36,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece went."""
-    return piece_digests(training_sequences(read_table(spark, data_dir, "documents")))
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Sequences of 2,048 ids of the word-level vocabulary, in which id 1 ends a document."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of a document in sequences of 2,048 tokens, with its ids and their CRC-32."""
     tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
-    return packing.pack_documents(docs, tokenizer, end_id=1, length=2048)
-
-
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece of a document in the sequences, with the CRC-32 of its ids."""
+    sequences = packing.pack_documents(docs, tokenizer, end_id=1, length=2048)
     pieces = packing.document_pieces(sequences).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
