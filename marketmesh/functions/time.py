@@ -50,13 +50,17 @@ def iso_instant(instant: Column | str) -> Column:
     return F.concat(iso_seconds(instant), fraction, F.lit("Z"))
 
 
-_LOCAL_TIME = r"\A[+-]?\d{4,6}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_TO_THE_MINUTE = r"\A[+-]?\d{4,6}-\d\d-\d\d[T ]\d\d:\d\d"
+_SECONDS = r"(:\d\d(\.\d+)?)"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time, as UTC unless it names a zone. Other text gives null."""
-    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
+    with_seconds = F.regexp_replace(text, rf"{_TO_THE_MINUTE}(?!:)", "$0:00")
+    complete = (
+        F.when(text.rlike(rf"{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"{_TO_THE_MINUTE}{_ZONE}\z"), with_seconds)
+        .when(text.rlike(rf"{_TO_THE_MINUTE}{_SECONDS}?\z"), F.concat(with_seconds, F.lit("Z")))
     )
-    return zoned.try_cast("timestamp")
+    return complete.try_cast("timestamp")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -35,6 +36,11 @@ def session_builder() -> SparkSession.Builder:
     )
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those a week too old."""
+    return spark.readStream.option("maxFileAge", "365000d")
+
+
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketmesh.schema import EVENT_DDL
+from marketmesh.session import file_stream
 
 TABLE_SCHEMAS = {
     "interactions": f"{EVENT_DDL}, landed_at timestamp",
@@ -36,7 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files come in no promised order, so this suits jobs that drop nothing as late.
     """
     batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark).schema(TABLE_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes)
     # The file source rejects the path of a single file, but accepts a pattern that matches it.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     pattern = f"{literal_dir}/{{{name}.parquet}}"

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_filesystem(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path, whose schemes it partly lacks."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path).removeprefix("file:"))
+
+
 class Folder:
     """A folder that can be listed and added to, but not removed."""
 
@@ -29,6 +36,9 @@ class Folder:
         self._fs.mkdirs(self._location)
         return self
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self.child(name)))
+
     def names(self) -> list[str]:
         """Sorted names of the visible entries. Meant for folders of bounded size."""
         if not self._fs.exists(self._location):
@@ -45,10 +55,9 @@ class Folder:
 
     def take(self, source: str, name: str) -> None:
         """Move a file or folder here under a name that must still be free."""
-        target = self._to_path(self.child(name))
-        if self._fs.exists(target):
+        if self.holds(name):
             raise FileExistsError(self.child(name))
-        if not self._fs.rename(self._to_path(source), target):
+        if not self._fs.rename(self._to_path(source), self._to_path(self.child(name))):
             raise OSError(f"cannot move {source} to {self.child(name)}")
 
     def publish_text(self, name: str, text: str) -> OwnPath:

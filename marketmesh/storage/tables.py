@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
+import time
+from collections import Counter, deque
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -18,11 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketmesh.functions.time import HOUR
 from marketmesh.storage.folders import Folder, OwnPath
 from marketmesh.storage.scratch import measured
 
 logger = logging.getLogger(__name__)
 
+# How long a reader can go on reading a version after it has been superseded.
+RETENTION_SECONDS = 6 * HOUR
+
+# A reader needs a manifest only at the moment at which it starts.
+_KEPT_MANIFESTS = 30
+
 _MANIFESTS = "_versions"
 _SEGMENT = "segment"
 
@@ -92,15 +100,18 @@ class VersionedTable:
     """A folder of data files with atomic, repeatable appends and replacements."""
 
     file_format = "parquet"
+    read_options: dict[str, str] = {}
     max_segments = 32
-    kept_versions = 30
+    retention_seconds: float = RETENTION_SECONDS
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.folder = Folder(spark, path)
         self._manifests = Folder(spark, self.folder.child(_MANIFESTS))
-        self._last_listed: dict[OwnPath, int] = {}
+        self._own_manifests: deque[OwnPath] = deque()
+        self._own_segments: dict[str, OwnPath] = {}
+        self._superseded: deque[tuple[float, OwnPath]] = deque()
 
     def totals(self) -> dict[str, Column]:
         """Additive aggregates that are recorded in the manifest along with every write."""
@@ -125,6 +136,10 @@ class VersionedTable:
         """The rows of the batch that was appended last."""
         return self._scan([s for s in self.latest().segments if s.batch_id == batch_id])
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows as they were before a batch, even if that batch is being replayed."""
+        return self._resolve([s for s in self.latest().segments if s.batch_id != batch_id])
+
     def append(self, rows: DataFrame, batch_id: int, clock: int | None = None) -> None:
         """Add one batch. A replay replaces the batch's own rows; no rows publish nothing."""
         current = self.latest()
@@ -173,7 +188,7 @@ class VersionedTable:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
         paths = [self.folder.child(segment.folder) for segment in segments]
-        rows = self.spark.read.schema(self.schema).format(self.file_format).load(paths)
+        rows = self.spark.read.load(paths, self.file_format, self.schema, **self.read_options)
         return rows.select(*self.schema.fieldNames())
 
     def _resolve(self, segments: Sequence[Segment]) -> DataFrame:
@@ -216,16 +231,19 @@ class VersionedTable:
             f"{version.number:012d}.json", json.dumps(summary | asdict(version), indent=2)
         )
         logger.info("%s is at version %d %s", self.folder.path, version.number, summary or "")
-        listed = version.folders
-        for place in [manifest, *written, *(p for p in self._last_listed if p.name in listed)]:
-            self._last_listed[place] = version.number
-        self._retire(version.number - self.kept_versions)
-
-    def _retire(self, up_to_version: int) -> None:
-        """Remove what this writer made and no recent version lists. Earlier runs' files stay."""
-        for place in [p for p, number in self._last_listed.items() if number <= up_to_version]:
-            place.discard()
-            del self._last_listed[place]
+        self._own_manifests.append(manifest)
+        self._own_segments |= {place.name: place for place in written}
+        self._retire(version)
+
+    def _retire(self, newest: Version) -> None:
+        """Remove what this writer made and superseded long enough ago. Earlier runs' files stay."""
+        now = time.monotonic()
+        for name in self._own_segments.keys() - newest.folders:
+            self._superseded.append((now, self._own_segments.pop(name)))
+        while self._superseded and now - self._superseded[0][0] >= self.retention_seconds:
+            self._superseded.popleft()[1].discard()
+        if len(self._own_manifests) > _KEPT_MANIFESTS:
+            self._own_manifests.popleft().discard()
 
 
 class KeyedTable(VersionedTable):
@@ -246,10 +264,6 @@ class KeyedTable(VersionedTable):
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
 
-    def read_unresolved(self) -> DataFrame:
-        """Current and superseded rows alike, which takes no shuffle."""
-        return self._scan(self.latest().segments)
-
     def _resolve(self, segments: Sequence[Segment]) -> DataFrame:
         rows = self._scan(segments)
         if len(segments) < 2:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketmesh.functions.time import utc_date
 from marketmesh.schema import EVENT_DDL, EVENT_FIELDS, JSON_KEYS
 from marketmesh.session import cached, on_all_cores
-from marketmesh.sources.landing import decode_lines, split_lines
+from marketmesh.sources.landing import decode_lines, empty_files, split_lines
 from marketmesh.storage.tables import VersionedTable
 from marketmesh.streaming.job import StreamJob
 
@@ -28,13 +28,18 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 
 class IngestJob(StreamJob):
-    """Takes a stream of files and appends each record to ``events`` or to ``quarantine``."""
+    """Takes a stream of files and appends each record to ``events`` or to ``quarantine``.
+
+    If the stream watches a folder, name it as ``landing_dir``, so that its files of zero bytes are
+    quarantined too.
+    """
 
     input_columns = ("file_name", "landed_at", "body")
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, landing_dir: str | None = None):
         super().__init__(spark, path)
+        self.landing_dir = landing_dir
         origin = "landed_at timestamp, file_name string, line_no int"
         self.events = VersionedTable(spark, self.folder.child("events"), f"{EVENT_DDL}, {origin}")
         self.quarantine = VersionedTable(
@@ -42,6 +47,9 @@ class IngestJob(StreamJob):
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
+        if self.landing_dir and (empty := empty_files(self.spark, self.landing_dir)) is not None:
+            known = self.quarantine.read_before(batch_id).where("outcome = 'empty_file'")
+            batch = batch.unionByName(empty.join(known, "file_name", "left_anti"))
         is_accepted = F.col("outcome") == ACCEPTED
         with cached(validate_files(on_all_cores(batch))) as records:
             self.events.append(records.where(is_accepted), batch_id)

@@ -3,22 +3,36 @@
 A stream-stream join would pair every intent with every purchase of a busy user and product, and
 needs a watermark that drops late purchases. Here each batch looks up the next purchase only for the
 intents it can affect, so a purchase that arrives days late still revises its intent.
+
+Purchases and outcomes are laid out by day, and a batch reads only the days around its own events.
+Waiting intents are kept apart in time order, so the clock finds those that it abandons at once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present, is_action
-from marketmesh.functions.time import HOUR, MINUTE, period_number, plus_seconds
+from marketmesh.functions.time import DAY, HOUR, MICROS, MINUTE, period_number, plus_seconds
 from marketmesh.operators.ordering import running
-from marketmesh.operators.skew import salted_join
 from marketmesh.schema import INTENT, PURCHASE
 from marketmesh.session import cached
-from marketmesh.storage.tables import KeyedTable, VersionedTable
+from marketmesh.storage.history import (
+    ExpiringTable,
+    KeyedUserHistory,
+    UserHistory,
+    days_spanned,
+    user_filter,
+)
+from marketmesh.storage.scratch import save, scratch_scope
 from marketmesh.streaming.job import StreamJob
 
 _PAIR = ["user_id", "product_id"]
 _MOMENT = [*_PAIR, "event_time"]
+_INTENT = [*_PAIR, "intent_time"]
+
+
+def _day(seconds_later: int = 0) -> Column:
+    return period_number(plus_seconds("event_time", seconds_later), DAY)
 
 
 def _moments(events: DataFrame, action: str) -> DataFrame:
@@ -35,54 +49,60 @@ class IntentOutcomeJob(StreamJob):
         super().__init__(spark, path)
         self.patience_seconds = patience_seconds
         pair = "user_id string, product_id string"
-        self.purchases = VersionedTable(
-            spark, self.folder.child("purchases"), f"{pair}, event_time timestamp"
+        self.purchases = UserHistory(
+            spark, self.folder.child("purchases"), f"{pair}, event_time timestamp, day bigint"
         )
-        self.outcomes = KeyedTable(
+        self.outcomes = KeyedUserHistory(
             spark,
             self.folder.child("outcomes"),
-            f"{pair}, intent_time timestamp, purchase_time timestamp, outcome string",
-            [*_PAIR, "intent_time"],
+            f"{pair}, intent_time timestamp, purchase_time timestamp, outcome string, day bigint",
+            _INTENT,
+        )
+        # An intent still waits at the very end of its patience.
+        horizon = patience_seconds * MICROS + 1
+        self.waiting = ExpiringTable(
+            spark, self.folder.child("waiting"), f"{pair}, intent_time timestamp", horizon
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.outcomes.latest()
-        if stored.batch_id == batch_id:
-            return
-        with cached(batch) as events:
-            micros = F.unix_micros("event_time")
-            oldest, newest = events.agg(F.min(micros), F.max(micros)).first()
+        with cached(batch) as events, scratch_scope():
+            first_day = F.when(is_action(PURCHASE), _day(-self.patience_seconds))
+            newest = F.max(F.unix_micros("event_time"))
+            newest, revised_days = events.agg(newest, days_spanned(first_day, _day())).first()
             if newest is None:
                 return
-            self.purchases.append(_moments(events, PURCHASE).distinct(), batch_id)
-            intents, purchases = _moments(events, INTENT), self.purchases.read_batch(batch_id)
-            if stored.clock is not None:
-                since = F.timestamp_micros(F.lit(min(oldest, stored.clock)))
-                horizon = plus_seconds(since, -self.patience_seconds)
-                intents = intents.union(self._affected_intents(purchases, horizon))
-                purchases = self._purchases_for(intents, horizon)
-            clock = stored.advanced_clock(newest)
-            outcomes = self._settle(intents.distinct(), purchases, clock)
-            self.outcomes.upsert(outcomes, batch_id, clock)
+            clock = self.waiting.latest().advanced_clock(newest)
+            # A replay would no longer find the intents that the clock has since abandoned.
+            if self.outcomes.latest().batch_id != batch_id:
+                purchases = _moments(events, PURCHASE).distinct()
+                self.purchases.append(purchases.withColumn("day", _day()), batch_id)
+                revised = self._revised(self.purchases.read_batch(batch_id), revised_days)
+                due = self.waiting.expiring(clock).select(*_INTENT)
+                intents = _moments(events, INTENT).union(revised).union(due).distinct()
+                self.outcomes.upsert(self._settle(self._timeline(intents), clock), batch_id)
+        still_open = self.outcomes.read_batch(batch_id).where("outcome = 'open'").select(*_INTENT)
+        seen = F.unix_micros("intent_time")
+        self.waiting.touch(still_open.withColumn("seen", seen), batch_id, clock)
 
     def result(self) -> DataFrame:
-        return self.outcomes.read()
-
-    def _affected_intents(self, new_purchases: DataFrame, horizon: Column) -> DataFrame:
-        """Stored intents that are still waiting, or whose user has just bought the product."""
-        recent = self.outcomes.read().where(F.col("intent_time") >= horizon)
-        revised = salted_join(recent, new_purchases.select(*_PAIR).distinct(), _PAIR, "left_semi")
-        waiting = recent.where(F.col("outcome") == "open")
-        return waiting.unionByName(revised).select(*_PAIR, "intent_time")
-
-    def _purchases_for(self, intents: DataFrame, horizon: Column) -> DataFrame:
-        recent = self.purchases.read().where(F.col("event_time") >= horizon)
-        return salted_join(recent, intents.select(*_PAIR).distinct(), _PAIR, "left_semi")
-
-    def _settle(self, intents: DataFrame, purchases: DataFrame, clock: int) -> DataFrame:
-        timeline = purchases.withColumn("is_intent", F.lit(False)).unionByName(
-            intents.withColumn("is_intent", F.lit(True))
-        )
+        return self.outcomes.read().drop("day")
+
+    def _revised(self, new_purchases: DataFrame, days: list[int]) -> DataFrame:
+        """Stored intents whose user has just bought the product."""
+        stored = self.outcomes.read_days(days).where(user_filter(new_purchases))
+        return stored.join(new_purchases, _PAIR, "left_semi").select(*_INTENT)
+
+    def _timeline(self, intents: DataFrame) -> DataFrame:
+        """The intents and the stored purchases that could settle them.
+
+        Both are read from files, so adaptive execution can split the join on a busy pair.
+        """
+        saved = save(intents, days=days_spanned(_day(), _day(self.patience_seconds)))
+        stored = self.purchases.read_days(saved.measures["days"]).where(user_filter(saved.rows))
+        purchases = stored.join(saved.rows, _PAIR, "left_semi").select(*_MOMENT, F.lit(False))
+        return save(saved.rows.withColumn("is_intent", F.lit(True)).union(purchases)).rows
+
+    def _settle(self, timeline: DataFrame, clock: int) -> DataFrame:
         # Walking back in time, the least purchase time so far is the next purchase.
         walked = running(
             timeline,
@@ -99,4 +119,5 @@ class IntentOutcomeJob(StreamJob):
             F.col("event_time").alias("intent_time"),
             F.when(in_time, F.col("next_purchase")).alias("purchase_time"),
             F.when(in_time, "bought").when(is_over, "abandoned").otherwise("open").alias("outcome"),
+            _day().alias("day"),
         )

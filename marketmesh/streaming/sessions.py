@@ -4,18 +4,23 @@ Spark's own session windows either drop late events or rewrite every session in
 would hold a crawler's products in one state row. This job works on slots as long as the gap that
 ends a visit: all events of a user in one slot belong to one session. Sessions are therefore found
 from at most one span per user and slot, however busy the user is, and counted by a plain aggregate.
+
+Both tables are laid out by day, and a session is stored under every day that it covers. A batch
+reads only the days around its own events, however late they are and however long the history is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present, is_action, sums
-from marketmesh.functions.time import MINUTE, period_number, plus_seconds
+from marketmesh.functions.time import DAY, MINUTE, period_number, plus_seconds
 from marketmesh.schema import PURCHASE
+from marketmesh.storage.history import KeyedUserHistory, UserHistory, days_spanned, user_filter
 from marketmesh.storage.scratch import save
-from marketmesh.storage.tables import KeyedTable, VersionedTable
 from marketmesh.streaming.job import StreamJob
 
+_BOUNDS = ("session_start", "session_end")
+
 
 class SessionJob(StreamJob):
     """Maintains a table of sessions, open ones included. A late event can extend or join them."""
@@ -26,18 +31,18 @@ class SessionJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * MINUTE):
         super().__init__(spark, path)
         self.gap_seconds = gap_seconds
-        self.activity = VersionedTable(
+        self.activity = UserHistory(
             spark,
             self.folder.child("activity"),
-            "user_id string, slot bigint, product_id string,"
+            "user_id string, day bigint, slot bigint, product_id string,"
             " first_time timestamp, last_time timestamp, events bigint, purchases bigint",
         )
-        self.sessions = KeyedTable(
+        self.sessions = KeyedUserHistory(
             spark,
             self.folder.child("sessions"),
-            "user_id string, session_start timestamp, session_end timestamp,"
+            "user_id string, day bigint, session_start timestamp, session_end timestamp,"
             " events bigint, products bigint, purchases bigint",
-            ["user_id", "session_start"],
+            ["user_id", "session_start", "day"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -46,44 +51,53 @@ class SessionJob(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self.activity.append(self._summarise(batch), batch_id)
         new_activity = self.activity.read_batch(batch_id)
-        first_slot = new_activity.agg(F.min("slot")).first()[0]
-        if first_slot is None:
+        nearby = days_spanned(self._day(F.col("slot") - 1), self._day(F.col("slot") + 1))
+        if not (days := new_activity.agg(nearby).first()[0]):
             return
+        users = user_filter(new_activity)
+        first_day, last_day = (self._day(self._slot(bound)) for bound in _BOUNDS)
         changed = save(
-            self._merge(self._spans(new_activity, first_slot)),
-            first_slot=F.min(period_number("session_start", self.gap_seconds)),
+            self._merge(self._spans(new_activity, self.sessions.read_days(days).where(users))),
+            days=days_spanned(first_day, last_day),
         )
+        activity = self.activity.read_days(changed.measures["days"]).where(users)
+        counted = self._count(changed.rows, activity)
+        counted = counted.withColumn("day", F.explode(F.sequence(first_day, last_day)))
         # A session that now starts earlier leaves a row without values under its former key.
         absorbed = changed.rows.select("user_id", F.explode("former_starts").alias("session_start"))
-        counted = self._count(changed.rows, changed.measures["first_slot"])
+        absorbed = absorbed.withColumn("day", first_day)
         self.sessions.upsert(counted.unionByName(absorbed, allowMissingColumns=True), batch_id)
         changed.discard()
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where(all_present("session_end"))
+        is_first_copy = F.col("day") == self._day(self._slot("session_start"))
+        return self.sessions.read().where(all_present("session_end") & is_first_copy).drop("day")
+
+    def _slot(self, instant: str) -> Column:
+        return period_number(instant, self.gap_seconds)
+
+    def _day(self, slot: Column) -> Column:
+        """The day on which a slot starts."""
+        return F.floor(slot * self.gap_seconds / DAY)
 
     def _summarise(self, events: DataFrame) -> DataFrame:
-        slot = period_number("event_time", self.gap_seconds).alias("slot")
-        return events.groupBy("user_id", slot, "product_id").agg(
+        slot = self._slot("event_time")
+        dated = events.withColumns({"day": self._day(slot), "slot": slot})
+        return dated.groupBy("user_id", "day", "slot", "product_id").agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.count("*").alias("events"),
             F.count_if(is_action(PURCHASE)).alias("purchases"),
         )
 
-    def _spans(self, new_activity: DataFrame, first_slot: int) -> DataFrame:
+    def _spans(self, new_activity: DataFrame, nearby: DataFrame) -> DataFrame:
         """The batch's span per user and slot, and those users' sessions that it could reach."""
         new = new_activity.groupBy("user_id", "slot").agg(
             F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end")
         )
-        horizon = F.timestamp_seconds(F.lit((first_slot - 1) * self.gap_seconds))
         # A superseded session lies inside the one that replaced it, so it does no harm here.
-        stored = (
-            self.sessions.read_unresolved()
-            .where(F.col("session_end") >= horizon)
-            .join(new, "user_id", "left_semi")
-        )
-        columns = ["user_id", "session_start", "session_end"]
+        stored = nearby.where(all_present("session_end")).join(new, "user_id", "left_semi")
+        columns = ["user_id", *_BOUNDS]
         return new.select(*columns, F.lit(True).alias("is_new")).unionByName(
             stored.select(*columns, F.lit(False).alias("is_new"))
         )
@@ -107,15 +121,12 @@ class SessionJob(StreamJob):
             .withColumnRenamed("opening", "session_start")
         )
 
-    def _count(self, sessions: DataFrame, first_slot: int) -> DataFrame:
-        bounds = ["session_start", "session_end"]
-        covered = F.sequence(*(period_number(name, self.gap_seconds) for name in bounds))
-        slots = sessions.select("user_id", *bounds, F.explode(covered).alias("slot"))
+    def _count(self, sessions: DataFrame, activity: DataFrame) -> DataFrame:
+        covered = F.sequence(*map(self._slot, _BOUNDS))
+        slots = sessions.select("user_id", *_BOUNDS, F.explode(covered).alias("slot"))
         # Both sides are read from files, so adaptive execution can split an overfull slot.
         return (
-            self.activity.read()
-            .where(F.col("slot") >= first_slot)
-            .join(slots, ["user_id", "slot"])
-            .groupBy("user_id", *bounds)
+            activity.join(slots, ["user_id", "slot"])
+            .groupBy("user_id", *_BOUNDS)
             .agg(*sums("events", "purchases"), F.count_distinct("product_id").alias("products"))
         )

@@ -48,13 +48,17 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     table = VersionedTable(spark, tmp_path, "id bigint")
     table.replace(spark.range(1))
     earlier = table.read()
-    table.replace(spark.range(5, 6))
+    for _ in range(100):
+        table.replace(spark.range(5, 6, numPartitions=1))
     assert (rows(earlier), ids(table)) == ([(0,)], [5])
+    table.retention_seconds = 0
+    table.replace(spark.range(1))
+    assert len(list(tmp_path.glob("segment-*"))) == 1
 
 
 def test_folding_bounds_the_segments_and_spares_a_large_base(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, "id bigint, value int", ["id"])
-    table.max_segments, table.kept_versions = 4, 1
+    table.max_segments, table.retention_seconds = 4, 0
     table.upsert(spark.range(100).withColumn("value", F.lit(0)), 0)
     base = table.latest().segments[0]
     for batch in range(1, 8):
@@ -70,7 +74,7 @@ def test_a_writer_never_removes_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     before = set(tmp_path.rglob("*"))
     table = VersionedTable(spark, tmp_path, "id bigint")
-    table.kept_versions = 1
+    table.retention_seconds = 0
     for size in (2, 3):
         table.replace(spark.range(size))
     assert before <= set(tmp_path.rglob("*"))
@@ -96,7 +100,7 @@ def test_leftovers_are_listed_but_left_in_place(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     saved = scratch.save(spark.range(4), top=F.max("id"))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(urlparse(saved.place.path).path).parent == Path(urlparse(shared).path)
     assert saved.measures == {"count": 4, "top": 3}
 
