@@ -13,8 +13,8 @@ from marketmesh.session import session_builder
 from marketmesh.sources.landing import watch_landing, watch_landing_files
 from marketmesh.sources.tables import read_events
 from marketmesh.storage.graphs import ViewerDocument
-from marketmesh.storage.metrics import export_files
-from marketmesh.storage.tables import leftovers
+from marketmesh.storage.metrics import export_files, put_files
+from marketmesh.storage.tables import RETENTION_SECONDS, leftovers
 from marketmesh.streaming import graph, windows
 from marketmesh.streaming.ingest import IngestJob
 from marketmesh.streaming.intents import IntentOutcomeJob
@@ -28,11 +28,13 @@ STREAM_JOBS = {
     "ingest": IngestJob,
     "drop-resends": DropResendsJob,
     "graph": graph.GraphSnapshotJob,
+    "viewer-feed": graph.ViewerFeedJob,
     "graph-deltas": graph.GraphDeltaJob,
     "degree-changelog": graph.DegreeChangelogJob,
     "degree-estimates": graph.DegreeEstimateJob,
     "recent-graph": graph.RecentGraphJob,
     "windows": windows.WindowMetricsJob,
+    "live-window-files": windows.LiveWindowFilesJob,
     "window-files": windows.WindowFilesJob,
     "window-changelog": windows.WindowChangelogJob,
     "sliding-activity": windows.SlidingActivityJob,
@@ -77,13 +79,19 @@ def _live(args: argparse.Namespace) -> None:
         lateness_seconds=args.lateness_seconds,
         max_lead_seconds=args.max_lead_seconds,
         max_files=args.max_files,
+        viewer_feed=args.viewer_feed,
+        window_files=args.window_files,
+        retention_seconds=args.retention_seconds,
     )
     totals.show()
 
 
 def _stream(args: argparse.Namespace) -> None:
-    job = STREAM_JOBS[args.job](_session(), args.job_dir)
-    watch = watch_landing_files if isinstance(job, IngestJob) else watch_landing
+    if args.job == "ingest":
+        job, watch = IngestJob(_session(), args.job_dir, args.landing_dir), watch_landing_files
+    else:
+        job, watch = STREAM_JOBS[args.job](_session(), args.job_dir), watch_landing
+    job.retain(args.retention_seconds)
     stream = watch(job.spark, args.landing_dir, args.max_files)
     run_jobs([job], stream, args.trigger_seconds, args.run_seconds)
     job.result().show(truncate=60)
@@ -92,6 +100,8 @@ def _stream(args: argparse.Namespace) -> None:
 def _repair_windows(args: argparse.Namespace) -> None:
     job = windows.WindowMetricsJob(_session(), args.windows_dir)
     job.metrics.upsert(document_entries(read_events(job.spark, args.data_dir), args.window_seconds))
+    if job.folder.holds("files"):
+        put_files(document_files(job.result()), job.folder.child("files"))
 
 
 def _export_snapshot(args: argparse.Namespace) -> None:
@@ -131,6 +141,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     pacing.add_argument("--run-seconds", type=float, help="stop after this long")
     pacing.add_argument("--max-files", type=int, help="files to take per micro-batch")
+    pacing.add_argument(
+        "--retention-seconds",
+        type=float,
+        default=RETENTION_SECONDS,
+        help="how long a superseded version of the output stays readable",
+    )
 
     command("list", _list, "list the ready-to-run queries")
 
@@ -150,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     live = command("live", _live, "keep graph snapshots and window documents current", pacing)
     for folder in ("landing_dir", "graph_dir", "windows_dir"):
         live.add_argument(folder)
+    live.add_argument("--viewer-feed", action="store_true", help="add a JSON patch per batch")
+    live.add_argument("--window-files", action="store_true", help="add a JSON file per window")
     live.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
     live.add_argument("--lateness-seconds", type=int, default=LATENESS_SECONDS)
     live.add_argument(

@@ -91,6 +91,20 @@ DELIVERED = """delivered AS (
     WHERE event_time IS NOT NULL
 )"""
 
+# The window ``documents`` as files of their own.
+FILES = """files AS (
+    SELECT window_key || '.json' AS file_name,
+           concat_ws(chr(10), '{',
+               '  "window_start": "' || window_start || '",',
+               '  "window_end": "' || window_end || '",',
+               '  "actions": {',
+               string_agg('    ' || to_json(action) || ': ' || n, ',' || chr(10) ORDER BY action),
+               '  },',
+               '  "total_actions": ' || total_actions, '}') AS body
+    FROM documents JOIN entries USING (window_start, window_end)
+    GROUP BY window_key, window_start, window_end, total_actions
+)"""
+
 
 def documents(events: str = "ev", seconds: int = 10) -> str:
     """``documents``: the window documents of a relation of events."""

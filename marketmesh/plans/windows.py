@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from marketmesh.analytics import traffic
 from marketmesh.functions.documents import window_key
-from marketmesh.functions.time import HOUR
 from marketmesh.operators import windows
 from marketmesh.plans import sql
+from marketmesh.schema import WINDOW_SECONDS
 from marketmesh.sources.tables import read_events, read_table
 from marketmesh.storage.metrics import MetricFileTable, export_files, read_files
 from marketmesh.storage.scratch import scratch_folder
@@ -19,19 +19,6 @@ _COUNTS = f"""counts AS (
     FROM ev WHERE event_time IS NOT NULL GROUP BY ALL
 )"""
 
-_FILES = """files AS (
-    SELECT window_key || '.json' AS file_name,
-           concat_ws(chr(10), '{',
-               '  "window_start": "' || window_start || '",',
-               '  "window_end": "' || window_end || '",',
-               '  "actions": {',
-               string_agg('    ' || to_json(action) || ': ' || n, ',' || chr(10) ORDER BY action),
-               '  },',
-               '  "total_actions": ' || total_actions, '}') AS body
-    FROM documents JOIN entries USING (window_start, window_end)
-    GROUP BY window_key, window_start, window_end, total_actions
-)"""
-
 
 def window_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the archived events per 10-second window and action."""
@@ -81,7 +68,7 @@ def backfill_window_metrics(
 
 
 BACKFILL_WINDOW_METRICS_SQL = f"""
-WITH {sql.EVENTS}, {sql.documents()}, {_FILES}
+WITH {sql.EVENTS}, {sql.documents()}, {sql.FILES}
 SELECT file_name,
        CASE WHEN files.body IS NULL THEN 'kept'
             WHEN metric_files.body IS NULL THEN 'inserted' ELSE 'replaced' END AS change,
@@ -91,18 +78,19 @@ FROM files FULL JOIN metric_files USING (file_name)
 
 
 def export_window_files(
-    spark: SparkSession, data_dir: str, window_seconds: int = HOUR, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window_seconds: int = WINDOW_SECONDS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each hour's document as an indented JSON file named after it, and read them back."""
+    """Write each window's document as an indented JSON file named after it, and read them back."""
     documents = windows.window_documents(read_events(spark, data_dir), window_seconds)
     folder = output_dir or scratch_folder(spark, "window-files")
     export_files(windows.document_files(documents), folder)
     return read_files(spark, folder).select("file_name", "body")
 
 
-EXPORT_WINDOW_FILES_SQL = (
-    f"WITH {sql.EVENTS}, {sql.documents(seconds=HOUR)}, {_FILES} SELECT * FROM files"
-)
+EXPORT_WINDOW_FILES_SQL = f"WITH {sql.EVENTS}, {sql.documents()}, {sql.FILES} SELECT * FROM files"
 
 
 def window_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

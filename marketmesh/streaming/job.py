@@ -4,7 +4,7 @@ import logging
 import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from marketmesh.session import (
 )
 from marketmesh.sources.replay import Replay
 from marketmesh.storage.folders import Folder
+from marketmesh.storage.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +50,10 @@ _LOCAL_CHECKPOINTS = {
     ),
 }
 
+# A job that is stopped while it logs its very first batch leaves a draft in its checkpoint, and
+# Spark would refuse ever to start on that folder again.
+_BEFORE_FIRST_COMMIT = {f"{_STREAMING}.verifyCheckpointDirectoryEmptyOnStart": "false"}
+
 _POLL_SECONDS = 0.02
 
 
@@ -84,6 +89,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def retain(self, seconds: float) -> None:
+        """Set how long readers can go on reading a superseded version of the job's tables."""
+        for table in vars(self).values():
+            if isinstance(table, VersionedTable):
+                table.retention_seconds = seconds
+
     def start(
         self,
         stream: DataFrame,
@@ -95,6 +106,8 @@ class StreamJob(ABC):
         ``idle_batches`` lets Spark run a batch without input, to release closed windows' state.
         """
         defaults = self.default_settings | (_LOCAL_CHECKPOINTS if self.folder.is_local else {})
+        if not Folder(self.spark, self.folder.child("checkpoint/commits")).names():
+            defaults |= _BEFORE_FIRST_COMMIT
         chosen = unless_set(self.spark, defaults) | self.required_settings
         chosen[SHUFFLE_PARTITIONS] = str(fixed_width(self.spark))
         chosen[f"{_STREAMING}.noDataMicroBatches.enabled"] = str(idle_batches).lower()
@@ -152,17 +165,24 @@ def catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
     return job.result()
 
 
-def replay_by_day(job: StreamJob, events: DataFrame) -> DataFrame:
-    """Feed a job an archive, one micro-batch per UTC date of ``landed_at``; return its result."""
-    replay = Replay(events, utc_date("landed_at"), job.input_columns)
+def replay_by_day(
+    job: StreamJob, archive: DataFrame, decode: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Feed a job an archive, one micro-batch per UTC date of ``landed_at``; return its result.
+
+    If the archive holds something other than events, ``decode`` makes them inside the stream.
+    """
+    columns = archive.columns if decode else job.input_columns
+    replay = Replay(archive, utc_date("landed_at"), columns)
+    stream = decode(replay.stream) if decode else replay.stream
     if not replay.releases_atomically:
         for delivery in replay.deliveries:
             replay.release(delivery)
-            catch_up(job, replay.stream)
+            catch_up(job, stream)
         return job.result()
 
     # The next delivery follows at once and releases closed state, so idle batches are not needed.
-    query = job.start(replay.stream, trigger_seconds=0, idle_batches=False)
+    query = job.start(stream, trigger_seconds=0, idle_batches=False)
     try:
         for delivery in replay.deliveries:
             replay.release(delivery)

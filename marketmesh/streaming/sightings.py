@@ -16,7 +16,10 @@ AGGREGATES_SIGHTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.e
 
 
 def batch_mark() -> Column:
-    """A value that tells micro-batches apart. Spark checkpoints it, so a replay gets the same."""
+    """A value that tells micro-batches apart. Spark checkpoints it, so a replay gets the same.
+
+    It comes from a clock, which can be set back, so marks are only ever tested for equality.
+    """
     return F.current_timestamp()
 
 
@@ -28,14 +31,14 @@ def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each batch's distinct keys, with ``is_first`` and the least value of their other columns.
 
     Needs update mode. Streaming ``dropDuplicates`` would ship every copy of a hot key to one task;
-    an aggregate combines the copies before the shuffle. A key's state is the mark of the batch that
-    first brought it. There is no watermark, so it is remembered for ever.
+    an aggregate combines the copies before the shuffle. A key is new while all its marks are the
+    same. There is no watermark, so it is remembered for ever.
     """
     least = [F.min(name).alias(name) for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_mark", batch_mark())
         .groupBy(*keys)
-        .agg((F.min("_mark") == batch_mark()).alias("is_first"), *least)
+        .agg((F.min("_mark") == F.max("_mark")).alias("is_first"), *least)
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketmesh.operators.windows import document_listing
-from marketmesh.plans import sql, streams
+from marketmesh.plans import live, sql, streams
 from marketmesh.sources import tables
 from marketmesh.sources.replay import Replay
 from marketmesh.sources.stored_graph import StoredGraph
@@ -26,11 +26,13 @@ from tests.made_up import write_events
 
 EXPECTED = {
     graph.GraphSnapshotJob: f"WITH {sql.ARCHIVE_GRAPH} {sql.elements()}",
+    graph.ViewerFeedJob: f"WITH {sql.EVENTS}, {live.VIEWER_PATCHES}",
     graph.GraphDeltaJob: streams.STREAM_GRAPH_DELTAS_SQL,
     graph.DegreeChangelogJob: streams.STREAM_DEGREE_CHANGELOG_SQL,
     graph.DegreeEstimateJob: brute_force.approx_stream_degrees,
     graph.RecentGraphJob: streams.STREAM_RECENT_GRAPH_SQL,
     windows.WindowMetricsJob: streams.STREAM_WATERMARK_DOCUMENTS_SQL,
+    windows.LiveWindowFilesJob: live.LIVE_WINDOW_FILES_SQL.replace(sql.LANDED_EVENTS, sql.EVENTS),
     windows.WindowFilesJob: f"""
         SELECT replace('window_' || window_start || '__' || window_end || '.json', ':', '-')
             AS file_name
