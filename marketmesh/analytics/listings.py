@@ -1,6 +1,6 @@
 """The life of a listing: how long it takes to sell, and whom to tell when its price falls."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmesh.functions.events import (
@@ -8,36 +8,57 @@ from marketmesh.functions.events import (
     first_known,
     has_usable_price,
     is_action,
+    sums,
     tidy,
 )
 from marketmesh.functions.time import HOUR, seconds_between
 from marketmesh.schema import INTENT, LIKE, PURCHASE
+from marketmesh.sources.stored_graph import StoredGraph
 from marketmesh.storage.scratch import save
 
 _OFFER = ["product_id", "seller_id"]
 
 
-def time_to_sale(events: DataFrame) -> DataFrame:
+def time_to_sale(events: DataFrame, earlier: StoredGraph) -> DataFrame:
     """Per category and age in hours, the estimated share of listings that are still unsold.
 
-    A listing's age runs from its first event to its first purchase. One that is unsold when the
-    archive ends counts only up to the age it has reached (Kaplan and Meier, 1958), so recent
-    listings do not pass for slow ones. The windows run over one row per category and hour of age.
+    A listing's age runs from its first trace, in the events or in the ``earlier`` graph, to its
+    first purchase. It counts only at the ages at which it was watched (Kaplan and Meier, 1958):
+    from its first event until it sells or the archive's last file lands. So recent listings do not
+    pass for slow ones, nor old ones for quick ones. Those that sold earlier are left out, and no
+    event counts as later than its arrival. The windows run over one row per category and age.
     """
     dated = events.where(all_present("product_id", "event_time"))
-    listings = dated.groupBy("product_id").agg(
+    dated = dated.withColumn("event_time", F.least("event_time", "landed_at"))
+    watched = dated.groupBy("product_id").agg(
         tidy(first_known("product_cat")).alias("product_cat"),
-        F.min("event_time").alias("listed_at"),
+        F.min("event_time").alias("first_seen"),
         F.min(F.when(is_action(PURCHASE), F.col("event_time"))).alias("sold_at"),
     )
-    observed_until = F.coalesce("sold_at", events.agg(F.max("event_time")).scalar())
+    traces = earlier.rows().where((F.col("type") == "product") | (F.col("action") == PURCHASE))
+    past = traces.groupBy(F.coalesce("id", "dst").alias("product_id")).agg(
+        F.min("committed_at").alias("stored_at"), F.max("action").alias("earlier_sale")
+    )
+    listings = watched.join(past, "product_id", "left").where(F.isnull("earlier_sale"))
+
+    def step(instant: Column, entering: int, sold: Column) -> Column:
+        age = F.floor(seconds_between(F.least("stored_at", "first_seen"), instant) / HOUR)
+        counts = F.lit(entering).alias("entering"), F.lit(1 - entering).alias("leaving")
+        return F.struct(age.alias("age_hours"), *counts, sold.cast("int").alias("sold"))
+
+    watched_until = F.coalesce("sold_at", events.agg(F.max("landed_at")).scalar())
+    entry = step(F.col("first_seen"), 1, F.lit(False))
+    departure = step(F.col("watched_until"), 0, F.isnotnull("sold_at"))
     by_age = Window.partitionBy("product_cat").orderBy("age_hours")
+    on_sale = F.sum(F.col("entering") - F.col("leaving")).over(by_age) + F.col("leaving")
     return (
-        listings.withColumn("age", seconds_between("listed_at", observed_until))
-        .groupBy("product_cat", F.floor(F.col("age") / HOUR).alias("age_hours"))
-        .agg(F.count("*").alias("leaving"), F.count("sold_at").alias("sold"))
-        .withColumn("on_sale", F.sum("leaving").over(by_age.orderBy(F.desc("age_hours"))))
+        listings.withColumn("watched_until", watched_until)
+        .select("product_cat", F.inline(F.array(entry, departure)))
+        .groupBy("product_cat", "age_hours")
+        .agg(*sums("entering", "leaving", "sold"))
+        .withColumn("on_sale", on_sale)
         .withColumn("unsold_share", F.product(1 - F.col("sold") / F.col("on_sale")).over(by_age))
+        .where(F.col("leaving") > 0)
         .select("product_cat", "age_hours", "on_sale", "sold", "unsold_share")
     )
 
@@ -45,13 +66,13 @@ def time_to_sale(events: DataFrame) -> DataFrame:
 def price_drop_alerts(events: DataFrame, min_drop: float = 0.1) -> DataFrame:
     """Users whose liked or wanted offer now costs at least ``min_drop`` less than they last saw.
 
-    An offer's price is the lowest usable one at its latest like or intent. Users who have bought
-    the product, from any seller, are left out.
+    An offer's price is the lowest usable one at its latest like or intent, whether or not that
+    names a user. Users who have bought the product, from any seller, are left out.
     """
     sighting = F.struct("event_time", (-F.col("price")).alias("cheapness"))
     # Saved, so that Spark can split the join on an offer that a large share of the users watch.
     watchers = save(
-        events.where(all_present("user_id", *_OFFER, "event_time"))
+        events.where(all_present(*_OFFER, "event_time"))
         .where(is_action(LIKE, INTENT) & has_usable_price())
         .groupBy("user_id", *_OFFER)
         .agg(F.max(sighting).alias("seen"))
@@ -59,7 +80,8 @@ def price_drop_alerts(events: DataFrame, min_drop: float = 0.1) -> DataFrame:
     current = save(watchers.groupBy(*_OFFER).agg((-F.max("seen")["cheapness"]).alias("price"))).rows
     buyers = events.where(is_action(PURCHASE)).select("user_id", "product_id").distinct()
     return (
-        watchers.join(current, _OFFER)
+        watchers.where(all_present("user_id"))
+        .join(current, _OFFER)
         .withColumns({"seen_at": F.col("seen.event_time"), "seen_price": -F.col("seen.cheapness")})
         .where(F.col("price") <= F.col("seen_price") * (1 - min_drop))
         .join(buyers, ["user_id", "product_id"], "left_anti")

@@ -92,15 +92,24 @@ def competing_sellers(events: DataFrame) -> DataFrame:
 
 
 def store_daily_audiences(events: DataFrame, path: str) -> VersionedTable:
-    """Store one sketch of users per seller and date. Dates absent from the events are kept."""
-    sketches = (
+    """Merge the events' users into one stored sketch per seller and date.
+
+    Late events can be added at any time, and adding the same events again changes nothing.
+    """
+    key = ["seller_id", "event_date"]
+    schema = "seller_id string, event_date date, audience binary"
+    table, day = VersionedTable(events.sparkSession, path, schema), F.expr("string(event_date)")
+    new = save(
         events.where(all_present("seller_id", "user_id", "event_time"))
-        .groupBy("seller_id", utc_date("event_time").alias("event_date"))
-        .agg(distinct_sketch("user_id").alias("audience"))
+        .withColumn("event_date", utc_date("event_time"))
+        .groupBy(*key)
+        .agg(distinct_sketch("user_id").alias("audience")),
+        days=F.collect_set(day),
     )
-    schema = "seller_id string, event_date date, audience binary"
-    table = VersionedTable(events.sparkSession, path, schema)
-    table.replace_partitions(sketches.withColumn("day", F.col("event_date").cast("string")), "day")
+    both = new.rows.unionByName(table.read_partitions(new.measures["days"]))
+    merged = both.groupBy(*key).agg(F.hll_union_agg("audience").alias("audience"))
+    table.replace_partitions(merged.withColumn("day", day), "day")
+    new.discard()
     return table
 
 

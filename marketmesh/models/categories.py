@@ -10,7 +10,6 @@ from marketmesh.operators.ordering import top_per_group
 from marketmesh.storage.scratch import save
 
 _PRICE_BANDS_PER_DOUBLING = 2
-_CATEGORIES_PER_CLUE = 8
 _SMOOTHING = 0.3
 
 
@@ -18,7 +17,7 @@ def infer_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
     """``(product_id, known_cat, predicted_cat)`` of every product that does not teach the model.
 
     A product teaches if it has a category and an event before ``cutoff``. Its users, sellers and
-    price bands are *clues*. The model is each clue's commonest categories among teaching products,
+    price bands are *clues*. The model counts every clue's categories among the teaching products,
     and a product's clues vote as in naive Bayes. Without a known clue the commonest category wins.
     """
     products = save(_known_categories(events, cutoff)).rows
@@ -26,9 +25,7 @@ def infer_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
     targets = products.where(~F.col("teaches")).select("product_id", "known_cat")
     clues = save(_clues(events)).rows
 
-    sightings = clues.join(teachers, "product_id").groupBy("clue", "category").count()
-    order = [F.desc("count"), "category"]
-    model = save(top_per_group(sightings, ["clue"], order, _CATEGORIES_PER_CLUE)).rows
+    model = save(clues.join(teachers, "product_id").groupBy("clue", "category").count()).rows
     votes = (
         clues.join(targets, "product_id", "left_semi")
         .join(model, "clue")
@@ -36,6 +33,7 @@ def infer_categories(events: DataFrame, cutoff: datetime) -> DataFrame:
         .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).cast("float").alias("score"))
     )
     winners = top_per_group(votes, ["product_id"], [F.desc("score"), "category"], 1)
+    order = [F.desc("count"), "category"]
     commonest = teachers.groupBy("category").count().orderBy(*order).limit(1).select("category")
     predicted = F.coalesce("category", commonest.scalar()).alias("predicted_cat")
     return targets.join(winners, "product_id", "left").select("product_id", "known_cat", predicted)

@@ -1,8 +1,11 @@
 """Product suggestions from a mixture of what is popular in each user's corners of the market.
 
 A *niche* is the whole market, a category in a town, or a seller's range. A product's score is the
-chance that the user picks one of their usual niches and then that product within it. Short lists
-per niche and per user are the model, so the work is linear in the users.
+chance that the user picks one of their niches and then that product within it.
+
+Every niche has a chart of all its products. A user reads the charts of all their niches, each as
+deep as the products that they know from it plus the number of suggestions. So the work is linear in
+the history, and the market's chart alone always holds enough products that are new to them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,6 @@ _PAIR = ["user_id", "product_id"]
 
 # Each kind of niche: the columns that name one, and the kind's weight in the mixture.
 _NICHES = {"market": ((), 0.4), "local": (("town", "category"), 1.0), "seller": (("seller",), 0.3)}
-_NICHES_PER_USER_AND_KIND = 3
 _NICHE_PRIOR = 20
 _TIE_BLOCKS = 64
 
@@ -37,95 +39,58 @@ def recommend(history: DataFrame, size: int = 10) -> DataFrame:
             F.max("seller_id").alias("seller"),
         )
     ).rows
-    seen = interests.select(*_PAIR)
-    best = save(_best(_unseen_scores(_usual_charts(interests, per_niche=2 * size), seen), size))
-
-    users = seen.select("user_id").distinct()
-    if best.count == size * users.count():
-        return best.rows
-    unserved = users.join(best.rows.where(F.col("rank") == size), "user_id", "left_anti")
-    fill = _popular_unseen(seen, save(unserved).rows, size).join(best.rows, _PAIR, "left_anti")
-    return _best(best.rows.drop("rank").unionByName(fill), size)
-
-
-def _best(scores: DataFrame, size: int) -> DataFrame:
+    scores = _unseen_scores(_chart_pages(interests, size), interests.select(*_PAIR))
     ranked = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], size)
     return ranked.select("user_id", "rank", "product_id", "score")
 
 
-def _usual_charts(interests: DataFrame, per_niche: int) -> DataFrame:
-    """Per user and usual niche, the ``chart`` of its products and what one fan of them is worth."""
+def _chart_pages(interests: DataFrame, size: int) -> DataFrame:
+    """The pages of ``size`` products that each user reads, and what one fan of them is worth."""
 
     def niche(kind: str) -> Column:
         columns, weight = _NICHES[kind]
         name = F.when(all_present(*columns), F.xxhash64(F.lit(kind), *columns))
-        return F.struct(
-            F.lit(kind).alias("kind"), F.lit(weight).alias("weight"), name.alias("niche")
-        )
+        return F.struct(F.lit(weight).alias("weight"), name.alias("niche"))
 
     members = interests.select(*_PAIR, F.inline(F.array(*map(niche, _NICHES))))
     members = members.where(all_present("niche"))
 
-    fans = members.groupBy("niche", "product_id").agg(F.count("*").alias("fans"))
-    charts = save(
-        top_per_group(fans, ["niche"], [F.desc("fans"), "product_id"], per_niche)
-        .groupBy("niche")
+    fans = save(members.groupBy("niche", "product_id").agg(F.count("*").alias("fans"))).rows
+    # Ties are broken by a hash first, so that a long tail of equal products falls into blocks.
+    standing = F.struct(-F.col("fans"), F.pmod(F.xxhash64("product_id"), F.lit(_TIE_BLOCKS)))
+    pages = save(
+        running(fans, ["niche"], standing, [standing, "product_id"], place=(F.sum, F.lit(1)))
+        .groupBy("niche", F.floor((F.col("place") - 1) / size).alias("page"))
         .agg(F.collect_list(F.struct("product_id", "fans")).alias("chart"))
-        .join(members.groupBy("niche").agg(F.count("*").alias("niche_size")), "niche")
     ).rows
+    sizes = save(fans.groupBy("niche").agg(F.sum("fans").alias("niche_size"))).rows
 
-    visits = members.groupBy("user_id", "kind", "weight", "niche").agg(F.count("*").alias("visits"))
-    habits = top_per_group(
-        visits, ["user_id", "kind"], [F.desc("visits"), "niche"], _NICHES_PER_USER_AND_KIND
-    ).join(interests.groupBy("user_id").agg(F.count("*").alias("activity")), "user_id")
-
+    visits = members.groupBy("user_id", "weight", "niche").agg(F.count("*").alias("visits"))
+    activity = interests.groupBy("user_id").agg(F.count("*").alias("activity"))
     picks_niche = F.col("weight") * F.col("visits") / (F.col("activity") + 1)
-    affinities = save(habits.select("user_id", "niche", picks_niche.alias("affinity"))).rows
+    page = F.explode(F.sequence(F.lit(0), F.ceil(F.col("visits") / size))).alias("page")
+    habits = visits.join(activity, "user_id")
+    read = save(habits.select("user_id", "niche", page, picks_niche.alias("affinity"))).rows
     per_fan = (F.col("affinity") / (F.col("niche_size") + _NICHE_PRIOR)).alias("per_fan")
-    return affinities.join(charts, "niche").select("user_id", "chart", per_fan)
+    charts = read.join(sizes, "niche").join(pages, ["niche", "page"])
+    return charts.select("user_id", "chart", per_fan)
 
 
 def _unseen_scores(charts: DataFrame, seen: DataFrame) -> DataFrame:
     """Add up the scores in each user's charts, without the products that the user has seen.
 
     What a user has seen travels with their charts as vetoes, so the many scores are never shuffled.
-    A very active user's list is first cut down to the products that their charts hold.
+    Only those of a very active user are, which spreads them over all tasks.
     """
-    is_hot = hot_key_test(seen, ["user_id"])
-    if is_hot is not None:
-        charted = charts.where(is_hot).select("user_id", F.inline("chart"))
-        seen = seen.where(~is_hot).union(seen.where(is_hot).join(charted, _PAIR, "left_semi"))
-    vetoes = seen.selectExpr("user_id", "array(struct(product_id, 0L AS fans)) AS chart")
-    return (
-        spread(charts.unionByName(vetoes, allowMissingColumns=True), "user_id")
-        .select("user_id", "per_fan", F.inline("chart"))
-        .groupBy(*_PAIR)
-        .agg(F.expr("sum(per_fan * fans) AS score"), F.expr("bool_or(per_fan IS NULL) AS is_seen"))
-        .where("NOT is_seen")
-    )
-
 
-def _popular_unseen(seen: DataFrame, users: DataFrame, size: int) -> DataFrame:
-    """At least the ``size`` most popular products new to each of these users, scored below zero.
+    def added_up(pages: DataFrame) -> DataFrame:
+        # Single precision hides the order of the additions, which would otherwise decide ties.
+        score = F.expr("double(float(sum(per_fan * fans))) AS score")
+        entries = pages.select("user_id", "per_fan", F.inline("chart")).groupBy(*_PAIR)
+        return entries.agg(score, F.expr("every(per_fan IS NOT NULL) AS is_new")).where("is_new")
 
-    In the popularity ranking they lie within ``size`` places of the top or of a product the user
-    has seen, so a user who has seen nearly everything is served without a scan of the catalogue.
-    """
-    ranking = running(
-        seen.groupBy("product_id").count(),
-        [],
-        block=F.struct(-F.col("count"), F.pmod(F.xxhash64("product_id"), F.lit(_TIE_BLOCKS))),
-        order=["product_id"],
-        place=(F.sum, F.lit(1)),
-    )
-    places = save(ranking.select("product_id", "place")).rows
-    taken = seen.join(users, "user_id").join(places, "product_id").select("user_id", "place")
-    following = F.sequence(F.col("place") + 1, F.col("place") + size)
-    return (
-        taken.unionByName(users.withColumn("place", F.lit(0)))
-        .select("user_id", F.explode(following).alias("place"))
-        .distinct()
-        .join(taken, ["user_id", "place"], "left_anti")
-        .join(places, "place")
-        .select(*_PAIR, (-F.col("place")).cast("double").alias("score"))
-    )
+    vetoes = seen.selectExpr("user_id", "array(struct(product_id, 0L AS fans)) AS chart")
+    pages = charts.unionByName(vetoes, allowMissingColumns=True)
+    if (is_hot := hot_key_test(seen, ["user_id"])) is None:
+        return added_up(spread(pages, "user_id"))
+    return added_up(spread(pages.where(~is_hot), "user_id")).union(added_up(pages.where(is_hot)))

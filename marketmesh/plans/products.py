@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmesh.analytics import baskets, listings, market, related
 from marketmesh.plans import sql
+from marketmesh.sources.stored_graph import StoredGraph
 from marketmesh.sources.tables import read_events
 
 
@@ -99,39 +100,46 @@ watched AS (
            first(ev.price) OVER (
                PARTITION BY product_id, seller_id ORDER BY event_time DESC, ev.price) AS price
     FROM ev WHERE action_type IN ('AIME', 'VOUT') AND {sql.USABLE_PRICE}
-        AND user_id || product_id || seller_id IS NOT NULL AND event_time IS NOT NULL
+        AND product_id || seller_id IS NOT NULL AND event_time IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY user_id, product_id, seller_id ORDER BY event_time DESC, ev.price) = 1
 )
 SELECT * FROM watched
 ANTI JOIN (SELECT * FROM ev WHERE action_type = 'ACHAT') USING (user_id, product_id)
-WHERE price <= seen_price * 0.9
+WHERE user_id IS NOT NULL AND price <= seen_price * 0.9
 """
 
 
 def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per category the share of listings still unsold at each age in hours."""
-    return listings.time_to_sale(read_events(spark, data_dir))
+    return listings.time_to_sale(read_events(spark, data_dir), StoredGraph.load(spark, data_dir))
 
 
 TIME_TO_SALE_SQL = f"""
-WITH {sql.EVENTS},
+WITH {sql.EVENTS}, {sql.STORE},
 listings AS (
-    SELECT first(product_cat ORDER BY event_time, product_cat)
+    SELECT product_id,
+           first(product_cat ORDER BY moment, product_cat)
                FILTER (product_cat IS NOT NULL) AS category,
-           min(event_time) AS listed_at, min(event_time) FILTER (action_type = 'ACHAT') AS sold_at,
-           (SELECT max(event_time) FROM ev) AS archive_end
-    FROM ev WHERE product_id IS NOT NULL AND event_time IS NOT NULL GROUP BY product_id
+           min(moment) AS first_seen, min(moment) FILTER (action_type = 'ACHAT') AS sold_at,
+           least(min(moment), (
+               SELECT min(first_commit) FROM kept_vertices
+               WHERE id = product_id AND type = 'product')) AS listed_at,
+           (SELECT max(landed_at) FROM ev) AS archive_end
+    FROM (SELECT *, least(event_time, landed_at) AS moment FROM ev)
+    WHERE product_id IS NOT NULL AND event_time IS NOT NULL GROUP BY product_id
 ), aged AS (
     SELECT nullif(lower(trim(category, ' ')), '') AS product_cat, sold_at,
-           date_sub('hour', listed_at, coalesce(sold_at, archive_end)) AS age_hours
-    FROM listings
+           date_sub('hour', listed_at, first_seen) AS entry_age,
+           date_sub('hour', listed_at, coalesce(sold_at, archive_end)) AS exit_age
+    FROM listings WHERE product_id NOT IN (SELECT dst FROM kept_edges WHERE action = 'ACHAT')
 ), ages AS (
-    SELECT product_cat, age_hours,
-           (sum(count(*)) OVER (
-               PARTITION BY product_cat ORDER BY age_hours DESC))::BIGINT AS on_sale,
-           count(sold_at) AS sold
-    FROM aged GROUP BY 1, 2
+    SELECT exits.product_cat, age_hours, count(*) AS on_sale,
+           count(sold_at) FILTER (exit_age = age_hours) AS sold
+    FROM (SELECT DISTINCT product_cat, exit_age AS age_hours FROM aged) AS exits
+    JOIN aged ON exits.product_cat IS NOT DISTINCT FROM aged.product_cat
+        AND age_hours BETWEEN entry_age AND exit_age
+    GROUP BY 1, 2
 )
 SELECT *,
        product(1 - sold / on_sale) OVER (
