@@ -32,7 +32,7 @@ def lookalike_users(
     buckets = save(_buckets(eligible, bands)).rows
 
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    candidates = (
+    candidates = save(
         tiled_join(
             buckets.toDF("user_a", "size_a", "bucket"),
             buckets.toDF("user_b", "size_b", "bucket"),
@@ -41,10 +41,10 @@ def lookalike_users(
         .where((F.col("user_a") < F.col("user_b")) & (size_ratio >= min_similarity))
         .drop("bucket")
         .distinct()
-    )
+    ).rows
     shared = F.col("shared_products")
     return (
-        candidates.join(interests.toDF("user_a", "product_id"), "user_a")
+        tiled_join(candidates, interests.toDF("user_a", "product_id"), ["user_a"])
         .join(interests.toDF("user_b", "product_id"), ["user_b", "product_id"])
         .groupBy("user_a", "user_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared_products"))

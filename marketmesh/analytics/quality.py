@@ -12,6 +12,7 @@ from marketmesh.functions.time import HOUR, period_number, period_start, plus_se
 from marketmesh.operators.ordering import running
 from marketmesh.operators.windows import window_documents
 from marketmesh.schema import EVENT_FIELDS, TRIGGER_SECONDS, USER_ACTIONS, WINDOW_SECONDS
+from marketmesh.storage.scratch import save
 
 # What well-behaved senders produce: id prefixes, each followed by digits, and the price range.
 ID_PREFIXES = {"user_id": "usr_", "product_id": "prod_", "seller_id": "sel_"}
@@ -62,15 +63,16 @@ def late_events(
     Arrivals are cut into slots like the live trigger. The events of a slot move the clock for all
     later slots.
     """
-    dated = events.where(all_present("event_time"))
     slot = period_start("landed_at", trigger_seconds)
     window_end = plus_seconds(period_start("event_time", window_seconds), window_seconds)
-    arrivals = dated.groupBy(
-        utc_date("landed_at").alias("landed_date"), slot.alias("slot"), window_end.alias("end")
-    ).count()
-    ticks = dated.groupBy(plus_seconds(slot, trigger_seconds).alias("slot")).agg(
-        F.max("event_time").alias("newest")
-    )
+    keys = utc_date("landed_at").alias("landed_date"), slot.alias("slot"), window_end.alias("end")
+    cells = save(
+        events.where(all_present("event_time"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("count"), F.max("event_time").alias("newest"))
+    ).rows
+    arrivals = cells.drop("newest")
+    ticks = cells.select(plus_seconds("slot", trigger_seconds).alias("slot"), "newest")
     clocked = running(
         arrivals.unionByName(ticks, allowMissingColumns=True),
         [],

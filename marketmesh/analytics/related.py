@@ -2,10 +2,11 @@
 
 Pairing all products of each user would let one crawler square the work. So only *casual* users,
 whose number of products is bounded, are expanded into pairs. *Avid* users are never expanded: their
-part in a pair is looked up, and the pairs that they alone make are found from a short list.
+part in a pair is looked up. The pairs that they alone make are sought last, and only where they
+could still beat what a product already has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmesh.functions.events import all_present
@@ -30,8 +31,15 @@ def related_products(
     avid = save(members.where("is_avid"))
     pairs = _casual_pairs(members.where(~F.col("is_avid")))
     if avid.count:
-        pairs = _add_avid_users(pairs, _avid_pairs(avid.rows, products, size), avid.rows)
+        known = save(_add_avid_users(pairs, avid.rows)).rows
+        floors = _best(known, size).where(F.col("rank") == size).select("product_id", "similarity")
+        rivals = _avid_pairs(avid.rows, products, floors, size)
+        rivals = rivals.join(known, ["a", "b"], "left_anti")
+        pairs = known.unionByName(_add_avid_users(rivals, avid.rows))
+    return _best(pairs, size)
 
+
+def _best(pairs: DataFrame, size: int) -> DataFrame:
     shared = F.col("shared_users")
     scored = pairs.where(shared >= MIN_SHARED).select(
         F.explode(F.array(F.array("a", "b"), F.array("b", "a"))).alias("ends"),
@@ -97,42 +105,66 @@ def _pair_columns() -> list[Column]:
     ]
 
 
-def _avid_pairs(avid: DataFrame, products: DataFrame, size: int) -> DataFrame:
+def _avid_pairs(avid: DataFrame, products: DataFrame, floors: DataFrame, size: int) -> DataFrame:
     """Every pair that shares only avid users and could still be among a product's best.
 
     Products with the same avid users differ, as partners of that kind, only in their audience, so
-    just the ``size + 1`` smallest of each circle can win. And since a pair needs two shared users,
-    it is found even if both products leave out their busiest one.
+    just the ``size + 1`` smallest of each circle can win. The similarity in ``floors``, which a
+    partner has to reach, limits the partner's audience, and the join meets only the bands of
+    audiences up to that limit. It also sets how many users the two must share. The seeker leaves
+    out half that many, its busiest, and the users that the join does find bound the similarity.
     """
     in_circles = products.where(F.col("avid_users") >= MIN_SHARED)
     finalists = top_per_group(in_circles, ["circle"], ["audience", "product_id"], size + 1)
     links = avid.where(F.col("user_id") != F.col("busiest_user"))
     card = F.struct("avid_users", "product_id", "audience")
-    seekers = links.select("user_id", card.alias("seeker"))
     offered = links.join(finalists.select("product_id"), "product_id")
+    offered = offered.select("user_id", _band(F.col("audience")).alias("band"), card.alias("offer"))
+
+    # A little is taken off the floor, so that rounding never costs a pair that ties with it.
+    floor = F.coalesce(F.col("similarity") * (1 - 1e-9), F.lit(0.0)).alias("floor")
+    own, audience = F.col("avid_users"), F.col("audience")
+    reachable = F.try_divide(own, "floor") + own - audience
+    quietest_first = Window.partitionBy("product_id").orderBy("activity", "user_id")
+    seekers = (
+        links.join(floors, "product_id", "left")
+        .select("*", floor, in_circles.agg(F.max("audience")).scalar().alias("largest"))
+        .where(F.col("floor") * audience <= own)
+        .withColumn("place", F.row_number().over(quietest_first))
+        .withColumn("left_out", F.greatest(F.lit(1), F.floor((F.col("floor") * audience + 1) / 2)))
+        .where(F.col("place") <= own - F.col("left_out"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.least(reachable, "largest")))))
+        .select("user_id", "band", "floor", "left_out", card.alias("seeker"))
+    )
+
+    def could_reach(shared: Column | str) -> Column:
+        at_most = F.least(shared, "offer.avid_users")
+        union = F.col("seeker.audience") + F.col("offer.audience") - at_most
+        return at_most / union >= F.col("floor")
+
     return (
-        tiled_join(seekers, offered.select("user_id", card.alias("finalist")), ["user_id"])
-        .where(F.col("seeker") != F.col("finalist"))
-        .select(
-            F.least("seeker", "finalist").alias("first"),
-            F.greatest("seeker", "finalist").alias("second"),
-        )
+        tiled_join(save(seekers).rows, save(offered).rows, ["user_id", "band"])
+        .where((F.col("seeker") != F.col("offer")) & could_reach("seeker.avid_users"))
+        .groupBy("seeker", "offer", "floor", "left_out")
+        .count()
+        .where(could_reach(F.col("count") + F.col("left_out")))
+        .select(F.least("seeker", "offer"), F.greatest("seeker", "offer"))
+        .toDF("first", "second")
         .select(*_pair_columns(), F.lit(0).alias("shared_users"))
+        .distinct()
     )
 
 
-def _add_avid_users(casual_pairs: DataFrame, avid_pairs: DataFrame, avid: DataFrame) -> DataFrame:
+def _band(audience: Column) -> Column:
+    return F.floor(F.log2(audience))
+
+
+def _add_avid_users(pairs: DataFrame, avid: DataFrame) -> DataFrame:
     """Complete the counts by trying the avid users of ``a``, the shorter list, on ``b``."""
-    key = ["a", "b", "audiences"]
-    pairs = save(
-        casual_pairs.unionByName(avid_pairs)
-        .groupBy(*key, "may_share_avid")
-        .agg(F.sum("shared_users").alias("shared_users"))
-    ).rows
+    key, pairs = ["a", "b", "audiences"], save(pairs).rows
     users = avid.select("product_id", "user_id")
     matches = (
-        pairs.where("may_share_avid")
-        .join(users.toDF("a", "user_id"), "a")
+        tiled_join(pairs.where("may_share_avid").select(*key), users.toDF("a", "user_id"), ["a"])
         .join(users.toDF("b", "user_id"), ["b", "user_id"], "left_semi")
         .select(*key, F.lit(1).alias("shared_users"))
     )
@@ -141,4 +173,5 @@ def _add_avid_users(casual_pairs: DataFrame, avid_pairs: DataFrame, avid: DataFr
         .unionByName(matches)
         .groupBy(*key)
         .agg(F.sum("shared_users").alias("shared_users"))
+        .where(F.col("shared_users") >= MIN_SHARED)
     )

@@ -59,7 +59,11 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     A pair enters at its first like, in the smallest category named at that instant. Each further
     stage is the first such action at or after the stage before.
     """
-    dated = events.where(all_present(*PAIR, "event_time"))
+    dated = save(
+        events.where(all_present(*PAIR, "event_time") & is_action(LIKE, INTENT, PURCHASE))
+        .groupBy(*PAIR, "action_type", "event_time")
+        .agg(F.min("product_cat").alias("product_cat"))
+    ).rows
     first_like = F.min(F.struct("event_time", F.isnull("product_cat"), "product_cat"))
     liked = save(
         dated.where(is_action(LIKE))
@@ -71,7 +75,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     ).rows.withColumn("reached", F.col("entered"))
 
     def advance(pairs: DataFrame, action: str) -> DataFrame:
-        steps = dated.where(is_action(action)).select(*PAIR, "event_time").distinct()
+        steps = dated.where(is_action(action)).select(*PAIR, "event_time")
         return (
             salted_join(steps, pairs, PAIR)
             .where(F.col("event_time") >= F.col("reached"))
@@ -83,7 +87,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         seconds = seconds_between("entered", "reached").alias("seconds")
         return pairs.select("product_cat", F.lit(stage).alias("stage"), seconds)
 
-    wanted = advance(liked, INTENT)
+    wanted = save(advance(liked, INTENT)).rows
     bought = advance(wanted, PURCHASE)
     stages = tagged(liked, "liked").union(tagged(wanted, "wanted")).union(tagged(bought, "bought"))
     counts = {name: F.count_if(F.col("stage") == name) for name in ("liked", "wanted", "bought")}

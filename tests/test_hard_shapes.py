@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from marketmesh.algorithms import cores
-from marketmesh.analytics import lookalikes
+from marketmesh.analytics import lookalikes, related
 from marketmesh.analytics.related import related_products
 from marketmesh.plans import algorithms, products, viewer
 from marketmesh.sources.tables import read_events
@@ -79,6 +79,22 @@ def test_related_products_are_exact_wherever_avid_users_begin(spark, tmp_path, c
     assert_matches_sql(result, data_dir, products.RELATED_PRODUCTS_SQL)
 
 
+def test_fifty_overlapping_crawlers_add_few_candidate_pairs(spark, tmp_path, monkeypatch):
+    rng, rivals, avid_pairs = random.Random(4), [], related._avid_pairs
+    pairs = [(f"crawler_{n}", item) for n in range(50) for item in rng.sample(range(400), 60)]
+    pairs += [(n, n % 50 * 8 + item) for n in range(600) for item in rng.sample(range(8), 5)]
+    data_dir = write_tables(tmp_path, interactions=linking(pairs))
+
+    def recording(*given):
+        rivals.append(avid_pairs(*given))
+        return rivals[0]
+
+    monkeypatch.setattr(related, "_avid_pairs", recording)
+    result = related_products(read_events(spark, data_dir), casual_limit=30)
+    assert_matches_sql(result, data_dir, products.RELATED_PRODUCTS_SQL)
+    assert rivals[0].count() < 0.25 * 50 * 60 * 59 / 2
+
+
 def test_wholesalers_count_towards_rules_without_being_expanded(spark, tmp_path):
     data_dir = write_tables(tmp_path, interactions=crawled_market(1, "ACHAT", 24))
     check_query(spark, "bought_together_rules", data_dir)

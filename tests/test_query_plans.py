@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from marketmesh.plans import graph, landing, quality, shoppers, windows
+from marketmesh.storage import scratch
 from tests.compare import plan
 
 
@@ -36,3 +39,15 @@ def test_the_quality_profile_reads_the_archive_once(spark, small_tables):
 def test_attribution_never_pairs_purchases_with_touches(spark, small_tables):
     text = plan(shoppers.purchase_attribution(spark, small_tables))
     assert not re.search(r"Join.*(Inner|Outer)", text)
+
+
+@pytest.mark.parametrize(
+    "query", [quality.late_event_audit, shoppers.conversion_funnel, windows.ordered_window_counts]
+)
+def test_queries_of_several_steps_scan_the_archive_once(spark, small_tables, monkeypatch, query):
+    steps, measured = [], scratch.measured
+    monkeypatch.setattr(scratch, "measured", lambda *given: steps.append(given) or measured(*given))
+    result = query(spark, small_tables)
+    frames = [rows for rows, _ in steps] + [result]
+    (reader,) = (rows for rows in frames if "interactions.parquet" in "".join(rows.inputFiles()))
+    assert reader is not result and plan(reader).count("FileScan") == 1
