@@ -1,5 +1,7 @@
 """Communities by label propagation under a modularity constraint (Barber and Clark, 2009)."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,41 @@ from marketmesh.storage.scratch import save
 # lets communities grow in a few sweeps instead of staying in fragments.
 _GAIN_STEP = 0.25
 
+_STATE = ("vertex", "degree", "is_product", "label")
+
 
-def communities(graph: NumberedGraph, sweeps: int = 3) -> DataFrame:
+def communities(graph: NumberedGraph, min_gain: float = 0.005) -> DataFrame:
     """``(id, degree, community, community_size)``. A community is named by its smallest id.
 
     Users and sellers move while products stand still, and then the other way, since moving all at
     once would swap labels back and forth. Labels only travel along edges, so a community never
-    spans two components, and every choice is deterministic.
+    spans two components, and every choice is deterministic. Sweeps go on until one adds less than
+    ``min_gain`` to the modularity.
     """
     state = graph.vertices.selectExpr(
         "vertex", "degree", "in_degree > 0 AS is_product", "vertex AS label"
     )
+    inside, expected = F.sum("inside") / graph.edge_count, F.sum("crowding").cast("double")
+    measure = inside - expected / (2.0 * graph.edge_count) ** 2
     with Adjacency(graph) as arcs:
-        for products in (False, True) * sweeps:
-            state = arcs.advance(_move(arcs, state, products, graph.edge_count)).rows
+        previous, modularity = -inf, -1.0
+        while graph.edge_count and modularity - previous > min_gain:
+            state = arcs.advance(_move(arcs, state, False, graph.edge_count)).rows.select(*_STATE)
+            moved = arcs.advance(_move(arcs, state, True, graph.edge_count), modularity=measure)
+            state = moved.rows.select(*_STATE)
+            previous, modularity = modularity, moved.measures["modularity"]
     naming = [F.min("vertex").alias("smallest"), F.count("*").alias("community_size")]
     names = save(graph.with_ids(state.groupBy("label").agg(*naming), "smallest", "community")).rows
-    members = graph.with_ids(state).join(names, "label")
+    members = graph.with_ids(salted_join(state, names, ["label"]))
     return members.select("id", "degree", "community", "community_size")
 
 
 def _move(arcs: Adjacency, state: DataFrame, products: bool, edge_count: int) -> DataFrame:
-    """Let one side of the graph join the neighbouring community that adds the most modularity."""
+    """Let one side of the graph join the neighbouring community that adds the most modularity.
+
+    The modularity before the move falls out of the same pass: ``inside`` counts a mover's edges
+    within its community, and ``crowding`` is a degree times the total degree of its community.
+    """
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     labelled = salted_join(state.select("vertex", "label"), volumes, ["label"])
     reaches_mover = F.col("forward" if products else "backward") > 0
@@ -44,9 +59,12 @@ def _move(arcs: Adjacency, state: DataFrame, products: bool, edge_count: int) ->
     others = F.col("volume") - F.when(F.col("is_current"), F.col("degree")).otherwise(0)
     gain = F.col("links") - F.col("degree") / (2 * edge_count) * others
     best = F.max(F.struct(F.ceil(gain / _GAIN_STEP), "volume", "label"))
+    moves, stays = F.col("is_product") == products, F.col("is_current")
+    inside = F.sum(F.when(moves & stays, F.col("links")).otherwise(0))
+    crowding = F.max(F.when(stays, F.col("volume"))).cast("decimal(18)") * F.col("degree")
     return (
         arcs.attach(options, state.drop("label"))
-        .where((F.col("is_product") == products) | F.col("is_current"))
+        .where(moves | stays)
         .groupBy("vertex", "degree", "is_product")
-        .agg(best["label"].alias("label"))
+        .agg(best["label"].alias("label"), inside.alias("inside"), crowding.alias("crowding"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketmesh.algorithms.adjacency import Adjacency, is_own, own
 from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.operators.graph import replace_ends, undirected
+from marketmesh.operators.skew import salted_join
 from marketmesh.storage.scratch import save
 from marketmesh.storage.tables import VersionedTable
 
@@ -75,7 +76,7 @@ class ComponentTable(VersionedTable):
             links = known.withColumn(end, F.coalesce("component", end)).drop("component")
         merged = save(connected_components(links.distinct()).select("id", "component")).rows
 
-        renamed = members.join(merged.toDF("component", "merged"), "component", "left")
+        renamed = salted_join(members, merged.toDF("component", "merged"), ["component"], "left")
         old = renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
         new = merged.join(members, "id", "left_anti")
         self.replace(old.unionByName(new, allowMissingColumns=True))

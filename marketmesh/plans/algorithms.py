@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmesh.algorithms import communities, components, cores, paths, ranking
+from marketmesh.algorithms import butterflies, communities, components, cores, paths, ranking
 from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.operators.graph import (
     edge_mentions,
@@ -75,6 +75,11 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.core_numbers(edge_mentions(read_events(spark, data_dir)))
 
 
+def butterfly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the closed motifs of two accounts and two products around every vertex."""
+    return butterflies.butterfly_counts(edge_mentions(read_events(spark, data_dir)))
+
+
 def approx_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids within one hop of each id, and estimate those within two and three."""
     return paths.hop_reach(_graph(spark, data_dir))

@@ -158,6 +158,19 @@ def hop_distances(result, data_dir):
     assert_same_rows(result, expected)
 
 
+def butterfly_counts(result, data_dir):
+    links = {((src, "account"), (dst, "product")) for src, dst, *_ in _edges(data_dir)}
+    ends = _grouped(pair for link in links for pair in (link, link[::-1]))
+    expected = []
+    for vertex, others in ends.items():
+        wedges = Counter(far for other in others for far in ends[other] if far != vertex)
+        butterflies = sum(math.comb(count, 2) for count in wedges.values())
+        paths = sum(count * (len(ends[far]) - 1) for far, count in wedges.items())
+        clustering = 2 * butterflies / paths if paths else None
+        expected.append((*vertex, len(others), butterflies, paths, clustering))
+    assert_same_rows(result, expected)
+
+
 def core_numbers(result, data_dir):
     ends = _ends(edge for edge in _edges(data_dir) if edge[0] != edge[1])
     left = {id: set(others) for id, others in ends.items()}
