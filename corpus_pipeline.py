@@ -3,13 +3,18 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
 return the columns that they were given, whatever their names. An empty table stays empty, and
 texts are read whole, however long they are.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.llm import line_dedup, queries, simhash
 from marketmesh.llm.tasks import dropping_shuffles
+from marketmesh.session import session_builder
 from marketmesh.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -76,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.data_dir, arguments.output_dir)

@@ -16,6 +16,7 @@ from tests.llm.test_byte_bpe import plain_encoder
 from tests.llm.test_line_dedup import brute_force
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
 from tests.llm.test_tokens import BYTES, WORDS, plain_ids, unpacked
+from tests.test_executor_loss import losing_executors
 
 
 def column_by_id(path: str, column: str = "text") -> dict:
@@ -88,6 +89,14 @@ def test_round_trip_digests(spark, small_tables, texts):
     assert sorted(queries.byte_pair_round_trip(spark, small_tables).collect()) == expected
 
 
+@pytest.mark.parametrize("name", ["language_model_scores", "deduplicated_lines", "simhash_groups"])
+def test_losing_shuffle_output_changes_nothing(spark, small_tables, name):
+    query = getattr(queries, name)
+    with losing_executors(spark) as losses:
+        disturbed = query(spark, small_tables).collect()
+    assert losses and sorted(disturbed) == sorted(query(spark, small_tables).collect())
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, medium_tables, tmp_path):
     pieces = corpus_pipeline.run(spark, medium_tables, str(tmp_path)).orderBy("start").collect()
     outputs = [tmp_path / name for name, _ in corpus_pipeline.STAGES]
