@@ -17,6 +17,9 @@ from marketmesh.llm.words import SpacedWords, WordMemo
 
 MEMO_BYTES = 48 * 2**20
 
+# Smaller than usual, since the worker also holds the tokenizer and the memo.
+_SLICE_BYTES = 4 * 2**20
+
 # A word that is a single token in common vocabularies, and never part of a word of letters.
 _SEPARATOR = " ~"
 
@@ -98,7 +101,7 @@ def encode_partition(batches: Batches, tokenizer: Broadcast, end_id: int) -> Bat
     Every document ends with ``end_id``. ``local_start`` counts the partition's ids before it.
     """
     before = 0
-    for docs in text_slices(batches):
+    for docs in text_slices(batches, _SLICE_BYTES):
         ids = _worker_encoder(tokenizer.value)(docs["text"])
         offsets = ids.offsets.to_numpy().astype(np.int64)
         ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
@@ -111,6 +114,7 @@ def encode_partition(batches: Batches, tokenizer: Broadcast, end_id: int) -> Bat
         }
         yield pa.record_batch(columns)
         before += len(ended)
+        pa.default_memory_pool().release_unused()
 
 
 def partition_starts(rows: DataFrame) -> DataFrame:
