@@ -1,3 +1,3 @@
 """Graph and time-window analytics for marketplace interaction events, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
