@@ -31,6 +31,8 @@ def session_builder() -> SparkSession.Builder:
             # Unlike the default type, this one lets filters on time skip files.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.sql.session.timeZone": "UTC",
+            # A backlog of small files would otherwise be listed by one task for each file.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
             **MANY_KEYS,
         }
     )
