@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketmesh.algorithms.adjacency import Adjacency, is_own, own
 from marketmesh.algorithms.numbering import NumberedGraph
+from marketmesh.operators import skew
 from marketmesh.operators.graph import EDGE
 from marketmesh.storage.scratch import save
 
@@ -79,21 +80,23 @@ def _one_step_on(age: str) -> list[Column]:
 def neighbourhoods(edges: DataFrame, foci: DataFrame, radius: int = 2) -> DataFrame:
     """Per focus, every edge whose ends both lie within ``radius`` hops, and the hops of each end.
 
-    A few hops touch too little of the graph to repay laying it out. ``edges`` should come from
-    files, which lets adaptive execution split the joins on a hub.
+    A few hops touch too little of the graph to repay laying it out. The hubs are found once, and
+    every join spreads their edges over many tasks. ``edges`` are read repeatedly, so save them.
     """
     arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, neighbour)")
+    hubs = save(skew.hot_keys(arcs, ["id"], skew.PIECE_ROWS)).rows
     near = save(foci.selectExpr("id AS focus_id", "id", "0 AS hops")).rows
     for hops in range(radius):
         frontier = near.where(F.col("hops") == hops)
-        reached = arcs.join(frontier, "id").selectExpr("focus_id", "neighbour", "hops + 1")
+        leaving = skew.salted_join(arcs, frontier, ["id"], hot=hubs)
+        reached = leaving.selectExpr("focus_id", "neighbour", "hops + 1")
         nearest = near.union(reached).groupBy("focus_id", "id").agg(F.min("hops").alias("hops"))
         near = save(nearest).rows
-    return (
-        edges.join(near.toDF("focus_id", "dst", "dst_hops"), "dst")
-        .join(near.toDF("focus_id", "src", "src_hops"), ["focus_id", "src"])
-        .select("focus_id", *EDGE, "src_hops", "dst_hops")
-    )
+    for end in ("dst", "src"):
+        of_end = near.toDF(f"{end}_focus", end, f"{end}_hops")
+        edges = skew.salted_join(edges, of_end, [end], hot=hubs.withColumnRenamed("id", end))
+    within = edges.where("src_focus = dst_focus")
+    return within.select(F.col("src_focus").alias("focus_id"), *EDGE, "src_hops", "dst_hops")
 
 
 def hop_reach(graph: NumberedGraph, max_hops: int = 3, precision: int = 10) -> DataFrame:

@@ -47,18 +47,16 @@ def degree_distribution(events: DataFrame) -> DataFrame:
 def daily_growth(events: DataFrame) -> DataFrame:
     """Per event date, the vertices and edges first seen that day and the graph's size so far."""
     dated = events.where(all_present("event_time")).withColumn("event_date", utc_date("event_time"))
+    # Each date is also a vertex of no role, so that it gets its row even if nothing else is new.
+    calendar = ("string(event_date)", "NULL", "'date'")
     births = graph_rows(
-        graph_mentions(dated, "event_date")
+        graph_mentions(dated, "event_date", also=[calendar])
         .groupBy(*MENTION)
         .agg(F.min("event_date").alias("event_date"))
     )
-    per_day = (
-        births.unionByName(dated.select("event_date"), allowMissingColumns=True)
-        .groupBy("event_date")
-        .agg(
-            *(F.count_if(F.col("type") == role).alias(f"new_{role}s") for role in ROLES),
-            F.count_if(is_edge()).alias("new_edges"),
-        )
+    per_day = births.groupBy("event_date").agg(
+        *(F.count_if(F.col("type") == role).alias(f"new_{role}s") for role in ROLES),
+        F.count_if(is_edge()).alias("new_edges"),
     )
     # One row per calendar date is left, so an unpartitioned window is safe.
     so_far = Window.orderBy("event_date")

@@ -12,10 +12,9 @@ from marketmesh.operators.graph import (
     GRAPH,
     VERTEX,
     as_graph,
+    build_graph,
     edge_ends,
     graph_additions,
-    graph_edges,
-    graph_vertices,
     is_edge,
     is_vertex,
     with_degrees,
@@ -23,14 +22,14 @@ from marketmesh.operators.graph import (
 from marketmesh.operators.ordering import running
 from marketmesh.sources.stored_graph import StoredGraph
 from marketmesh.storage.graphs import GraphTable
+from marketmesh.storage.scratch import save, scratch_scope
 
 _BATCHES_PER_BLOCK = 10_000
 
 
 def latest_snapshot(stored: StoredGraph) -> DataFrame:
     """The stored graph with ``snapshot_batch``, the newest committed batch that added a row."""
-    newest = stored.rows().agg(F.max("batch_id"))
-    return stored.graph().withColumn("snapshot_batch", newest.scalar())
+    return stored.graph().withColumn("snapshot_batch", F.lit(stored.newest_batch_id()).cast("long"))
 
 
 def compacted(stored: StoredGraph) -> DataFrame:
@@ -51,9 +50,12 @@ def rebuild(events: DataFrame, path: str) -> GraphTable:
 
     The two tables and their counts replace any earlier output at ``path`` in one step.
     """
-    edges = graph_edges(events)
     table = GraphTable(events.sparkSession, path, "degree bigint")
-    table.replace(as_graph(with_degrees(graph_vertices(events), edges), edges), split_by=["kind"])
+    with scratch_scope():
+        graph = save(build_graph(events)).rows
+        vertices = graph.where(is_vertex()).select(*VERTEX)
+        edges = graph.where(is_edge()).select(*EDGE)
+        table.replace(as_graph(with_degrees(vertices, edges), edges), split_by=["kind"])
     return table
 
 

@@ -7,6 +7,7 @@ from marketmesh.functions.events import action_counts, all_present, sums
 from marketmesh.functions.time import DAY, HOUR, MINUTE, period_number, period_start, utc_date
 from marketmesh.operators.windows import window_action_counts
 from marketmesh.schema import WINDOW_SECONDS
+from marketmesh.storage.scratch import save
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
@@ -44,14 +45,14 @@ def dense_series(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Dat
     per_day, lookback = DAY // window_seconds, MINUTE // window_seconds - 1
     counters = ("likes", "intents", "purchases", "total_actions")
     day, slot = F.col("day"), F.col("slot")
-    counts = (
+    counts = save(
         events.where(all_present("event_time"))
         .groupBy(
             period_number("event_time", DAY).alias("day"),
             F.pmod(period_number("event_time", window_seconds), F.lit(per_day)).alias("slot"),
         )
         .agg(*action_counts(), F.count("*").alias("total_actions"))
-    )
+    ).rows
     days_ahead = F.sequence(F.lit(0), (slot >= per_day - lookback).cast("int"))
     own_and_lent = counts.withColumn("ahead", F.explode(days_ahead)).select(
         (day + F.col("ahead")).alias("day"),

@@ -60,11 +60,17 @@ def offer_edges(events: DataFrame) -> DataFrame:
     return _unfold(events, [_OFFER], EDGE, ()).where(all_present(*EDGE))
 
 
-def graph_mentions(events: DataFrame, *carry: Column | str) -> DataFrame:
-    """Vertex and edge mentions in one table, kept narrow for shuffles and streaming state."""
+def graph_mentions(
+    events: DataFrame, *carry: Column | str, also: Sequence[Sequence[str]] = ()
+) -> DataFrame:
+    """Vertex and edge mentions in one table, kept narrow for shuffles and streaming state.
+
+    ``also`` lists further mentions to take from each event, as three SQL expressions each.
+    """
     vertices = [(column, "NULL", f"'{role}'") for role, column in ROLES.items()]
     edges = [(src, dst, f"nvl2({dst}, {tag}, NULL)") for src, dst, tag in (_INTERACTION, _OFFER)]
-    return _unfold(events, vertices + edges, MENTION, carry).where(all_present("first", "tag"))
+    mentions = _unfold(events, [*vertices, *edges, *also], MENTION, carry)
+    return mentions.where(all_present("first", "tag"))
 
 
 def graph_rows(mentions: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from marketmesh.functions.events import all_present
 from marketmesh.operators.graph import EDGE, VERTEX, as_graph
 from marketmesh.sources.tables import read_table
 
+_LOOK_BACK_BATCHES = 8
+
 
 @dataclass(frozen=True)
 class StoredGraph:
@@ -38,6 +40,20 @@ class StoredGraph:
         """An id above that of every logged batch, finished or not."""
         return self.log.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
 
+    def newest_batch_id(self) -> int | None:
+        """The newest committed batch with a visible row, if there is one.
+
+        The search goes back through the log in widening steps, so that older files are skipped.
+        """
+        newest_first, depth = self.commits().orderBy(F.desc("batch_id")), _LOOK_BACK_BATCHES
+        while True:
+            oldest, listed = newest_first.limit(depth).agg(F.min("batch_id"), F.count("*")).first()
+            recent = self.rows().where(F.col("batch_id") >= F.lit(oldest))
+            (newest,) = recent.agg(F.max("batch_id")).first()
+            if newest is not None or listed < depth:
+                return newest
+            depth *= _LOOK_BACK_BATCHES
+
     def vertex_rows(self) -> DataFrame:
         """Visible vertex rows with ``batch_id`` and ``committed_at``, repeats included."""
         return self._visible(self.raw_vertices, VERTEX)

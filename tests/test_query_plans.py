@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from marketmesh.plans import graph, landing, quality, shoppers, windows
-from marketmesh.storage import scratch
+from marketmesh.plans import graph, graph_store, landing, quality, shoppers, viewer, windows
+from marketmesh.session import settings
+from marketmesh.storage import scratch, tables
 from tests.compare import plan
 
 
@@ -41,12 +42,36 @@ def test_attribution_never_pairs_purchases_with_touches(spark, small_tables):
     assert not re.search(r"Join.*(Inner|Outer)", text)
 
 
+def test_daily_growth_reads_the_archive_once(spark, small_tables):
+    assert plan(graph.graph_growth_daily(spark, small_tables)).count("FileScan") == 1
+
+
+def test_the_snapshot_reads_the_stored_edges_in_full_only_once(spark, small_tables):
+    text = plan(graph_store.read_latest_snapshot(spark, small_tables))
+    assert len(re.findall(r"FileScan parquet \[src#", text)) == 1
+
+
+def test_neighbourhoods_join_hubs_piece_by_piece(spark, small_tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(viewer.viewer_neighbourhood(spark, small_tables))
+    at_source, at_target = re.findall(r"SortMergeJoin \[(.*?)\]", text)
+    assert "_piece" in at_target and "_piece" in at_source and "focus" in at_source
+
+
 @pytest.mark.parametrize(
-    "query", [quality.late_event_audit, shoppers.conversion_funnel, windows.ordered_window_counts]
+    "query",
+    [
+        graph.backfill_graph,
+        quality.late_event_audit,
+        shoppers.conversion_funnel,
+        windows.dense_window_series,
+        windows.ordered_window_counts,
+    ],
 )
 def test_queries_of_several_steps_scan_the_archive_once(spark, small_tables, monkeypatch, query):
     steps, measured = [], scratch.measured
-    monkeypatch.setattr(scratch, "measured", lambda *given: steps.append(given) or measured(*given))
+    for writer in (scratch, tables):
+        monkeypatch.setattr(writer, "measured", lambda *step: steps.append(step) or measured(*step))
     result = query(spark, small_tables)
     frames = [rows for rows, _ in steps] + [result]
     (reader,) = (rows for rows in frames if "interactions.parquet" in "".join(rows.inputFiles()))
