@@ -30,7 +30,8 @@ from marketmesh.llm.tasks import Batches, dropping_shuffles, map_batches, text_s
 from marketmesh.llm.words import SpacedWords, WordMemo
 from marketmesh.storage.scratch import save
 
-# What counts as a word. Merges never reach from one match into the next.
+# What counts as a word. Merges never reach from one match into the next. Letters and numbers are
+# those of the ``regex`` package's Unicode version, which may be newer than that of ``tiktoken``.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The broadcast table has at most this many words, of at most this many bytes.

@@ -32,6 +32,8 @@ class SpacedWords:
         for space in b" \n" if finely else b" ":
             at = np.flatnonzero(data[:-1] == space)
             is_cut[at] = _STARTS_WORD[data[at + 1]]
+        # A text's last byte leads no word, whatever the next text starts with.
+        is_cut[text_offsets - 1] = False
         for mark in b".," if finely else b"":
             at = np.flatnonzero(data == mark)
             is_cut[at] = _IS_LETTER[data[at - 1]]
