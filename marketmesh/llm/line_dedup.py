@@ -19,11 +19,12 @@ from marketmesh.llm.tasks import Batches, map_batches, text_slices
 from marketmesh.storage.scratch import save
 
 _HASH = ("hash_high", "hash_low")
-_LINE = "hash_high long, hash_low long, doc_id long, position int"
+_TEXT = ("doc_id", "text_hash")
+_LINE = "hash_high long, hash_low long, doc_id long, text_hash long, position int"
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
-    """``(doc_id, keep)`` for each document that loses a line. All others keep every line.
+    """``(doc_id, text_hash, keep)`` for each text that loses a line. All others keep every line.
 
     Texts of any length are split at line feeds. Lines are compared without outer ASCII white space
     and with A to Z lower-cased. A line of at least ``min_length`` code points that occurs in at
@@ -32,10 +33,11 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
     ``keep`` is a run-length encoded bitmap. It starts at "keep" and flips at each listed position,
     so ``[2, 5]`` drops lines 2, 3 and 4, counting from 0.
 
-    A null or empty text is one empty line. Rows that share an id count as one document and get one
-    bitmap. Rows without an id take no part. No documents give no bitmaps.
+    A null or empty text is one empty line. Rows that share an id count as one document, and
+    ``text_hash`` gives each of their different texts its own bitmap. Rows without an id take no
+    part. No documents give no bitmaps.
     """
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
+    texts = ids_and_texts(docs, _text_hash()).where("doc_id IS NOT NULL")
     # Saved, because choosing the ranges reads the input a second time.
     lines = save(map_batches(texts, _hash_lines, _LINE, min_length=min_length))
     order = [*_HASH, F.desc("doc_id"), "position"]
@@ -44,12 +46,12 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
     streamed = save(map_batches(in_order, _stream, schema, min_documents=min_documents)).rows
     lines.discard()
 
-    dropped = streamed.where("is_dropped").select("doc_id", "position")
+    dropped = streamed.where("is_dropped").select(*_TEXT, "position")
     dropped = dropped.union(_settle(streamed.where("NOT is_dropped"), min_documents))
-    positions = dropped.groupBy("doc_id").agg(F.collect_set("position").alias("at"))
+    positions = dropped.groupBy(*_TEXT).agg(F.collect_set("position").alias("at"))
     after = F.transform("at", lambda position: position + 1)
     flips = F.concat(F.array_except("at", after), F.array_except(after, "at"))
-    return positions.select("doc_id", F.sort_array(flips).alias("keep"))
+    return positions.select(*_TEXT, F.sort_array(flips).alias("keep"))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -59,7 +61,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, count_as: str | None = No
     column to add, or replace, with the number of lines dropped.
     """
     # Nested, so that no column of the documents can clash with those of the bitmaps.
-    nested = docs.select("doc_id", F.struct("*").alias("doc")).join(bitmaps, "doc_id", "left")
+    nested = docs.select("doc_id", _text_hash(), F.struct("*").alias("doc"))
+    nested = nested.join(bitmaps, list(_TEXT), "left")
     text, keep = F.col("doc.text"), F.col("keep")
     shortened = F.when(keep.isNull(), text).otherwise(_kept_text(text, keep))
     doc = F.col("doc").withField("text", shortened)
@@ -70,6 +73,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, count_as: str | None = No
     return nested.select(doc.alias("doc")).select("doc.*")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
 def _kept_text(text: Column, keep: Column) -> Column:
     def kept_lines(lines: Column) -> Column:
         def stretch(index: Column) -> Column:
@@ -89,7 +96,7 @@ def _settle(open_lines: DataFrame, min_documents: int) -> DataFrame:
         F.max("doc_id").alias("keeper"), is_frequent.alias("is_shared")
     )
     lines = open_lines.join(hashes.where("is_shared"), list(_HASH))
-    return lines.where("doc_id != keeper").select("doc_id", "position")
+    return lines.where("doc_id != keeper").select(*_TEXT, "position")
 
 
 def _hash_lines(batches: Batches, min_length: int) -> Batches:
@@ -102,7 +109,7 @@ def _hash_lines(batches: Batches, min_length: int) -> Batches:
         columns = {
             "hash_high": hashes[0::2],
             "hash_low": hashes[1::2],
-            "doc_id": np.repeat(docs["doc_id"].to_numpy(), counts)[is_long],
+            **{name: np.repeat(docs[name].to_numpy(), counts)[is_long] for name in _TEXT},
             "position": positions_within(counts)[is_long].astype(np.int32),
         }
         yield pa.record_batch(columns)

@@ -52,7 +52,16 @@ def test_kept_lines_equal_brute_force(spark, batch_rows):
 
 def test_bitmaps_list_where_keeping_flips(spark):
     rows = [(1, f"a\nb\n{LONG}\n{LONG}\nc\n{LONG}"), (2, f"{LONG}\n{LONG}"), (3, "a\nb")]
-    assert keep_bitmaps(documents(spark, rows), min_documents=2).collect() == [(1, [2, 4, 5, 6])]
+    bitmaps = keep_bitmaps(documents(spark, rows), min_documents=2)
+    assert bitmaps.select("doc_id", "keep").collect() == [(1, [2, 4, 5, 6])]
+
+
+def test_texts_that_share_an_id_lose_only_their_own_shared_lines(spark):
+    rows = [(1, f"{LONG}\na"), (1, f"b\n{LONG}\nc"), (1, "d"), (1, None), (2, LONG)]
+    docs = documents(spark, rows, "text_hash")
+    kept = apply_bitmaps(docs, keep_bitmaps(docs, min_documents=2), count_as="lost")
+    found = kept.select("doc_id", "text", "lost").collect()
+    assert Counter(map(tuple, found)) == Counter(brute_force(rows, min_documents=2))
 
 
 def test_no_documents(spark):
