@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmesh.llm import bit_slices
-from marketmesh.llm.arrays import padded_matrix, run_starts
+from marketmesh.llm.arrays import padded_matrix
 from marketmesh.llm.columns import ids_and_vectors
 from marketmesh.llm.tasks import Batches, map_batches, packed_rows, save_packed, ship_package
 from marketmesh.operators.ordering import top_per_group
@@ -75,8 +75,7 @@ def _pack(
     def pack_group(rows: pa.Table) -> pa.Table:
         ids = rows["vec_id"].to_numpy()
         values = np.floor(scale * padded_matrix(rows["embedding"].combine_chunks()))
-        order = np.lexsort((*values.T[::-1], ids))
-        order = order[run_starts(ids[order])]
+        order = np.argsort(ids)
         longest = np.linalg.norm(values, axis=1).max()
         if longest >= 2**62:
             raise OverflowError("a quantised vector does not fit 64 bits; use a smaller scale")
@@ -91,7 +90,9 @@ def _pack(
         return pa.table(row)
 
     number = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
-    numbered = ids_and_vectors(vectors).dropna().withColumn("number", number)
+    # The rows of one id are combined before the shuffle, so that no id can overfill its group.
+    per_id = ids_and_vectors(vectors).dropna().groupBy("vec_id")
+    numbered = per_id.agg(F.min("embedding").alias("embedding")).withColumn("number", number)
     schema = "number long, ids binary, data binary, shape array<long>, longest double"
     return numbered.groupBy("number").applyInArrow(pack_group, schema), groups
 

@@ -37,6 +37,13 @@ def test_top_k_equals_brute_force(spark, monkeypatch, segment_rows, block_querie
     assert sorted(found) == sorted(expected)
 
 
+def test_rows_that_share_an_id_count_once_with_their_least_vector(spark):
+    crowd = [(1, [1 + at / 1_000, 3.0 - at]) for at in range(3_000)]
+    table = vectors(spark, [*reversed(crowd), (1, None), (2, [1.0, 1.0])])
+    found = BitSlicedIndex(table, scale=1).search(table, 5).collect()
+    assert sorted(found) == [(1, 1, 2, 4), (2, 1, 1, 4)]
+
+
 def test_searching_with_an_empty_side_or_too_large_scores(spark):
     nothing, huge = vectors(spark, []), vectors(spark, [(1, [1e9]), (2, [1e9])])
     assert BitSlicedIndex(nothing).search(huge, 3).collect() == []
