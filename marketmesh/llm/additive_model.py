@@ -78,6 +78,15 @@ class AdditiveModel:
         booster.boost(pairs, values, boosting.pair_rounds)
         return cls(intercept, (*singles, *pairs))
 
+    @classmethod
+    def from_dict(cls, fields: dict) -> AdditiveModel:
+        """The inverse of ``dataclasses.asdict``, also where arrays have become lists."""
+        terms = (
+            Term(tuple(t["features"]), tuple(map(np.array, t["edges"])), np.array(t["table"]))
+            for t in fields["terms"]
+        )
+        return cls(fields["intercept"], tuple(terms))
+
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row."""
         log_odds = np.full(len(values), self.intercept)

@@ -6,19 +6,22 @@ tables. Scoring is one pass over the texts, without a shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.llm.additive_model import AdditiveModel, Boosting
 from marketmesh.llm.arrays import list_column
 from marketmesh.llm.columns import ids_and_texts
+from marketmesh.llm.model_files import read_model, write_model
 from marketmesh.llm.tasks import Batches, map_batches, ship_package, text_slices
 from marketmesh.llm.text_features import FEATURES, text_features
 
+_INPUTS = {"features": list(FEATURES)}
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -56,6 +59,15 @@ class QualityClassifier:
         values = examples["features"].combine_chunks().flatten().to_numpy()
         return cls(AdditiveModel.fit(values.reshape(len(outcomes), -1), outcomes, boosting))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lookup tables to a new JSON file. An existing file is an error."""
+        write_model(spark, path, _INPUTS, asdict(self.model))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """Read what ``save`` wrote. It gives exactly the same scores."""
+        return cls(AdditiveModel.from_dict(read_model(spark, path, _INPUTS)))
+
     def scores(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, score)`` for every row: the probability that its text is good."""
         return ids_and_texts(docs).select("doc_id", self._score(docs).alias("score"))

@@ -13,16 +13,18 @@ from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmesh.llm.additive_model import logistic
 from marketmesh.llm.arrays import scramble
+from marketmesh.llm.model_files import read_model, write_model
 from marketmesh.llm.tasks import ship_package
 
 NGRAM_SIZES = (3, 4, 5)
 HASH_BUCKETS = 2**18
 
+_INPUTS = {"ngram_sizes": list(NGRAM_SIZES), "hash_buckets": HASH_BUCKETS}
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _URLS_AT_ONCE = 2_048
 
@@ -87,6 +89,19 @@ class UrlModel:
         weights[used] = current[:-1]
         return cls(weights, float(current[-1]))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights that are not 0 to a new JSON file. An existing file is an error."""
+        used = np.flatnonzero(self.weights)
+        fields = {"intercept": self.intercept, "buckets": used, "weights": self.weights[used]}
+        write_model(spark, path, _INPUTS, fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlModel:
+        """Read what ``save`` wrote. It gives exactly the same probabilities."""
+        fields, weights = read_model(spark, path, _INPUTS), np.zeros(HASH_BUCKETS, np.float32)
+        weights[fields["buckets"]] = fields["weights"]
+        return cls(weights, fields["intercept"])
+
     def probabilities(self, hosts: Sequence[str], paths: Sequence[str]) -> np.ndarray:
         """The probability that each URL should be blocked."""
         log_odds = np.full(len(hosts), self.intercept)

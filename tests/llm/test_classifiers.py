@@ -71,6 +71,19 @@ def test_one_sided_labels_give_a_constant_score(spark, known, score):
     assert classifier.scores(docs).collect() == [(1, score), (2, score)]
 
 
+def test_a_saved_classifier_gives_the_same_scores(spark, trained, tmp_path):
+    docs, _, fitted = trained
+    for number, classifier in enumerate([fitted, QualityClassifier(AdditiveModel(np.inf, ()))]):
+        path = f"{tmp_path}/models/quality-{number}.json"
+        classifier.save(spark, path)
+        loaded = QualityClassifier.load(spark, path)
+        assert loaded.scores(docs).collect() == classifier.scores(docs).collect()
+    with pytest.raises(FileExistsError):
+        fitted.save(spark, path)
+    with pytest.raises(ValueError, match="other features"):
+        UrlModel.load(spark, path)
+
+
 def urls(spark, rows):
     columns = {"url": pa.string(), "blocked": pa.bool_()}
     return frame(spark, rows, columns, ["host", "rule", "label"])
@@ -92,6 +105,16 @@ def test_the_url_model_carries_over_to_unseen_hosts(spark):
     assert np.mean([(row.verdict == "block") == row.blocked for row in judged]) > 0.98
 
 
+@pytest.mark.parametrize("count", [0, 2])
+def test_a_saved_url_model_has_the_same_weights(spark, tmp_path, count):
+    # Made-up URLs under a reserved domain.
+    rows = [("http://casino.example.org/win", True), ("http://example.org/docs", False)]
+    model, path = UrlModel.fit(urls(spark, rows[:count])), (tmp_path / "urls.json").as_uri()
+    model.save(spark, path)
+    loaded = UrlModel.load(spark, path)
+    assert loaded.intercept == model.intercept and np.array_equal(loaded.weights, model.weights)
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     rules = [Rule("block", "net"), Rule("allow", "example.net", "/en/")]
     rules += [Rule("allow", "a.org", "/"), Rule("block", "org", "/x/")]
