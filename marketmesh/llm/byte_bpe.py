@@ -26,14 +26,11 @@ from pyspark.sql import functions as F
 
 from marketmesh.llm.arrays import list_column, offsets_of
 from marketmesh.llm.columns import ids_and_texts, let
+from marketmesh.llm.split_pattern import word_pattern
 from marketmesh.llm.tasks import Batches, dropping_shuffles, map_batches, text_slices
 from marketmesh.llm.words import SpacedWords, WordMemo
 from marketmesh.storage.scratch import save
 
-# What counts as a word. Merges never reach from one match into the next. Letters and numbers are
-# those of the ``regex`` package's Unicode version, which may be newer than that of ``tiktoken``.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The broadcast table has at most this many words, of at most this many bytes.
 TABLE_WORDS = 1_000_000
 TABLE_WORD_BYTES = 24
@@ -47,7 +44,10 @@ _NO_RANK = 2**31 - 1
 
 
 class BytePairEncoding:
-    """A vocabulary of byte strings. A piece's rank is both its id and its priority as a merge."""
+    """A vocabulary of byte strings. A piece's rank is both its id and its priority as a merge.
+
+    A word that is itself a piece is one token, even if no chain of merges leads to it.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -71,6 +71,7 @@ class BytePairEncoding:
             texts,
             _look_up,
             "doc_id long, known array<array<int>>, rare array<binary>",
+            pattern=word_pattern(),
             table=context.broadcast(self._frequent_words(texts)),
             ranks=context.broadcast(self._ranks),
         )
@@ -108,7 +109,7 @@ class BytePairEncoding:
 
     def _frequent_words(self, texts: DataFrame) -> pa.Table:
         """``(word, ids)`` for the words above the lowest count that keeps the table in bounds."""
-        tallies = map_batches(texts, _count_words, "word binary, uses long")
+        tallies = map_batches(texts, _count_words, "word binary, uses long", pattern=word_pattern())
         with dropping_shuffles(texts.sparkSession):
             words = save(tallies.groupBy("word").agg(F.sum("uses").alias("uses")))
         # Counts in steps of an eighth of an octave, of which there are a few hundred at most.
@@ -126,6 +127,8 @@ class BytePairEncoding:
 
 def merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids that the fold would give, in time n log n for a word of n bytes."""
+    if word in ranks:
+        return [ranks[word]]
     ends, starts = list(range(1, len(word) + 1)), list(range(-1, len(word)))
     merges: list[tuple[int, int, int, int]] = []
 
@@ -181,20 +184,23 @@ def _fold(word: Column, ranks: Column) -> Column:
     edges = F.sequence(F.lit(1), F.length(word) + 1)
     pair_starts = F.slice(edges, 1, F.length(word) - 1)
     pairs = F.transform(pair_starts, lambda start: rank(start, start + 2))
-    return F.aggregate(pair_starts, F.struct(edges.alias("edges"), pairs.alias("pairs")), step, ids)
+    single_bytes = F.struct(edges.alias("edges"), pairs.alias("pairs"))
+    folded = F.aggregate(pair_starts, single_bytes, step, ids)
+    whole = rank(F.lit(1), F.length(word) + 1)
+    return F.when(whole < _NO_RANK, F.array(whole)).otherwise(folded)
 
 
 @lru_cache(maxsize=1)
-def _splitter() -> WordMemo:
+def _splitter(pattern: str) -> WordMemo:
     """The matches of the split pattern within each spaced word, remembered per Python worker."""
-    matches = regex.compile(SPLIT_PATTERN).findall
+    matches = regex.compile(pattern).findall
     return WordMemo(lambda texts: list(map(matches, texts)), pa.binary(), _MEMO_BYTES)
 
 
-def _count_words(batches: Batches) -> Batches:
+def _count_words(batches: Batches, pattern: str) -> Batches:
     for docs in text_slices(batches):
         spaced = SpacedWords(docs["text"])
-        words = _splitter()(spaced.distinct)
+        words = _splitter(pattern)(spaced.distinct)
         uses = np.repeat(spaced.counts(), words.value_lengths().to_numpy())
         coded = words.flatten().dictionary_encode()
         totals = np.bincount(coded.indices.to_numpy(), uses).astype(np.int64)
@@ -202,11 +208,11 @@ def _count_words(batches: Batches) -> Batches:
         yield tally.filter(pc.less_equal(pc.binary_length(coded.dictionary), TABLE_WORD_BYTES))
 
 
-def _look_up(batches: Batches, table: Broadcast, ranks: Broadcast) -> Batches:
+def _look_up(batches: Batches, pattern: str, table: Broadcast, ranks: Broadcast) -> Batches:
     """Give each text as stretches of ``known`` ids, with one ``rare`` word between every two."""
     for docs in text_slices(batches):
         spaced = SpacedWords(docs["text"])
-        words = _splitter()(spaced.distinct)
+        words = _splitter(pattern)(spaced.distinct)
         coded = words.flatten().dictionary_encode()
         per_word = _ids_or_marks(coded.dictionary, table.value, ranks).take(coded.indices)
         offsets = per_word.offsets.to_numpy()[words.offsets.to_numpy()]

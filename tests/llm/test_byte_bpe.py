@@ -1,12 +1,15 @@
 import random
+import sys
 from base64 import b64decode
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from marketmesh.llm import byte_bpe
-from marketmesh.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoding, merge_with_heap
+from marketmesh.llm.byte_bpe import BytePairEncoding, merge_with_heap
+from marketmesh.llm.split_pattern import SPLIT_PATTERN, word_pattern
 from marketmesh.llm.tokens import tokenizer_path
 from tests.llm.corpus import documents, odd_corpus
 
@@ -19,8 +22,9 @@ def read_ranks() -> dict[bytes, int]:
     return {b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def plain_encoder():
-    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": read_ranks(), "special_tokens": {}}
+def plain_encoder(ranks: dict[bytes, int] | None = None):
+    ranks = ranks or read_ranks()
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("plain", **options).encode_ordinary
 
 
@@ -47,6 +51,34 @@ def test_every_piece_of_the_vocabulary_is_one_token(spark, encoding):
     assert table.where(encoding.encode_word(F.col("piece")) != F.array("rank")).collect() == []
 
 
+def test_merges_rebuild_every_piece_inside_a_longer_word(spark, encoding):
+    # No UTF-8 text holds the byte 0xFF, so it merges with nothing.
+    ranks = read_ranks()
+    words = [(piece + b"\xff", [rank, ranks[b"\xff"]]) for piece, rank in ranks.items() if piece]
+    table = spark.createDataFrame(words, "word binary, ids array<int>").coalesce(2)
+    assert table.where(encoding.encode_word(F.col("word")) != F.col("ids")).collect() == []
+
+
+def test_a_piece_that_no_merges_reach_is_still_one_token(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"z" * 300: 257}
+    rows = list(enumerate(["abc", "abcd", "z" * 300]))
+    found = BytePairEncoding(ranks).encode(documents(spark, rows)).collect()
+    assert found == [(0, [256]), (1, [97, 98, 99, 100]), (2, [257])]
+    assert found == [(doc_id, plain_encoder(ranks)(text)) for doc_id, text in rows]
+
+
+def test_words_end_where_tiktokens_do_after_every_letter_and_number(spark, encoding):
+    # The contraction is one token after a letter or number, and is torn apart after a sign.
+    encode, split = plain_encoder(), regex.compile(word_pattern()).findall
+    is_alphanumeric = regex.compile(r"[\p{L}\p{N}]").match
+    texts = [f"{one}'s" for one in map(chr, range(sys.maxunicode + 1)) if is_alphanumeric(one)]
+    torn = [text for text in texts if encode(text)[-1:] != encode("'s")]
+    assert [text for text in texts if split(text)[-1] != "'s"] == torn
+
+    text = " ".join(torn[::50] + texts[::500])
+    assert encoding.encode(documents(spark, [(1, text)])).collect() == [(1, encode(text))]
+
+
 def test_equal_ranks_merge_from_the_left(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"aab": 257}
     assert merge_with_heap(b"aaab", ranks) == [256, 97, 98]
