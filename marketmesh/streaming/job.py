@@ -16,6 +16,7 @@ from marketmesh.session import (
     MANY_KEYS,
     SHUFFLE_PARTITIONS,
     fixed_width,
+    runs_locally,
     scheduler_pool,
     settings,
     unless_set,
@@ -41,8 +42,8 @@ STATE_ON_DISK = {
 # depends on whether an idle batch ran in between. This decides it by all earlier input.
 CURRENT_WATERMARK = {f"{_STREAMING}.statefulOperator.allowMultiple": "false"}
 
-# On a local disk Hadoop already checksums every file, and the default manager would start a shell
-# process for every rename.
+# On a single machine's disk Hadoop already checksums every file, and the default manager would
+# start a shell process for every rename. A cluster keeps Spark's settings, also on a mounted disk.
 _LOCAL_CHECKPOINTS = {
     f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
     f"{_STREAMING}.checkpointFileManagerClass": (
@@ -105,7 +106,8 @@ class StreamJob(ABC):
 
         ``idle_batches`` lets Spark run a batch without input, to release closed windows' state.
         """
-        defaults = self.default_settings | (_LOCAL_CHECKPOINTS if self.folder.is_local else {})
+        is_on_one_machine = self.folder.is_local and runs_locally(self.spark)
+        defaults = self.default_settings | (_LOCAL_CHECKPOINTS if is_on_one_machine else {})
         if not Folder(self.spark, self.folder.child("checkpoint/commits")).names():
             defaults |= _BEFORE_FIRST_COMMIT
         chosen = unless_set(self.spark, defaults) | self.required_settings

@@ -62,8 +62,9 @@ def crash_after_publishing(job, stream):
         catch_up(job, stream)
 
 
-@pytest.mark.parametrize("job_type", EXPECTED, ids=lambda job_type: job_type.__name__)
-def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, odd_tables, job_type):
+def assert_recovers(spark, tmp_path, odd_tables, job_type):
+    """Restart the job for each day's delivery, crash it once, and compare its final result."""
+
     def new_job():
         if job_type is not NoveltyJob:
             return job_type(spark, tmp_path / "job")
@@ -90,6 +91,19 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, odd_table
         assert_same_rows(rows(result.select(*expected.column_names)), rows(expected))
 
 
+@pytest.mark.parametrize("job_type", EXPECTED, ids=lambda job_type: job_type.__name__)
+def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, odd_tables, job_type):
+    assert_recovers(spark, tmp_path, odd_tables, job_type)
+
+
+@pytest.mark.parametrize("job_type", [graph.GraphSnapshotJob, windows.WindowMetricsJob])
+def test_recovery_with_a_clusters_checkpoints(spark, tmp_path, odd_tables, monkeypatch, job_type):
+    monkeypatch.setattr("marketmesh.streaming.job.runs_locally", lambda spark: False)
+    assert_recovers(spark, tmp_path, odd_tables, job_type)
+    # Spark's own checksum files, unlike Hadoop's, are not hidden.
+    assert list((tmp_path / "job/checkpoint/state").rglob("[!.]*.crc"))
+
+
 def test_replay_stops_between_deliveries_without_atomic_renames(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(Replay, "releases_atomically", False)
     result = streams.stream_window_changelog(spark, odd_tables)
