@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from marketmesh.llm.byte_bpe import SPLIT_PATTERN
+from marketmesh.llm.split_pattern import SPLIT_PATTERN
 from marketmesh.llm.tokens import Encoder, tokenizer_path
 from marketmesh.llm.words import SpacedWords
 
