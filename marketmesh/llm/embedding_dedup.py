@@ -6,7 +6,7 @@ cells meet only if their covering radii allow a match, and two trees prune in th
 level. The pivots are a sample of at most ``MAX_CELLS`` vectors; they never change the result.
 
 Pruning needs structure. On vectors that fill many dimensions evenly all trees meet, and the work
-grows with the square of the rows, at the speed of matrix products.
+grows with the square of the rows, at the speed of matrix products. The index on disk does not.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,6 @@ from marketmesh.llm.components import merge_roots, with_component_ids
 from marketmesh.llm.cover_tree import CoverTree, distance, matching_nodes, unit_rows
 from marketmesh.llm.tasks import Batches, map_batches, packed_rows, save_packed
 from marketmesh.operators.skew import salted_join
-from marketmesh.session import spread
 from marketmesh.storage.scratch import Saved, save
 
 TREE_POINTS = 4_096
@@ -122,32 +121,25 @@ class CoverForest:
         return dealt.groupBy("tree").applyInArrow(grow, schema)
 
     def _tiles(self, min_cosine: float) -> DataFrame:
-        """One row with a ``left`` and a ``right`` tree for each pair that may hold a link."""
+        """One row with a ``left`` and a ``right`` tree for each pair that may hold a link.
+
+        A task reads two splits of the saved trees and pairs them as it goes. Tiles are therefore
+        never shuffled or stored, and the disk holds each tree once, however many others it meets.
+        """
         if not -1 <= min_cosine <= 1:
             raise ValueError("min_cosine must lie between -1 and 1")
         cells, trees, radii = (column.to_numpy() for column in self._cells.columns)
         gaps = distance(self._pivots[cells] @ self._pivots[cells].T) - radii - radii[:, None]
-        left, right = np.nonzero(np.triu(gaps <= distance(min_cosine) + cover_tree.SLACK))
-        neighbours = {
-            "left_cell": cells[left],
-            "left_trees": trees[left],
-            "right_cell": cells[right],
-            "right_trees": trees[right],
-        }
-        tiles = self._trees.sparkSession.createDataFrame(pa.table(neighbours))
-        for side in ("left", "right"):
-            first, count = F.col(f"{side}_cell"), F.col(f"{side}_trees")
-            numbers = F.sequence(first, count * MAX_CELLS - 1, F.lit(MAX_CELLS))
-            tiles = tiles.withColumn(f"{side}_tree", F.explode(numbers))
-            tiles = spread(tiles, "left_tree") if side == "left" else tiles
-        tile = ["left_tree", "right_tree"]
-        tiles = tiles.where("left_cell != right_cell OR left_tree <= right_tree").select(*tile)
-
-        def copied(side: str) -> DataFrame:
-            named = self._trees.select("tree", F.struct("*")).toDF(f"{side}_tree", side)
-            return spread(tiles.join(named.hint("merge"), f"{side}_tree"), *tile)
-
-        return copied("left").join(copied("right").hint("merge"), tile).drop(*tile)
+        may_match = gaps <= distance(min_cosine) + cover_tree.SLACK
+        near = pa.array([cells[row] for row in may_match], pa.list_(pa.int64()))
+        spark = self._trees.sparkSession
+        neighbours = spark.createDataFrame(pa.table({"cell": cells, "near": near}))
+
+        left, right = (self._trees.select(F.struct("*").alias(side)) for side in ("left", "right"))
+        left_tree, right_tree = F.col("left.tree"), F.col("right.tree")
+        left = left.join(F.broadcast(neighbours), left_tree % MAX_CELLS == F.col("cell"))
+        meet = (left_tree <= right_tree) & F.array_contains("near", right_tree % MAX_CELLS)
+        return left.join(right.hint("shuffle_replicate_nl"), meet).select("left", "right")
 
 
 @dataclass(frozen=True)

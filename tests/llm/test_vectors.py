@@ -8,6 +8,7 @@ import pytest
 from marketmesh.llm import embedding_dedup, vector_search
 from marketmesh.llm.embedding_dedup import CoverForest
 from marketmesh.llm.vector_search import BitSlicedIndex
+from tests.costs import bytes_shuffled
 from tests.llm.corpus import vectors
 from tests.llm.test_arrays import clustered
 from tests.llm.test_components import least_reachable
@@ -81,5 +82,13 @@ def test_cells_that_lie_apart_never_meet(spark, monkeypatch):
     assert forest._tiles(0.999).count() < forest._tiles(-1).count() / 2
 
 
+def test_trees_are_not_shuffled_once_for_every_tree_that_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TREE_POINTS", 50)
+    points = np.random.default_rng(0).normal(size=(1_000, 64))
+    forest = CoverForest(vectors(spark, list(enumerate(points.tolist()))))
+    assert forest._tiles(0.95).count() > 200
+    assert bytes_shuffled(spark, forest.pairs(0.95).collect) < points.nbytes
+
+
 def test_no_vectors(spark):
     assert CoverForest(vectors(spark, [])).groups().collect() == []
