@@ -17,8 +17,9 @@ from marketmesh.llm.additive_model import AdditiveModel, Boosting
 from marketmesh.llm.arrays import list_column
 from marketmesh.llm.columns import ids_and_texts
 from marketmesh.llm.model_files import read_model, write_model
-from marketmesh.llm.tasks import Batches, map_batches, ship_package, text_slices
+from marketmesh.llm.tasks import Batches, map_batches, text_slices
 from marketmesh.llm.text_features import FEATURES, text_features
+from marketmesh.storage.package import ship_package
 
 _INPUTS = {"features": list(FEATURES)}
 

@@ -1,24 +1,19 @@
 """How the jobs run array code inside Spark tasks, and keep its results between stages."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from functools import partial
-from pathlib import Path
 from typing import Any
-from uuid import uuid4
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketmesh.llm.arrays import offsets_of
 from marketmesh.session import settings
-from marketmesh.storage.scratch import WRITE_OPTIONS, Saved, save, shared_folder
+from marketmesh.storage.package import ship_package
+from marketmesh.storage.scratch import WRITE_OPTIONS, Saved, save
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -33,23 +28,6 @@ _PACKED_OPTIONS = WRITE_OPTIONS | {
     "parquet.page.size.row.check.min": "1",
 }
 
-_contexts_with_package: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
-    context, package = spark.sparkContext, Path(__file__).parent.parent
-    if context in _contexts_with_package or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    place = shared_folder(spark).publish_bytes(f"library-{uuid4().hex}.zip", content.getvalue())
-    place.discard_on_exit()
-    context.addPyFile(place.path)
-    _contexts_with_package.add(context)
-
 
 def map_batches(
     rows: DataFrame, function: Callable[..., Batches], schema: str, /, **arguments: Any

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketmesh.llm.additive_model import logistic
 from marketmesh.llm.arrays import scramble
 from marketmesh.llm.model_files import read_model, write_model
-from marketmesh.llm.tasks import ship_package
+from marketmesh.storage.package import ship_package
 
 NGRAM_SIZES = (3, 4, 5)
 HASH_BUCKETS = 2**18

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from marketmesh.llm import bit_slices
 from marketmesh.llm.arrays import padded_matrix
 from marketmesh.llm.columns import ids_and_vectors
-from marketmesh.llm.tasks import Batches, map_batches, packed_rows, save_packed, ship_package
+from marketmesh.llm.tasks import Batches, map_batches, packed_rows, save_packed
 from marketmesh.operators.ordering import top_per_group
 from marketmesh.session import spread
+from marketmesh.storage.package import ship_package
 
 SEGMENT_ROWS = 8_192
 BLOCK_QUERIES = 1_024
