@@ -55,3 +55,7 @@ def test_embeddings_made_a_few_axes_at_a_time_are_the_same(spark, monkeypatch, t
     means = np.linalg.matrix_power(around / shares, 3) @ (embedded(0) / np.sqrt(shares - 1))
     monkeypatch.setattr(embeddings, "_PASS_VALUES", len(edges))
     assert embedded(3) == pytest.approx(means / np.linalg.norm(means, axis=1)[:, None], abs=1e-6)
+
+
+def test_slow_peeling_does_not_shuffle_every_vertex_in_every_step(spark, chain):
+    assert rows_shuffled(spark, lambda: cores.core_numbers(chain.edges)) < 12 * EDGES
