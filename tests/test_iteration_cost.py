@@ -59,3 +59,7 @@ def test_embeddings_made_a_few_axes_at_a_time_are_the_same(spark, monkeypatch, t
 
 def test_slow_peeling_does_not_shuffle_every_vertex_in_every_step(spark, chain):
     assert rows_shuffled(spark, lambda: cores.core_numbers(chain.edges)) < 12 * EDGES
+
+
+def test_a_move_between_communities_shuffles_rows_per_vertex_and_none_per_edge(spark, market):
+    assert rows_shuffled(spark, lambda: communities.communities(market)) < 2 * EDGES
