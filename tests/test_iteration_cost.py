@@ -63,3 +63,7 @@ def test_slow_peeling_does_not_shuffle_every_vertex_in_every_step(spark, chain):
 
 def test_a_move_between_communities_shuffles_rows_per_vertex_and_none_per_edge(spark, market):
     assert rows_shuffled(spark, lambda: communities.communities(market)) < 2 * EDGES
+
+
+def test_pagerank_does_not_shuffle_every_vertex_in_every_step(spark, chain):
+    assert rows_shuffled(spark, lambda: ranking.pagerank(chain)) < 7 * EDGES
