@@ -67,3 +67,7 @@ def test_a_move_between_communities_shuffles_rows_per_vertex_and_none_per_edge(s
 
 def test_pagerank_does_not_shuffle_every_vertex_in_every_step(spark, chain):
     assert rows_shuffled(spark, lambda: ranking.pagerank(chain)) < 7 * EDGES
+
+
+def test_components_do_not_shuffle_every_vertex_in_every_step(spark, chain):
+    assert rows_shuffled(spark, lambda: components.connected_components(chain.edges)) < 11 * EDGES
