@@ -69,5 +69,9 @@ def test_pagerank_does_not_shuffle_every_vertex_in_every_step(spark, chain):
     assert rows_shuffled(spark, lambda: ranking.pagerank(chain)) < 7 * EDGES
 
 
+def test_hubs_and_authorities_do_not_shuffle_every_vertex_in_every_step(spark, chain):
+    assert rows_shuffled(spark, lambda: ranking.hubs_and_authorities(chain)) < 8 * EDGES
+
+
 def test_components_do_not_shuffle_every_vertex_in_every_step(spark, chain):
     assert rows_shuffled(spark, lambda: components.connected_components(chain.edges)) < 11 * EDGES
