@@ -43,6 +43,7 @@ def test_the_callers_session_is_left_alone_and_its_smaller_splits_hold(spark, ar
         "hourly_degree_leaders",
         "traffic_spikes",
         "city_category_totals",
+        "suspicious_accounts",
     ],
 )
 def test_no_task_groups_or_sorts_more_than_a_split_of_the_archive(spark, archive, name):
