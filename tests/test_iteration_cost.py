@@ -75,3 +75,11 @@ def test_hubs_and_authorities_do_not_shuffle_every_vertex_in_every_step(spark, c
 
 def test_components_do_not_shuffle_every_vertex_in_every_step(spark, chain):
     assert rows_shuffled(spark, lambda: components.connected_components(chain.edges)) < 11 * EDGES
+
+
+def test_wedges_are_shuffled_once(spark):
+    pairs = np.random.default_rng(0).integers(600, size=(9_000, 2)).astype(str).tolist()
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = rows_shuffled(spark, lambda: butterflies.butterfly_counts(edges).collect())
+    assert shuffled < 24 * len(pairs)
