@@ -76,3 +76,9 @@ def test_queries_of_several_steps_scan_the_archive_once(spark, small_tables, mon
     frames = [rows for rows, _ in steps] + [result]
     (reader,) = (rows for rows in frames if "interactions.parquet" in "".join(rows.inputFiles()))
     assert reader is not result and plan(reader).count("FileScan") == 1
+
+
+def test_the_overview_looks_up_the_ends_of_its_edges_without_sorting_them(spark, small_tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(viewer.viewer_overview(spark, small_tables))
+    assert text.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in text
