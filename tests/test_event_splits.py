@@ -41,6 +41,7 @@ def test_the_callers_session_is_left_alone_and_its_smaller_splits_hold(spark, ar
         "graph_counts",
         "node_elements",
         "hourly_degree_leaders",
+        "stream_drop_resends",
         "traffic_spikes",
         "city_category_totals",
         "suspicious_accounts",
