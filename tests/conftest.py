@@ -26,8 +26,6 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # Tests of cost look stages up. Beyond this number Spark forgets some, even recent ones.
-        .config("spark.ui.retainedStages", "1000000")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.sql.shuffle.partitions", "2")

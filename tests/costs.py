@@ -2,6 +2,18 @@
 
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+
+
+def recorded_stages(store, ids):
+    """In a long session Spark forgets skipped stages first. They have moved nothing."""
+    for stage in ids:
+        try:
+            yield store.lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+
 
 def stages_of(spark, work) -> list:
     """The metrics of the stages that ``work`` runs."""
@@ -14,7 +26,7 @@ def stages_of(spark, work) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    return list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    return list(recorded_stages(store, {stage for job in jobs for stage in job.stageIds}))
 
 
 def bytes_shuffled(spark, work) -> int:
