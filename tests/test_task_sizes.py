@@ -27,6 +27,9 @@ def archive(tmp_path, monkeypatch) -> str:
     "name",
     [
         "merge_graph",
+        "build_graph",
+        "backfill_graph",
+        "graph_growth_daily",
     ],
 )
 def test_no_task_groups_more_than_its_share_of_a_large_archive(spark, archive, name):
