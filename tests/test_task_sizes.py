@@ -31,6 +31,7 @@ def archive(tmp_path, monkeypatch) -> str:
         "backfill_graph",
         "graph_growth_daily",
         "degree_distribution",
+        "graph_counts",
     ],
 )
 def test_no_task_groups_more_than_its_share_of_a_large_archive(spark, archive, name):
