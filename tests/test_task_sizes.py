@@ -32,6 +32,8 @@ def archive(tmp_path, monkeypatch) -> str:
         "graph_growth_daily",
         "degree_distribution",
         "graph_counts",
+        "node_elements",
+        "edge_elements",
     ],
 )
 def test_no_task_groups_more_than_its_share_of_a_large_archive(spark, archive, name):
