@@ -4,6 +4,9 @@ import pytest
 
 from marketmesh import session
 from marketmesh.catalogue import catalogue
+from marketmesh.sources.tables import read_events
+from marketmesh.streaming import job
+from marketmesh.streaming.sightings import DropResendsJob
 from tests.compare import assert_matches_sql
 from tests.costs import stages_of
 from tests.made_up import event, write_tables
@@ -52,3 +55,12 @@ def test_no_task_groups_more_than_its_share_of_a_large_archive(spark, archive, n
     assert widths and min(widths) > session.fixed_width(spark)
     if query.sql is not None:
         assert_matches_sql(results[0], archive, query.sql)
+
+
+def test_large_deliveries_get_more_state_partitions(spark, archive, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "PARTITION_BATCH_BYTES", 5_000)
+    resends = DropResendsJob(spark, str(tmp_path / "job"))
+    result = job.replay_by_day(resends, read_events(spark, archive))
+    partitions = list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))
+    assert len(partitions) > session.fixed_width(spark)
+    assert_matches_sql(result, archive, catalogue()["stream_drop_resends"].sql)
