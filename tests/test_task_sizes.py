@@ -38,6 +38,7 @@ def archive(tmp_path, monkeypatch) -> str:
         "node_elements",
         "edge_elements",
         "hourly_degree_leaders",
+        "traffic_spikes",
     ],
 )
 def test_no_task_groups_more_than_its_share_of_a_large_archive(spark, archive, name):
