Take the hot keys of butterfly_counts from the degrees

Symptom: butterfly_counts read 46,411,597 rows for an archive of 4,000,000 events.
Evidence: Its table of 4,515,106 arcs was scanned in full seven times. Two of those scans only estimated how many arcs each vertex has, which the vertex table already holds.
Fix: The path join and the wide side of the wedge join get their hot keys from the degrees. tiled_join accepts the right side's hot keys, as salted_join does; other callers are unaffected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1665 -> 918 s, shuffle 7.32 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 5408 -> 4758 s, shuffle 46.08 -> 42.85 GB, spill 1.67 -> 1.98 GB, read 51.33 -> 13.85 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1035 -> 1018 s, shuffle 7.93 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 2.41 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 721 -> 721 MB.

@@ -34,8 +34,8 @@ def butterfly_counts(edges: DataFrame) -> DataFrame:
         )
     ).rows
 
-    counts = _butterflies(arcs, graph.top_degree)
-    counts = counts.unionByName(_paths(arcs), allowMissingColumns=True)
+    counts = _butterflies(arcs, graph)
+    counts = counts.unionByName(_paths(arcs, graph), allowMissingColumns=True)
     totals = counts.fillna(0).groupBy("vertex").agg(*sums("butterflies", "paths"))
     side_length = len("account")
     return graph.vertices.join(totals, "vertex").select(
@@ -48,7 +48,13 @@ def butterfly_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def _butterflies(arcs: DataFrame, top_degree: int) -> DataFrame:
+def _busiest(graph: NumberedGraph, key: str, piece_rows: int) -> DataFrame:
+    """The hot keys at either end of the arcs. The degrees tell them without a pass over those."""
+    sizes = graph.vertices.select("vertex", "degree").toDF(key, "size")
+    return skew.heaviest(sizes, [key], piece_rows)
+
+
+def _butterflies(arcs: DataFrame, graph: NumberedGraph) -> DataFrame:
     """The count of each vertex that has any, by vertex priority (Wang et al., 2019).
 
     A butterfly is two wedges, or paths of two links, between the same ends. It is counted from its
@@ -61,8 +67,9 @@ def _butterflies(arcs: DataFrame, top_degree: int) -> DataFrame:
     arcs = arcs.where("degree > 1 AND neighbour_degree > 1")
     to_hub = F.col("neighbour_degree") > skew.PIECE_ROWS
     alike = F.count("*").over(Window.partitionBy(*_ENDS))
-    counted = _wedges(arcs, arcs.where(~to_hub)).withColumn("count", alike)
-    if top_degree > skew.PIECE_ROWS:
+    busy = _busiest(graph, "vertex", skew.TILE_ROWS)
+    counted = _wedges(arcs, arcs.where(~to_hub), busy).withColumn("count", alike)
+    if graph.top_degree > skew.PIECE_ROWS:
         crowded = _wedges(arcs.where(to_hub), arcs.where(to_hub))
         sizes = save(crowded.groupBy(*_ENDS).count()).rows
         counted = counted.unionByName(crowded.join(sizes, _ENDS))
@@ -73,20 +80,21 @@ def _butterflies(arcs: DataFrame, top_degree: int) -> DataFrame:
     return halves.groupBy("vertex").agg(F.expr("sum(halves * partners) div 2 AS butterflies"))
 
 
-def _wedges(to_first: DataFrame, to_last: DataFrame) -> DataFrame:
+def _wedges(to_first: DataFrame, to_last: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """``(first, vertex, last)`` for two arcs from one vertex, where ``first`` outranks the rest."""
     middle, end = F.struct("degree", "vertex"), F.struct("neighbour_degree", "neighbour")
     uphill = to_first.where(end > middle).select("vertex", end.alias("high"))
     return (
-        skew.tiled_join(uphill, to_last.select("vertex", end.alias("low")), ["vertex"])
+        skew.tiled_join(uphill, to_last.select("vertex", end.alias("low")), ["vertex"], busy)
         .where(F.col("low") < F.col("high"))
         .selectExpr("high.neighbour AS first", "vertex", "low.neighbour AS last")
     )
 
 
-def _paths(arcs: DataFrame) -> DataFrame:
+def _paths(arcs: DataFrame, graph: NumberedGraph) -> DataFrame:
     """Per arc, the paths that go on from the neighbour for two more links without turning back."""
     onward = F.sum(F.col("neighbour_degree") - 1).alias("onward")
     two_links = save(arcs.groupBy(F.col("vertex").alias("neighbour")).agg(onward)).rows
-    continued = skew.salted_join(arcs, two_links, ["neighbour"])
+    hubs = _busiest(graph, "neighbour", skew.PIECE_ROWS)
+    continued = skew.salted_join(arcs, two_links, ["neighbour"], hot=hubs)
     return continued.selectExpr("vertex", "onward - (degree - 1) AS paths")

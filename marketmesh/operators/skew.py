@@ -89,9 +89,16 @@ def salted_join(
     return left.join(right, [*keys, "_piece"], how).drop("_piece")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Many-to-many inner join that cuts the matches of a large key into a grid of tiles."""
-    hot_left, hot_right = hot_keys(left, keys, TILE_ROWS), hot_keys(right, keys, TILE_ROWS)
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_right: DataFrame | None = None
+) -> DataFrame:
+    """Many-to-many inner join that cuts the matches of a large key into a grid of tiles.
+
+    Finding the large keys takes a pass over each side, unless the right side's are given.
+    """
+    hot_left = hot_keys(left, keys, TILE_ROWS)
+    if hot_right is None:
+        hot_right = hot_keys(right, keys, TILE_ROWS)
     left = replicate(scatter(left, hot_left, keys, "_row"), hot_right, keys, "_column")
     right = replicate(scatter(right, hot_right, keys, "_column"), hot_left, keys, "_row")
     tile = [*keys, "_row", "_column"]

@@ -35,3 +35,7 @@ def bytes_shuffled(spark, work) -> int:
 
 def rows_shuffled(spark, work) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
+def rows_read(spark, work) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
