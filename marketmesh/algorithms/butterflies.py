Rank vertices by degree so butterfly_counts needs no arc table

Symptom: butterfly_counts still read 37,507,285 rows for an archive of 4,000,000 events.
Evidence: To compare the ends of links it joined both degrees on, saved every link in both directions, and scanned those 4,515,106 rows five times. A lone hub, which has no other hub to pair with, cost six more filtered scans.
Fix: NumberedGraph.of can number vertices by degree, so the numbered links tell rank, leaves and hubs by themselves and are used directly. The two path look-ups share one scan and shuffle; links to hubs are set aside once, if there are two hubs or more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1665 -> 918 s, shuffle 7.32 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 5408 -> 4758 s, shuffle 46.08 -> 42.85 GB, spill 1.67 -> 1.98 GB, read 51.33 -> 13.85 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1035 -> 1018 s, shuffle 7.93 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 2.41 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 721 -> 721 MB.

@@ -1,6 +1,7 @@
 """Butterflies: two accounts and two products with all four links between them.
 
-They are to a graph whose edges all end at products what triangles are to other graphs.
+They are to a graph whose edges all end at products what triangles are to other graphs. Vertices are
+numbered by degree here, so the two numbers of a link tell which of its ends outranks the other.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,39 +23,36 @@ def butterfly_counts(edges: DataFrame) -> DataFrame:
     share of them that a fourth link closes, or null if there are none.
     """
     sided = edges.selectExpr("concat('account', src) AS src", "concat('product', dst) AS dst")
-    graph = NumberedGraph.of(sided.distinct())
-    arcs = graph.edges
-    for end in ("src", "dst"):
-        degrees = graph.vertices.select("vertex", "degree").toDF(end, f"{end}_degree")
-        arcs = arcs.join(degrees, end)
-    arcs = save(
-        arcs.selectExpr(
-            """stack(2, src, src_degree, dst, dst_degree, dst, dst_degree, src, src_degree)
-               AS (vertex, degree, neighbour, neighbour_degree)"""
-        )
-    ).rows
-
-    counts = _butterflies(arcs, graph)
-    counts = counts.unionByName(_paths(arcs, graph), allowMissingColumns=True)
-    totals = counts.fillna(0).groupBy("vertex").agg(*sums("butterflies", "paths"))
+    graph = NumberedGraph.of(sided.distinct(), by_degree=True)
+
+    counts = _butterflies(graph).unionByName(_paths(graph), allowMissingColumns=True)
+    counts = counts.fillna(0, ["butterflies"])
+    totals = counts.groupBy("vertex").agg(*sums("butterflies", "onward", "arcs"))
+    # From each neighbour, one path turns back through the vertex into each of its other links.
+    paths = F.col("onward") - F.col("arcs") * (F.col("degree") - 1)
     side_length = len("account")
     return graph.vertices.join(totals, "vertex").select(
         F.substr("id", F.lit(side_length + 1)).alias("id"),
         F.left("id", F.lit(side_length)).alias("side"),
         F.col("degree").alias("links"),
         "butterflies",
-        "paths",
-        F.try_divide(2 * F.col("butterflies"), "paths").alias("clustering"),
+        paths.alias("paths"),
+        F.try_divide(2 * F.col("butterflies"), paths).alias("clustering"),
     )
 
 
+def _arcs(links: DataFrame) -> DataFrame:
+    """Each link in both directions."""
+    return links.selectExpr("stack(2, src, dst, dst, src) AS (vertex, neighbour)")
+
+
 def _busiest(graph: NumberedGraph, key: str, piece_rows: int) -> DataFrame:
     """The hot keys at either end of the arcs. The degrees tell them without a pass over those."""
     sizes = graph.vertices.select("vertex", "degree").toDF(key, "size")
     return skew.heaviest(sizes, [key], piece_rows)
 
 
-def _butterflies(arcs: DataFrame, graph: NumberedGraph) -> DataFrame:
+def _butterflies(graph: NumberedGraph) -> DataFrame:
     """The count of each vertex that has any, by vertex priority (Wang et al., 2019).
 
     A butterfly is two wedges, or paths of two links, between the same ends. It is counted from its
@@ -64,13 +62,24 @@ def _butterflies(arcs: DataFrame, graph: NumberedGraph) -> DataFrame:
     Wedges are made and shuffled once. Two ends have no more of them than the lesser has links, so
     only those between two hubs can crowd a task, and these are counted before they are shuffled.
     """
-    arcs = arcs.where("degree > 1 AND neighbour_degree > 1")
-    to_hub = F.col("neighbour_degree") > skew.PIECE_ROWS
-    alike = F.count("*").over(Window.partitionBy(*_ENDS))
+    is_hub = F.col("degree") > skew.PIECE_ROWS
+    last_leaf, first_hub, hub_count = graph.vertices.agg(
+        F.coalesce(F.max(F.when(F.col("degree") == 1, F.col("vertex"))), F.lit(-1)),
+        F.min(F.when(is_hub, F.col("vertex"))),
+        F.count_if(is_hub),
+    ).first()
+    src, dst = F.col("src"), F.col("dst")
+    links = graph.edges.where((src > last_leaf) & (dst > last_leaf))
+    arcs, to_hub = _arcs(links), F.col("neighbour") >= first_hub
+
+    to_others = arcs.where(~to_hub) if hub_count else arcs
     busy = _busiest(graph, "vertex", skew.TILE_ROWS)
-    counted = _wedges(arcs, arcs.where(~to_hub), busy).withColumn("count", alike)
-    if graph.top_degree > skew.PIECE_ROWS:
-        crowded = _wedges(arcs.where(to_hub), arcs.where(to_hub))
+    alike = F.count("*").over(Window.partitionBy(*_ENDS))
+    counted = _wedges(arcs, to_others, busy).withColumn("count", alike)
+    if hub_count > 1:
+        hub_links = links.where((src >= first_hub) | (dst >= first_hub))
+        to_hubs = save(_arcs(hub_links).where(to_hub)).rows
+        crowded = _wedges(to_hubs, to_hubs)
         sizes = save(crowded.groupBy(*_ENDS).count()).rows
         counted = counted.unionByName(crowded.join(sizes, _ENDS))
     # A butterfly meets each of its ends in both of its wedges, and each middle in one.
@@ -82,19 +91,19 @@ def _butterflies(arcs: DataFrame, graph: NumberedGraph) -> DataFrame:
 
 def _wedges(to_first: DataFrame, to_last: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """``(first, vertex, last)`` for two arcs from one vertex, where ``first`` outranks the rest."""
-    middle, end = F.struct("degree", "vertex"), F.struct("neighbour_degree", "neighbour")
-    uphill = to_first.where(end > middle).select("vertex", end.alias("high"))
-    return (
-        skew.tiled_join(uphill, to_last.select("vertex", end.alias("low")), ["vertex"], busy)
-        .where(F.col("low") < F.col("high"))
-        .selectExpr("high.neighbour AS first", "vertex", "low.neighbour AS last")
-    )
+    uphill = to_first.where("neighbour > vertex").toDF("vertex", "first")
+    pairs = skew.tiled_join(uphill, to_last.toDF("vertex", "last"), ["vertex"], busy)
+    return pairs.where(F.col("last") < F.col("first"))
+
+
+def _paths(graph: NumberedGraph) -> DataFrame:
+    """Per arc, the paths of two links that lead ``onward`` from its neighbour, even backwards."""
+    arcs, hubs = _arcs(graph.edges), _busiest(graph, "neighbour", skew.PIECE_ROWS)
 
+    # Both look-ups lay the arcs out in the same way, so Spark reads and shuffles them only once.
+    def at_neighbours(counts: DataFrame) -> DataFrame:
+        return skew.salted_join(arcs, counts.toDF("neighbour", "onward"), ["neighbour"], hot=hubs)
 
-def _paths(arcs: DataFrame, graph: NumberedGraph) -> DataFrame:
-    """Per arc, the paths that go on from the neighbour for two more links without turning back."""
-    onward = F.sum(F.col("neighbour_degree") - 1).alias("onward")
-    two_links = save(arcs.groupBy(F.col("vertex").alias("neighbour")).agg(onward)).rows
-    hubs = _busiest(graph, "neighbour", skew.PIECE_ROWS)
-    continued = skew.salted_join(arcs, two_links, ["neighbour"], hot=hubs)
-    return continued.selectExpr("vertex", "onward - (degree - 1) AS paths")
+    other_links = graph.vertices.selectExpr("vertex", "degree - 1")
+    two_links = at_neighbours(other_links).groupBy("vertex").agg(*sums("onward"))
+    return at_neighbours(two_links).selectExpr("vertex", "onward", "1 AS arcs")

@@ -16,9 +16,9 @@ from marketmesh.storage.scratch import save
 class NumberedGraph:
     """Two tables in scratch space that any number of algorithms can share.
 
-    ``vertices`` has each edge end's ``id``, its number ``vertex`` and its degrees. Numbers sort as
-    the ids do, so the smallest number stands for the smallest id. ``edges`` has the numbers ``src``
-    and ``dst``, one row per edge.
+    ``vertices`` has each edge end's ``id``, its number ``vertex`` and its degrees. By default
+    numbers sort as the ids do, so the smallest number stands for the smallest id. ``edges`` has the
+    numbers ``src`` and ``dst``, one row per edge.
     """
 
     vertices: DataFrame
@@ -28,14 +28,18 @@ class NumberedGraph:
     top_degree: int
 
     @classmethod
-    def of(cls, edges: DataFrame) -> NumberedGraph:
-        """Number the ends of these edges. Ids that are numbers already keep their value."""
+    def of(cls, edges: DataFrame, by_degree: bool = False) -> NumberedGraph:
+        """Number the ends of these edges. Ids that are numbers already keep their value.
+
+        With ``by_degree`` all ids get new numbers, which sort by degree and then by id.
+        """
         saved = save(edges.select("src", "dst"))
         degrees, top = vertex_degrees(saved.rows), F.coalesce(F.max("degree"), F.lit(0))
-        if edges.schema["src"].dataType == LongType():
+        if edges.schema["src"].dataType == LongType() and not by_degree:
             vertices, numbered = save(degrees.withColumn("vertex", F.col("id")), top=top), saved
         else:
-            in_order = degrees.orderBy("id").withColumn("vertex", F.monotonically_increasing_id())
+            order = ["degree", "id"] if by_degree else ["id"]
+            in_order = degrees.orderBy(order).withColumn("vertex", F.monotonically_increasing_id())
             vertices = save(in_order, top=top)
             numbered = save(replace_ends(saved.rows, vertices.rows.select("id", "vertex")))
             saved.discard()

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from marketmesh.algorithms.butterflies import butterfly_counts
+from marketmesh.algorithms.numbering import NumberedGraph
 from marketmesh.catalogue import catalogue
+from marketmesh.operators import skew
 from marketmesh.session import settings
 from tests import brute_force
 from tests.compare import assert_same_rows, rows
@@ -30,7 +32,22 @@ def reads_per_link(spark, links) -> float:
 
 
 def test_links_are_read_a_few_times_only(spark):
-    assert reads_per_link(spark, GRID) < 14
+    assert reads_per_link(spark, GRID) < 7
+
+
+@pytest.mark.parametrize(("hubs", "most"), [(1, 7), (2, 9)])
+def test_hubs_add_at_most_one_pass_over_the_other_links(spark, monkeypatch, hubs, most):
+    monkeypatch.setattr(skew, "PIECE_ROWS", 45)
+    to_hubs = [(f"a{account}", f"hub{hub}") for account in range(50) for hub in range(hubs)]
+    assert reads_per_link(spark, GRID + to_hubs) < most
+
+
+@pytest.mark.parametrize("kind", ["string", "long"])
+def test_numbers_can_sort_by_degree_and_then_by_id(spark, kind):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 3)], "src long, dst long")
+    edges = edges.selectExpr(f"cast(src AS {kind})", f"cast(dst AS {kind})")
+    vertices = NumberedGraph.of(edges, by_degree=True).vertices.orderBy("vertex")
+    assert [int(row["id"]) for row in vertices.collect()] == [4, 2, 3, 1]
 
 
 def test_null_ends_repeats_and_ids_on_both_sides(spark, any_layout):
